@@ -87,3 +87,20 @@ def run_events(
     )
     children = line_errors.unionByName(rule_errors).unionByName(damaged).withColumn("parent_id", root_id)
     return root.select(*EVENT_COLUMNS).unionByName(children.select(*EVENT_COLUMNS))
+
+
+def invalid_bytes_report(lines: DataFrame) -> DataFrame:
+    """Files holding bytes that are not valid UTF-8, each with its first bad line."""
+    bad = invalid_utf8_lines(lines)
+    return damaged_files(bad).select("file_name", "first_bad_line_pos", "bad_lines")
+
+
+def invalid_bytes_events(report: DataFrame) -> DataFrame:
+    """A ``CorruptedSource`` event per damaged file of a text scan."""
+    return report.select(
+        _event_id(F.lit("CorruptedSource"), F.col("file_name")).alias("event_id"),
+        F.lit(None).cast("string").alias("parent_id"),
+        F.lit("CorruptedSource").alias("type"),
+        F.concat(F.lit("Invalid UTF-8 in "), F.col("file_name")).alias("name"),
+        F.array(F.col("file_name"), F.lit(INVALID_UTF8), F.col("first_bad_line_pos").cast("string")).alias("details"),
+    )

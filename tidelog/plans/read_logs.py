@@ -32,7 +32,11 @@ DEFAULT_BOOK = "desk_book"
 DEFAULT_NOW = "2024-03-16T00:00:00Z"
 REJECT_COLUMNS = ["file_name", "line_pos", "session_alias", "line", "error_kind", "error"]
 
-STREAM_ORDER = [F.lower(F.col("file_name")), F.col("file_name")]
+
+
+def stream_order():
+    """Order of a stream's files: base name ignoring case, then exactly."""
+    return [F.lower(F.col("file_name")), F.col("file_name")]
 
 
 @dataclass
@@ -65,7 +69,7 @@ def number_messages(good: DataFrame, book: str, now_ns: int | None, start: DataF
         msgs,
         stream_keys=["session_alias"],
         segment_keys=["file_name"],
-        segment_order=STREAM_ORDER,
+        segment_order=stream_order(),
         row_order=["line_pos", "body_index"],
         pos_col="line_pos",
         start=start,
