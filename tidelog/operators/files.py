@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidelog.operators.routing import name_matches
 from tidelog.operators.rules import Rule
-from tidelog.session import checkpoint_root
+from tidelog.operators.sequence import materialize
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], out_col: str = "rank") -> DataFrame:
@@ -28,12 +28,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], out_col: str = "rank") -
     per-partition table has one row per partition, a bound known up front,
     and is broadcast.
     """
-    checkpoint_root(df.sparkSession)
-    ordered = (
+    ordered = materialize(
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     counts = ordered.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
     counts = counts.withColumn(

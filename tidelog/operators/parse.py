@@ -63,6 +63,19 @@ def skip_bound_of(rule: Rule) -> Column:
     return F.lit(rule.skip_before_ns).cast("bigint")
 
 
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    Spark inlines projected expressions into the filters that follow them,
+    so a filter on a parsed time would run the time regex and parser again,
+    once per reference.  Expressions evaluated inside a one-element
+    ``inline`` are computed once per row, and filters on its outputs stay
+    above it.
+    """
+    fields = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(fields)))
+
+
 def parse_lines(
     routed: DataFrame,
     rules: Sequence[Rule],
@@ -80,24 +93,30 @@ def parse_lines(
     """
     rules = list(rules)
     line = F.col(line_col)
-    df = routed.withColumn("direction", by_alias(rules, lambda r: direction_of(line, r)))
+    df = evaluate_once(routed, direction=by_alias(rules, lambda r: direction_of(line, r)))
     df = df.where(F.col("direction").isNotNull())
-    df = df.withColumn("bodies", by_alias(rules, lambda r: bodies_of(line, r)))
-    df = df.where(F.size("bodies") > 0)
-    df = df.withColumn("raw_ts", by_alias(rules, lambda r: raw_ts_of(line, r)))
-    df = df.withColumn("ts_ns", by_alias(rules, lambda r: ts_ns_of(F.col("raw_ts"), r)))
-    err = by_alias(rules, lambda r: error_of(F.col("raw_ts"), F.col("ts_ns"), r))
+    extracted = {
+        "bodies": by_alias(rules, lambda r: bodies_of(line, r)),
+        "raw_ts": by_alias(rules, lambda r: raw_ts_of(line, r)),
+    }
     if strict_groups:
-        unset = by_alias(
+        extracted["_unset"] = by_alias(
             rules,
             lambda r: F.lit(False)
             if r.join_groups
             else extract.unset_group_in_any_match(line, r.regexp, r.body_groups()),
         )
-        err = F.when(unset, F.lit(GROUP_UNSET)).otherwise(err)
+    # bodies first: a line without a body never has its time looked at
+    df = evaluate_once(df, bodies=extracted.pop("bodies"))
+    df = df.where(F.size("bodies") > 0)
+    df = evaluate_once(df, **extracted)
+    df = evaluate_once(df, ts_ns=by_alias(rules, lambda r: ts_ns_of(F.col("raw_ts"), r)))
+    err = by_alias(rules, lambda r: error_of(F.col("raw_ts"), F.col("ts_ns"), r))
+    if strict_groups:
+        err = F.when(F.col("_unset"), F.lit(GROUP_UNSET)).otherwise(err)
         df = df.withColumn("error", err).withColumn(
-            "bodies", F.when(F.col("error") == GROUP_UNSET, F.lit(None)).otherwise(F.col("bodies"))
-        )
+            "bodies", F.when(F.col("_unset"), F.lit(None)).otherwise(F.col("bodies"))
+        ).drop("_unset")
     else:
         df = df.withColumn("error", err)
     df = df.withColumn("ts", timestamps.ts_from_nanos("ts_ns"))

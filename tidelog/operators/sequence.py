@@ -18,12 +18,33 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
+from tidelog.session import checkpoint_root
+
 # line positions (or sequence numbers) per chunk
 CHUNK_POSITIONS = 1 << 18
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint rows that two branches of a plan read.
+
+    The chunk sizes and the rows they are joined back to both come from the
+    same ranked rows; Spark would otherwise compute them (and every regex
+    before them) twice.  The checkpoint goes to the session's shared
+    checkpoint folder, keeps the hash partitioning, and cuts lineage, so a
+    lost executor never recomputes the extraction.
+    """
+    checkpoint_root(df.sparkSession)
+    # an eager checkpoint counts the rows, then writes them in a second job;
+    # keeping them meanwhile spares that job recomputing the plan
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
+
+
 def _cols(cs):
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
@@ -65,8 +86,8 @@ def assign_sequence(
     if "_chunk" not in df.columns:
         df = with_chunk(df, pos_col, chunk_positions)
     part = [*stream_keys, *segment_keys, "_chunk"]
-    ranked = df.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*part).orderBy(*_cols(row_order)))
+    ranked = materialize(
+        df.withColumn("_rn", F.row_number().over(Window.partitionBy(*part).orderBy(*_cols(row_order))))
     )
     sizes = ranked.groupBy(*part).agg(F.max("_rn").alias("_n"))
     earlier = (
@@ -111,9 +132,11 @@ def fix_timestamps(
     df = with_chunk(df, place_col, chunk_positions).withColumn("_v", F.col("ts_ns") - F.lit(step) * i)
     part = [*stream_keys, "_chunk"]
     w = Window.partitionBy(*part).orderBy(i)
-    ranked = df.withColumn(
-        "_run_v", F.max("_v").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("_prev_ts", F.max("ts_ns").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    ranked = materialize(
+        df.withColumn("_run_v", F.max("_v").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+            "_prev_ts", F.max("ts_ns").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        )
+    )
     chunks = ranked.groupBy(*part).agg(F.max("_v").alias("_cv"), F.max("ts_ns").alias("_cts"))
     earlier = Window.partitionBy(*stream_keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(
