@@ -129,3 +129,18 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, rules_df: DataFrame, out
     clean = lines.withColumn("line", F.make_valid_utf8("line"))
     paths = run_read_logs(spark, clean, rules_df, out_dir, invalid_utf8=bad)
     return spark.read.parquet(paths["messages"]).select(*MESSAGE_COLUMNS)
+
+
+def reject_summary(rejects: DataFrame) -> DataFrame:
+    """Per alias and error kind: how many lines were rejected, and in which files."""
+    return rejects.groupBy("session_alias", "error_kind").agg(
+        F.count("*").alias("rejected_lines"),
+        F.countDistinct("file_name").alias("files"),
+        F.min("file_name").alias("first_file"),
+        F.max("file_name").alias("last_file"),
+    )
+
+
+def reject_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines of a batch run, summed per alias and error kind."""
+    return reject_summary(rejects_of(spark, folder))
