@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.operators.sizing import broadcast_if_small
+
 BATCH_MESSAGE_FIELDS = ["sequence", "direction", "ts_ns", "body", "log_timestamp"]
 
 
@@ -23,10 +25,9 @@ def batch_messages(messages: DataFrame, max_size: int = 100, first: str | int =
         raise ValueError("max_size must be at least 1")
     stream = ["book", "session_alias"]
     if first == "min":
-        # one row per stream: streams are (book, alias) pairs of configured
-        # aliases, so this side stays small and is broadcast
+        # one row per stream, reduced map-side; broadcast once counted
         lows = messages.groupBy(*stream).agg(F.min("sequence").alias("_first"))
-        numbered = messages.join(F.broadcast(lows), stream)
+        numbered = messages.join(broadcast_if_small(lows), stream)
     else:
         numbered = messages.withColumn("_first", F.lit(int(first)).cast("bigint"))
     numbered = numbered.withColumn(

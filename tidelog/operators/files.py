@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidelog.operators.routing import name_matches
 from tidelog.operators.rules import Rule
 from tidelog.operators.sequence import materialize
+from tidelog.operators.sizing import broadcast_if_small
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], out_col: str = "rank") -> DataFrame:
@@ -153,10 +154,10 @@ def read_appended(lines: DataFrame, offsets: DataFrame) -> DataFrame:
         ["session_alias", "file_name"]
     )
     last = lines.groupBy("session_alias", "file_name").agg(F.max("line_pos").alias("new_lines_read"))
-    kept = lines.join(progress, ["session_alias", "file_name"], "left").where(
+    kept = lines.join(broadcast_if_small(progress), ["session_alias", "file_name"], "left").where(
         F.col("lines_read").isNull() | (F.col("line_pos") > F.col("lines_read"))
     )
-    return kept.join(last, ["session_alias", "file_name"]).drop("lines_read")
+    return kept.join(broadcast_if_small(last), ["session_alias", "file_name"]).drop("lines_read")
 
 
 def new_offsets(lines: DataFrame, files: DataFrame, prints: DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ def accept_newer(files: DataFrame, offsets: DataFrame, rules: Sequence[Rule]) ->
             F.lit(r.alias).alias("session_alias"), "file_name", "modification_time"
         )
         per_rule = part if per_rule is None else per_rule.unionByName(part)
-    joined = per_rule.join(F.broadcast(bounds), "session_alias", "left")
+    joined = per_rule.join(broadcast_if_small(bounds), "session_alias", "left")
     return joined.where(F.col("_bound").isNull() | (F.col("modification_time") >= F.col("_bound"))).drop("_bound")
 
 

@@ -12,6 +12,7 @@ from tidelog.operators.messages import MESSAGE_COLUMNS
 from tidelog.operators.parse import parse_lines, split_rejects
 from tidelog.operators.routing import route_files
 from tidelog.operators.rules import load_rules, rule_by_alias
+from tidelog.operators.sizing import broadcast_if_small
 from tidelog.plans.lines import compiling_rules, distinct_lines
 from tidelog.plans.read_logs import DEFAULT_BOOK, DEFAULT_NOW, number_messages, write_table
 from tidelog.session import work_dir
@@ -157,7 +158,10 @@ def read_logs_incremental(
     offsets = tables.read_offsets(spark, folder)
     prints = fingerprints(spark, folder)
     starts = incremental_starts(files, offsets, prints, [r.alias for r in rules], allow_truncate)
-    routed = route_files(lines, rules).join(starts, ["session_alias", "file_name"], "left")
+    # one row per (alias, listed file): counted, then broadcast, so the lines
+    # are not shuffled by file (one file may hold a large share of them)
+    starts = starts.cache()
+    routed = route_files(lines, rules).join(broadcast_if_small(starts), ["session_alias", "file_name"], "left")
     fresh = routed.where(
         ~F.coalesce(F.col("refused"), F.lit(False)) & (F.col("line_pos") > F.coalesce(F.col("start"), F.lit(0)))
     ).drop("start", "refused", "shrunk")

@@ -33,6 +33,7 @@ from tidelog.operators import sequence as seq_ops
 from tidelog.operators.messages import MESSAGE_COLUMNS, explode_bodies
 from tidelog.operators.parse import UNKNOWN_ALIAS, parse_lines, split_rejects
 from tidelog.operators.rules import load_rules
+from tidelog.operators.sizing import broadcast_if_small
 
 STREAM = ["book", "session_alias"]
 POSITION_COLUMNS = ["session_alias", "last_sequence", "last_ts_ns", "last_body", "max_ts_ns", "max_v"]
@@ -190,7 +191,7 @@ class ShippedStreamJob:
             todo = pending.join(latest, "epoch").select(*cols).unionByName(todo)
         low = todo.groupBy(*STREAM).agg(F.min("sequence").alias("_low"), F.max("ts_ns").alias("_newest"))
         size = int(self.max_size)
-        cut = todo.join(F.broadcast(low), STREAM).withColumn(
+        cut = todo.join(broadcast_if_small(low), STREAM).withColumn(
             "_slot", F.expr(f"(sequence - _low) div {size}")
         )
         batches = cut.groupBy(*STREAM, "_slot").agg(
