@@ -39,3 +39,16 @@ def test_template_parts():
     assert parse_template("const ${0}") == ["const ", Ref("0")]
     assert parse_template("$${1} and ${x:-d}") == ["${1} and ", Ref("x", "d")]
     assert parse_template("gauge") == ["gauge"]
+
+
+def test_literal_prefix_is_a_necessary_condition():
+    from tidelog.functions.regex import literal_prefix
+
+    assert literal_prefix(r"audit-.*\.log") == "audit-"
+    assert literal_prefix(r"gw-fix-.*\.log\.\d+") == "gw-fix-"
+    assert literal_prefix(r"metrics-.*\.csvlog") == "metrics-"
+    assert literal_prefix(r"ab?c") == "a"
+    assert literal_prefix(r"a|b") == ""
+    assert literal_prefix(r"(?i)abc") == ""
+    assert literal_prefix(r"\d+x") == ""
+    assert literal_prefix(r"x\.y") == "x.y"

@@ -184,3 +184,36 @@ def is_context_free(pattern: str) -> bool:
             return False
         i += 1
     return True
+
+
+# characters that stand for themselves at the top level of a pattern
+_PLAIN = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789-_ ,:;=@%/!'\"<>~`&#")
+# characters that become themselves when escaped
+_ESCAPED_PLAIN = set(".-_/\\[](){}*+?|^$ ")
+
+
+def literal_prefix(pattern: str) -> str:
+    """Text every whole match of ``pattern`` starts with ('' when unknown).
+
+    Only a run of plain (or escaped punctuation) characters at the very start
+    counts, and none at all when the pattern has an alternation or a group,
+    so the prefix is a necessary condition.  A character followed by a
+    quantifier is left out, since it may repeat zero times.
+    """
+    if "|" in pattern or "(" in pattern or "\\Q" in pattern:
+        return ""
+    out: list[str] = []
+    i, n = 0, len(pattern)
+    while i < n:
+        c = pattern[i]
+        if c == "\\" and i + 1 < n and pattern[i + 1] in _ESCAPED_PLAIN:
+            ch, step = pattern[i + 1], 2
+        elif c in _PLAIN:
+            ch, step = c, 1
+        else:
+            break
+        if i + step < n and pattern[i + step] in "?*+{":
+            break
+        out.append(ch)
+        i += step
+    return "".join(out)

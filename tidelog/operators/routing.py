@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.functions.regex import whole_match
+from tidelog.functions.regex import literal_prefix, whole_match
 from tidelog.operators.rules import Rule
 
 FIRST = "FIRST"
@@ -26,6 +26,22 @@ def name_matches(file_name: Column | str, path_filter: str) -> Column:
     return c.rlike(whole_match(path_filter))
 
 
+def name_prefilter(file_col: str, rules: Sequence[Rule]) -> Column | None:
+    """``startswith`` tests on the filters' literal prefixes, or None.
+
+    A necessary condition for routing that Parquet can push down to skip row
+    groups by their file-name statistics; the regex itself is still applied.
+    """
+    prefixes = [literal_prefix(r.path_filter) for r in rules]
+    if not prefixes or any(p == "" for p in prefixes):
+        return None
+    out = None
+    for p in sorted(set(prefixes)):
+        cond = F.col(file_col).startswith(p)
+        out = cond if out is None else (out | cond)
+    return out
+
+
 def by_alias(rules: Sequence[Rule], build: Callable[[Rule], Column], alias_col: str = "session_alias") -> Column:
     """``CASE session_alias WHEN a THEN build(rule_a) ...`` (no CASE for one rule)."""
     rules = list(rules)
@@ -47,6 +63,9 @@ def route_files(lines: DataFrame, rules: Sequence[Rule], file_col: str = "file_n
     rules = list(rules)
     if not rules:
         return lines.where(F.lit(False)).withColumn("session_alias", F.lit(None).cast("string"))
+    pre = name_prefilter(file_col, rules)
+    if pre is not None:
+        lines = lines.where(pre)
     if len(rules) == 1:
         r = rules[0]
         return lines.where(name_matches(file_col, r.path_filter)).withColumn("session_alias", F.lit(r.alias))
