@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.timestamps import instant_nanos, ts_from_nanos
 
+# schema of a message table, in column order
+MESSAGE_SCHEMA = (
+    "book string, session_alias string, direction string, sequence bigint, ts timestamp, ts_ns bigint, "
+    "body string, log_timestamp string, file_name string, line_pos bigint, body_index int"
+)
 MESSAGE_COLUMNS = [
     "book", "session_alias", "direction", "sequence", "ts", "ts_ns",
     "body", "log_timestamp", "file_name", "line_pos", "body_index",

@@ -139,13 +139,11 @@ def split_rejects(parsed: DataFrame, mode: str = "quarantine") -> tuple[DataFram
     bad = parsed.where(F.col("error").isNotNull())
     good = parsed.where(F.col("error").isNull())
     if mode == "fail":
-        good = parsed.withColumn(
-            "_check",
-            F.when(
-                F.col("error").isNotNull(),
-                F.raise_error(F.concat(F.lit("line rejected: "), F.col("error"))),
-            ),
-        ).where(F.col("error").isNull()).drop("_check")
+        # the check sits in the filter itself, so it cannot be pruned away
+        failed = F.raise_error(
+            F.concat(F.lit("line rejected: "), F.col("error"), F.lit(" at "), F.col("line_pos").cast("string"))
+        )
+        good = parsed.where(F.when(F.col("error").isNull(), F.lit(True)).otherwise(failed.cast("boolean")))
     rejects = bad.withColumn("error_kind", F.col("error")).withColumn(
         "error",
         F.concat(

@@ -12,7 +12,9 @@ from tidelog.operators.messages import MESSAGE_COLUMNS
 from tidelog.operators.parse import parse_lines, split_rejects
 from tidelog.operators.routing import route_files
 from tidelog.operators.rules import check_rules, load_rules
-from tidelog.plans.read_logs import DEFAULT_BOOK, DEFAULT_NOW, read_logs, run_read_logs, write_table
+from tidelog.plans.read_logs import (
+    DEFAULT_BOOK, DEFAULT_NOW, MESSAGE_SCHEMA, read_logs, read_written, run_read_logs, write_table,
+)
 from tidelog.session import work_dir
 from tidelog.sources import tables
 
@@ -65,7 +67,7 @@ def update_positions_job(spark: SparkSession, folder: str, book: str = DEFAULT_B
 def write_messages(messages: DataFrame, path: str) -> DataFrame:
     """Write messages partitioned by book and alias (overwrite), read back."""
     write_table(messages, path, ["book", "session_alias"])
-    return messages.sparkSession.read.parquet(path).select(*MESSAGE_COLUMNS)
+    return read_written(messages.sparkSession, path, messages.select(*MESSAGE_COLUMNS))
 
 
 def write_messages_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +82,7 @@ def publish_batches(messages: DataFrame, path: str, max_size: int = 100) -> Data
     """Pack messages into batches from sequence 1 and write them partitioned."""
     batches = batching.batch_messages(messages, max_size, first=1)
     write_table(batches, path, ["book", "session_group"])
-    cols = ["book", "session_group", "batch_no", "first_sequence", "last_sequence", "size", "messages"]
-    return messages.sparkSession.read.parquet(path).select(*cols)
+    return read_written(messages.sparkSession, path, batches)
 
 
 def publish_batches_job(spark: SparkSession, folder: str, max_size: int = 100) -> DataFrame:
@@ -128,7 +129,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, rules_df: DataFrame, out
     bad = route_files(bad, rules).select("file_name", "session_alias", "line_pos", "error_kind")
     clean = lines.withColumn("line", F.make_valid_utf8("line"))
     paths = run_read_logs(spark, clean, rules_df, out_dir, invalid_utf8=bad)
-    return spark.read.parquet(paths["messages"]).select(*MESSAGE_COLUMNS)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(paths["messages"]).select(*MESSAGE_COLUMNS)
 
 
 def reject_summary(rejects: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tidelog.operators.routing import route_files
 from tidelog.operators.rules import load_rules, rule_by_alias
 from tidelog.operators.sizing import broadcast_if_small
 from tidelog.plans.lines import compiling_rules, distinct_lines
-from tidelog.plans.read_logs import DEFAULT_BOOK, DEFAULT_NOW, number_messages, write_table
+from tidelog.plans.read_logs import DEFAULT_BOOK, DEFAULT_NOW, MESSAGE_SCHEMA, number_messages, write_table
 from tidelog.session import work_dir
 from tidelog.sources import tables
 
@@ -149,13 +149,19 @@ def incremental_starts(
 
 
 def read_logs_incremental(
-    spark: SparkSession, folder: str, *, book: str = DEFAULT_BOOK, now=DEFAULT_NOW, allow_truncate: bool = True
+    spark: SparkSession, folder: str, *, book: str = DEFAULT_BOOK, now=DEFAULT_NOW, allow_truncate: bool = True,
+    offsets: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(messages of new lines, rejects, new offsets, refused truncations)."""
+    """(messages of new lines, rejects, new offsets, refused truncations).
+
+    ``offsets`` is the stored progress; by default the folder's
+    ``read_offsets`` table.
+    """
     rules = load_rules(tables.alias_rules(spark, folder))
     lines = tables.log_lines(spark, folder)
     files = tables.log_files(spark, folder)
-    offsets = tables.read_offsets(spark, folder)
+    if offsets is None:
+        offsets = tables.read_offsets(spark, folder)
     prints = fingerprints(spark, folder)
     starts = incremental_starts(files, offsets, prints, [r.alias for r in rules], allow_truncate)
     # one row per (alias, listed file): counted, then broadcast, so the lines
@@ -182,9 +188,13 @@ def read_logs_incremental_job(spark: SparkSession, folder: str, allow_truncate:
     return messages
 
 
-def run_read_logs_incremental(spark: SparkSession, folder: str, out_dir: str, allow_truncate: bool = True) -> dict[str, str]:
+def run_read_logs_incremental(
+    spark: SparkSession, folder: str, out_dir: str, allow_truncate: bool = True, offsets: DataFrame | None = None
+) -> dict[str, str]:
     """Run the incremental job: messages first, then rejects and events, offsets last."""
-    messages, rejects, offsets, refused = read_logs_incremental(spark, folder, allow_truncate=allow_truncate)
+    messages, rejects, offsets, refused = read_logs_incremental(
+        spark, folder, allow_truncate=allow_truncate, offsets=offsets
+    )
     paths = {n: f"{out_dir.rstrip('/')}/{n}" for n in ("messages", "rejects", "corrupted_sources", "read_offsets")}
     write_table(messages, paths["messages"], ["book", "session_alias"])
     write_table(rejects.select("file_name", "line_pos", "session_alias", "line", "error_kind", "error"), paths["rejects"])
@@ -199,4 +209,4 @@ def run_read_logs_incremental(spark: SparkSession, folder: str, out_dir: str, al
 def read_logs_incremental_written(spark: SparkSession, folder: str) -> DataFrame:
     """Incremental run written to a fresh folder; its messages read back."""
     paths = run_read_logs_incremental(spark, folder, work_dir(spark, "read_logs_incremental"))
-    return spark.read.parquet(paths["messages"]).select(*MESSAGE_COLUMNS)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(paths["messages"]).select(*MESSAGE_COLUMNS)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.timestamps import instant_nanos, ts_from_nanos
 from tidelog.operators import errors as err_ops
-from tidelog.operators.messages import MESSAGE_COLUMNS, explode_bodies
+from tidelog.operators.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA, explode_bodies
 from tidelog.operators.parse import parse_lines, split_rejects
 from tidelog.operators.routing import route_files
 from tidelog.operators.rules import Rule, check_rules, load_rules
@@ -109,6 +109,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read back a table written from ``like``, empty or not, in its column order.
+
+    A partitioned write of no rows leaves no data files to take a schema
+    from, so the schema of the written DataFrame is given.
+    """
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 def run_read_logs(
     spark: SparkSession,
     lines: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidelog.functions.timestamps import instant_nanos, ts_from_nanos
 from tidelog.operators import batching, positions, sequence
 from tidelog.operators.messages import skip_before
-from tidelog.plans.read_logs import write_table
+from tidelog.plans.read_logs import read_written, write_table
 from tidelog.session import work_dir
 from tidelog.sources import tables
 
@@ -91,8 +91,9 @@ def dedupe_stored_messages(stored: DataFrame, out_path: str) -> DataFrame:
     The table is written partitioned by book and alias (overwriting the
     target), then read back.
     """
-    write_table(stored.dropDuplicates(STORED_KEY).select(*STORED_COLUMNS), out_path, STREAM)
-    return stored.sparkSession.read.parquet(out_path).select(*STORED_COLUMNS)
+    unique = stored.dropDuplicates(STORED_KEY).select(*STORED_COLUMNS)
+    write_table(unique, out_path, STREAM)
+    return read_written(stored.sparkSession, out_path, unique)
 
 
 def dedupe_stored_messages_job(spark: SparkSession, folder: str) -> DataFrame:
