@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tidelog.plans import lines, stored
+from tidelog.plans import files, lines, stored
 
 CASES = [
     (lines.flagship_alias_messages_job, lines.FLAGSHIP_ALIAS_MESSAGES_SQL),
@@ -17,6 +17,16 @@ CASES = [
     (stored.dedupe_stored_messages_job, stored.DEDUPE_STORED_MESSAGES_SQL),
     (stored.fix_timestamps_job, stored.FIX_TIMESTAMPS_SQL),
     (stored.skip_before_job, stored.SKIP_BEFORE_SQL),
+    (lines.route_files_job, lines.ROUTE_FILES_SQL),
+    (lines.classify_direction_job, lines.CLASSIFY_DIRECTION_SQL),
+    (lines.extract_timestamp_job, lines.EXTRACT_TIMESTAMP_SQL),
+    (lines.check_aliases_job, lines.CHECK_ALIASES_SQL),
+    (files.order_files_job, files.ORDER_FILES_SQL),
+    (files.file_fingerprints_job, files.FILE_FINGERPRINTS_SQL),
+    (files.detect_truncation_job, files.DETECT_TRUNCATION_SQL),
+    (files.accept_newer_job, files.ACCEPT_NEWER_SQL),
+    (files.read_appended_job, files.READ_APPENDED_SQL),
+    (files.hold_open_tail_job, files.HOLD_OPEN_TAIL_SQL),
 ]
 
 

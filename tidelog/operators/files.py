@@ -221,4 +221,5 @@ def hold_open_tail(
             newest = mine.agg(F.max("modification_time").alias("modification_time"))
             held = held.unionByName(mine.join(newest, "modification_time").select("file_name"))
     withheld = last.join(held.distinct(), "file_name")
-    return lines.join(withheld, ["file_name", "line_pos"], "left_anti")
+    # at most one row per file: counted, then broadcast, so lines are not shuffled
+    return lines.join(broadcast_if_small(withheld), ["file_name", "line_pos"], "left_anti")

@@ -210,3 +210,51 @@ def read_logs_incremental_written(spark: SparkSession, folder: str) -> DataFrame
     """Incremental run written to a fresh folder; its messages read back."""
     paths = run_read_logs_incremental(spark, folder, work_dir(spark, "read_logs_incremental"))
     return spark.read.schema(MESSAGE_SCHEMA).parquet(paths["messages"]).select(*MESSAGE_COLUMNS)
+
+
+ORDER_FILES_SQL = r"""
+select path, file_name, row_number() over (order by lower(file_name), file_name, path) as rank from log_files
+"""
+
+FILE_FINGERPRINTS_SQL = r"""
+with firsts as (select file_name, arg_min(coalesce(line, ''), line_pos) as first_line from log_lines group by 1),
+p as (select f.file_name, sha256(x.first_line) as fingerprint from log_files f left join firsts x using (file_name))
+select file_name, fingerprint,
+       fingerprint is not null and count(*) over (partition by fingerprint) > 1 as shared
+from p
+"""
+
+DETECT_TRUNCATION_SQL = r"""
+select o.session_alias, o.file_name, o.file_size as stored_size, f.length as current_size,
+       'reread' as action, 0::bigint as new_lines_read
+from read_offsets o join log_files f using (file_name)
+where o.file_size > f.length
+"""
+
+ACCEPT_NEWER_SQL = r"""
+with b as (select session_alias, max(modified_at) as bound from read_offsets group by 1)
+select r.alias as session_alias, f.file_name, f.modification_time
+from log_files f join alias_rules r on regexp_full_match(f.file_name, r.path_filter)
+left join b on b.session_alias = r.alias
+where b.bound is null or f.modification_time >= b.bound
+"""
+
+READ_APPENDED_SQL = r"""
+with l as (
+  select distinct on (file_name, line_pos) file_name, line_pos, line from log_lines
+  where regexp_full_match(file_name, (select path_filter from alias_rules where alias = 'gw_fix'))),
+o as (select distinct file_name, lines_read from read_offsets where session_alias = 'gw_fix'),
+m as (select file_name, max(line_pos) as new_lines_read from l group by 1)
+select l.file_name, l.line_pos, l.line, m.new_lines_read
+from l left join o using (file_name) join m using (file_name)
+where o.lines_read is null or l.line_pos > o.lines_read
+"""
+
+HOLD_OPEN_TAIL_SQL = r"""
+with l as (select distinct on (file_name, line_pos) file_name, line_pos, line from log_lines),
+last as (select file_name, max(line_pos) as line_pos from l group by 1),
+held as (
+  select last.file_name, last.line_pos from last join log_files f using (file_name)
+  where f.modification_time + interval 1 second > timestamptz '2024-03-16 00:00:00+00')
+select l.* from l anti join held using (file_name, line_pos)
+"""

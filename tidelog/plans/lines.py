@@ -252,3 +252,39 @@ select 'audit_kv' as session_alias, 'FIRST' as direction,
        t as ts, body, file_name, line_pos, body_index
 from bodies
 """
+
+
+ROUTE_FILES_SQL = r"""
+select l.file_name, l.line_pos, r.alias as session_alias
+from (select distinct file_name, line_pos from log_lines) l
+join alias_rules r on regexp_full_match(l.file_name, r.path_filter)
+"""
+
+CLASSIFY_DIRECTION_SQL = r"""
+with l as (select distinct on (file_name, line_pos) file_name, line_pos, line from log_lines),
+d as (
+  select l.file_name, l.line_pos, r.alias as session_alias,
+         case when r.direction_first is null and r.direction_second is null then 'FIRST'
+              when r.direction_first is not null and regexp_matches(l.line, r.direction_first) then 'FIRST'
+              when r.direction_second is not null and regexp_matches(l.line, r.direction_second) then 'SECOND'
+         end as direction
+  from l join alias_rules r on regexp_full_match(l.file_name, r.path_filter))
+select * from d where direction is not null
+"""
+
+# the time regex of the gw_fix rule, stated as a literal
+EXTRACT_TIMESTAMP_SQL = r"""
+select distinct on (file_name, line_pos) file_name, line_pos,
+       case when regexp_matches(line, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{9}')
+            then regexp_extract(line, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{9}', 0) end as raw_ts,
+       coalesce(regexp_matches(line, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{9}'), false) as found
+from log_lines
+"""
+
+CHECK_ALIASES_SQL = r"""
+with s as (select distinct on (shipped_id, received_at) shipped_id, received_at, session_alias from shipped_lines),
+k as (select s.*, coalesce(s.session_alias in (select alias from alias_rules), false) as accepted from s)
+select shipped_id, received_at, session_alias, accepted,
+       case when accepted then null else 'unknown_alias' end as error_kind
+from k
+"""
