@@ -74,6 +74,7 @@ def assign_sequence(
     start: DataFrame | None = None,
     out_col: str = "sequence",
     chunk_positions: int = CHUNK_POSITIONS,
+    checkpoint_ranked: bool = True,
 ) -> DataFrame:
     """Number rows 1, 2, ... per stream (plus the stream's start) without gaps.
 
@@ -81,14 +82,16 @@ def assign_sequence(
     then ``row_order`` within the chunk; ``row_order`` must begin with
     ``pos_col``.  ``start`` has ``stream_keys`` and ``start`` (the number
     before the first); streams absent from it start after 0.  The result does
-    not depend on partitioning.
+    not depend on partitioning.  ``checkpoint_ranked=False`` suits input that
+    is itself read from a checkpoint: ranking it twice is then cheaper than
+    writing it again.
     """
     if "_chunk" not in df.columns:
         df = with_chunk(df, pos_col, chunk_positions)
     part = [*stream_keys, *segment_keys, "_chunk"]
-    ranked = materialize(
-        df.withColumn("_rn", F.row_number().over(Window.partitionBy(*part).orderBy(*_cols(row_order))))
-    )
+    ranked = df.withColumn("_rn", F.row_number().over(Window.partitionBy(*part).orderBy(*_cols(row_order))))
+    if checkpoint_ranked:
+        ranked = materialize(ranked)
     sizes = ranked.groupBy(*part).agg(F.max("_rn").alias("_n"))
     earlier = (
         Window.partitionBy(*stream_keys)

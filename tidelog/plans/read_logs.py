@@ -26,7 +26,7 @@ from tidelog.operators.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA, explode_
 from tidelog.operators.parse import parse_lines, split_rejects
 from tidelog.operators.routing import route_files
 from tidelog.operators.rules import Rule, check_rules, load_rules
-from tidelog.operators.sequence import assign_sequence, cluster_by_chunk
+from tidelog.operators.sequence import assign_sequence, cluster_by_chunk, materialize
 
 DEFAULT_BOOK = "desk_book"
 DEFAULT_NOW = "2024-03-16T00:00:00Z"
@@ -48,10 +48,31 @@ class ReadResult:
     rules: list[Rule]
 
 
-def number_messages(good: DataFrame, book: str, now_ns: int | None, start: DataFrame | None = None) -> DataFrame:
-    """Deduplicated, exploded and numbered messages of parsed good lines."""
-    clustered = cluster_by_chunk(good, ["session_alias"], ["file_name"], "line_pos")
+def unique_parsed(parsed: DataFrame) -> DataFrame:
+    """Parsed lines clustered by chunk with repeated lines dropped, checkpointed.
+
+    The one shuffle of the job; good lines and rejects are both read from the
+    checkpoint, so the regexes run once per line.
+    """
+    clustered = cluster_by_chunk(parsed, ["session_alias"], ["file_name"], "line_pos")
     unique = clustered.dropDuplicates(["session_alias", "file_name", "_chunk", "line_pos"])
+    # only rejects keep their text; messages carry their bodies
+    return materialize(unique.withColumn("line", F.when(F.col("error").isNotNull(), F.col("line"))))
+
+
+def number_messages(
+    good: DataFrame, book: str, now_ns: int | None, start: DataFrame | None = None, *, deduplicated: bool = False
+) -> DataFrame:
+    """Exploded and numbered messages of parsed good lines.
+
+    With ``deduplicated`` the lines come from :func:`unique_parsed`;
+    otherwise they are clustered and deduplicated here.
+    """
+    if deduplicated:
+        unique = good
+    else:
+        clustered = cluster_by_chunk(good, ["session_alias"], ["file_name"], "line_pos")
+        unique = clustered.dropDuplicates(["session_alias", "file_name", "_chunk", "line_pos"])
     now = F.lit(now_ns).cast("bigint") if now_ns is not None else F.unix_micros(F.current_timestamp()) * 1000
     msgs = explode_bodies(unique).select(
         F.lit(book).alias("book"),
@@ -73,6 +94,7 @@ def number_messages(good: DataFrame, book: str, now_ns: int | None, start: DataF
         row_order=["line_pos", "body_index"],
         pos_col="line_pos",
         start=start,
+        checkpoint_ranked=not deduplicated,
     )
     return numbered.withColumn("ts", ts_from_nanos("ts_ns")).select(*MESSAGE_COLUMNS)
 
@@ -95,10 +117,9 @@ def read_logs(
     rules = load_rules(rules_df)
     now_ns = instant_nanos(now) if not isinstance(now, int) and now is not None else now
     parsed = parse_lines(route_files(lines, rules), rules)
-    good, rejects = split_rejects(parsed, reject_mode)
-    messages = number_messages(good, book, now_ns, start)
-    rejects = rejects.dropDuplicates(["session_alias", "file_name", "line_pos"]).select(*REJECT_COLUMNS)
-    return ReadResult(messages, rejects, rules)
+    good, rejects = split_rejects(unique_parsed(parsed), reject_mode)
+    messages = number_messages(good, book, now_ns, start, deduplicated=True)
+    return ReadResult(messages, rejects.select(*REJECT_COLUMNS), rules)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
