@@ -162,7 +162,8 @@ def read_logs_incremental(
     files = tables.log_files(spark, folder)
     if offsets is None:
         offsets = tables.read_offsets(spark, folder)
-    prints = fingerprints(spark, folder)
+    # one row per listed file, read by both the starts and the new progress
+    prints = fingerprints(spark, folder).cache()
     starts = incremental_starts(files, offsets, prints, [r.alias for r in rules], allow_truncate)
     # one row per (alias, listed file): counted, then broadcast, so the lines
     # are not shuffled by file (one file may hold a large share of them)
