@@ -156,6 +156,15 @@ def check_rules(rules_df: DataFrame) -> DataFrame:
     return spark.createDataFrame(out, "alias string, valid boolean, reason string")
 
 
+def rule_verdicts(rules_df: DataFrame) -> list[tuple[Rule, str | None]]:
+    """Every rule with the reason it is unusable (None when valid), in one pass."""
+    out = []
+    for row in _fetch(rules_df):
+        rule = _rule_of(row)
+        out.append((rule, _reason(row, rule)))
+    return out
+
+
 def load_rules(rules_df: DataFrame, *, valid_only: bool = True) -> list[Rule]:
     """Rules as Python objects, the invalid ones left out unless asked for."""
     rules = []

@@ -14,7 +14,7 @@ from tidelog.functions import extract, timestamps
 from tidelog.operators import routing
 from tidelog.operators.messages import to_messages
 from tidelog.operators.parse import parse_lines
-from tidelog.operators.rules import Rule, check_rules, load_rules, rule_by_alias
+from tidelog.operators.rules import Rule, check_rules, load_rules, rule_by_alias, rule_verdicts
 from tidelog.operators.sequence import assign_sequence, cluster_by_chunk
 from tidelog.sources import tables
 
@@ -28,8 +28,7 @@ def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def compiling_rules(spark: SparkSession, folder: str) -> list[Rule]:
     """Every rule whose patterns compile, valid or not."""
-    verdicts = {r.alias: r.reason for r in check_rules(tables.alias_rules(spark, folder)).collect()}
-    return [r for r in load_rules(tables.alias_rules(spark, folder), valid_only=False) if verdicts[r.alias] != "bad_regex"]
+    return [rule for rule, reason in rule_verdicts(tables.alias_rules(spark, folder)) if reason != "bad_regex"]
 
 
 def route_files_job(spark: SparkSession, folder: str) -> DataFrame:
