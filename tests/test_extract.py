@@ -1,4 +1,4 @@
-"""Extraction cases: the reference's joined-groups tests and edge cases of matching."""
+"""Extraction cases: joined CSV groups, templates and edge cases of matching."""
 
 import pytest
 from pyspark.sql import functions as F

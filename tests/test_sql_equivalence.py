@@ -1,4 +1,4 @@
-"""Queries against the reference SQL kept beside them, run by DuckDB on the same tables."""
+"""Queries against the SQL kept beside them, run by DuckDB on the same tables."""
 
 import glob
 import os
