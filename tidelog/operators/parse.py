@@ -25,9 +25,6 @@ TIMESTAMP_UNPARSABLE = "timestamp_unparsable"
 GROUP_UNSET = "group_unset"
 UNKNOWN_ALIAS = "unknown_alias"
 
-PARSED_COLUMNS = ["direction", "bodies", "raw_ts", "ts", "ts_ns", "error"]
-
-
 def bodies_of(line: Column | str, rule: Rule) -> Column:
     """Bodies a rule extracts from a line (``[]`` without a match)."""
     if rule.join_groups:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tidelog.functions.timestamps import instant_nanos
 from tidelog.operators import batching, positions
 from tidelog.operators import errors as err_ops
-from tidelog.operators.messages import MESSAGE_COLUMNS
+from tidelog.operators.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from tidelog.operators.parse import parse_lines, split_rejects
 from tidelog.operators.routing import route_files
 from tidelog.operators.rules import check_rules, load_rules
 from tidelog.plans.read_logs import (
-    DEFAULT_BOOK, DEFAULT_NOW, MESSAGE_SCHEMA, read_logs, read_written, run_read_logs, write_table,
+    DEFAULT_BOOK, DEFAULT_NOW, read_logs, read_written, run_read_logs, write_table,
 )
 from tidelog.session import work_dir
 from tidelog.sources import tables

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tidelog.functions.timestamps import instant_nanos
 from tidelog.operators import files as file_ops
 from tidelog.operators import errors as err_ops
-from tidelog.operators.messages import MESSAGE_COLUMNS
+from tidelog.operators.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from tidelog.operators.parse import parse_lines, split_rejects
 from tidelog.operators.routing import route_files
 from tidelog.operators.rules import load_rules, rule_by_alias
 from tidelog.operators.sizing import broadcast_if_small
 from tidelog.plans.lines import compiling_rules, distinct_lines
-from tidelog.plans.read_logs import DEFAULT_BOOK, DEFAULT_NOW, MESSAGE_SCHEMA, number_messages, write_table
+from tidelog.plans.read_logs import DEFAULT_BOOK, DEFAULT_NOW, number_messages, write_table
 from tidelog.session import work_dir
 from tidelog.sources import tables
 
@@ -67,7 +67,8 @@ def truncation_events(truncated: DataFrame) -> DataFrame:
 
 
 def read_appended_job(spark: SparkSession, folder: str, alias: str = "gw_fix") -> DataFrame:
-    """Lines of one alias's files past its stored progress, and the new progress."""
+    """Lines of one alias's files past its stored progress; the new progress is written."""
+    write_appended_offsets(spark, folder, work_dir(spark, "read_appended") + "/read_offsets", alias)
     rule = rule_by_alias(tables.alias_rules(spark, folder), alias)
     routed = route_files(distinct_lines(spark, folder), [rule])
     kept = file_ops.read_appended(routed, tables.read_offsets(spark, folder))

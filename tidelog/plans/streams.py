@@ -8,7 +8,6 @@ returns the table the stream wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidelog.plans.batch import resume_start
 from tidelog.session import work_dir
