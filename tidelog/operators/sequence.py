@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from tidelog.session import checkpoint_root
@@ -34,15 +33,12 @@ def materialize(df: DataFrame) -> DataFrame:
     same ranked rows; Spark would otherwise compute them (and every regex
     before them) twice.  The checkpoint goes to the session's shared
     checkpoint folder, keeps the hash partitioning, and cuts lineage, so a
-    lost executor never recomputes the extraction.
+    lost executor never recomputes the extraction.  Every frame checkpointed
+    here follows a shuffle, so the job that writes the checkpoint reuses the
+    shuffle output of the job that counted it instead of parsing again.
     """
     checkpoint_root(df.sparkSession)
-    # an eager checkpoint counts the rows, then writes them in a second job;
-    # keeping them meanwhile spares that job recomputing the plan
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out
+    return df.checkpoint(eager=True)
 
 
 def _cols(cs):
