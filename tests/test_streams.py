@@ -81,3 +81,24 @@ def test_sequence_stream_starts_after_resume_position(spark, folder):
     for r in joined.select("session_alias", "p.sequence", F.col("r.sequence").alias("rs")).collect():
         if r.session_alias in live:
             assert r.rs == r.sequence + live[r.session_alias]
+
+
+def test_replayed_micro_batch_overwrites_and_never_renumbers(spark, folder):
+    import tempfile
+
+    from tidelog.streaming.shipped import ShippedStreamJob, messages_table
+
+    shipped = spark.read.parquet(f"{folder}/shipped_lines.parquet")
+    cut = shipped.agg(F.percentile_approx("shipped_id", 0.5)).first()[0]
+    first, second = shipped.where(F.col("shipped_id") <= cut), shipped.where(F.col("shipped_id") > cut)
+    job = ShippedStreamJob(spark.read.parquet(f"{folder}/alias_rules.parquet"), tempfile.mkdtemp(prefix="tidelog-replay-"))
+    job.process(first, 0)
+    once = sorted(messages_table(spark, job).collect())
+    job.process(first, 0)  # the same epoch again, as after a failure
+    assert sorted(messages_table(spark, job).collect()) == once
+    job.process(second, 1)
+    job.process(first, 2)  # lines already taken in epoch 0 are not taken again
+    final = messages_table(spark, job)
+    assert final.count() == final.select("session_alias", "line_pos", "body_index").distinct().count()
+    per_stream = final.groupBy("session_alias").agg(F.count("*").alias("n"), F.max("sequence").alias("hi"))
+    assert per_stream.where("n != hi").count() == 0
