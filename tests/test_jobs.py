@@ -50,3 +50,21 @@ def test_fail_mode_stops_on_rejects(spark, small):
     assert rejects_of(spark, small).count() > 0
     with pytest.raises((PySparkException, CapturedException, Exception)):
         rejects_of(spark, small, mode="fail")
+
+
+def test_two_incremental_runs_equal_one_full_run(spark, small):
+    from pyspark.sql import functions as F
+
+    from tidelog.plans.files import read_logs_incremental
+
+    empty = tables.read_offsets(spark, small).limit(0)
+    everything = tables.log_lines(spark, small)
+    head = everything.where(F.col("line_pos") <= 40)
+    key = ["session_alias", "file_name", "line_pos", "body_index", "direction", "body", "ts_ns"]
+
+    first, _, progress, _ = read_logs_incremental(spark, small, offsets=empty, lines=head)
+    first_rows = first.select(*key).collect()
+    progress = spark.createDataFrame(progress.collect(), progress.schema)
+    second, _, _, _ = read_logs_incremental(spark, small, offsets=progress, lines=everything)
+    whole, _, _, _ = read_logs_incremental(spark, small, offsets=empty, lines=everything)
+    assert sorted(first_rows + second.select(*key).collect()) == sorted(whole.select(*key).collect())

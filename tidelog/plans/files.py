@@ -152,19 +152,21 @@ def incremental_starts(
 def read_logs_incremental(
     spark: SparkSession, folder: str, *, book: str = DEFAULT_BOOK, now=DEFAULT_NOW, allow_truncate: bool = True,
     offsets: DataFrame | None = None,
+    lines: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(messages of new lines, rejects, new offsets, refused truncations).
 
-    ``offsets`` is the stored progress; by default the folder's
-    ``read_offsets`` table.
+    ``offsets`` is the stored progress and ``lines`` the lines as they stand
+    now; by default the folder's ``read_offsets`` and ``log_lines`` tables.
     """
     rules = load_rules(tables.alias_rules(spark, folder))
-    lines = tables.log_lines(spark, folder)
+    if lines is None:
+        lines = tables.log_lines(spark, folder)
     files = tables.log_files(spark, folder)
     if offsets is None:
         offsets = tables.read_offsets(spark, folder)
     # one row per listed file, read by both the starts and the new progress
-    prints = fingerprints(spark, folder).cache()
+    prints = file_ops.file_fingerprints(files, lines).cache()
     starts = incremental_starts(files, offsets, prints, [r.alias for r in rules], allow_truncate)
     # one row per (alias, listed file): counted, then broadcast, so the lines
     # are not shuffled by file (one file may hold a large share of them)
