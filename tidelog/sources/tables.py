@@ -25,20 +25,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan over at least as many tasks as the cluster has cores.
 
     Parsing is CPU-bound regex work done before any shuffle, so it runs in as
     many tasks as the scan has splits; a table stored in few large row groups
-    would leave most cores idle.  Wide inputs are returned as they are (the
-    check is made when the plan is built, without reading data).
+    would leave most cores idle.  Rows are hashed on ``keys`` (a row's own
+    identity, so one large file still spreads, and a retried task gets the same
+    rows without the sort a round-robin split needs).  Wide inputs are returned
+    as they are; the check is made when the plan is built, without reading data.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    return df.repartition(want, *keys) if df.rdd.getNumPartitions() < want else df
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, LOG_LINES).select("file_name", "line_pos", "line"))
+    lines = read_table(spark, folder, LOG_LINES).select("file_name", "line_pos", "line")
+    return spread(lines, "file_name", "line_pos")
 
 
 def log_files(spark: SparkSession, folder: str) -> DataFrame:
