@@ -4,6 +4,7 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tidelog.functions import extract
 from tidelog.operators.sequence import assign_sequence
@@ -44,3 +45,21 @@ def test_numbering_is_gap_free_and_ordered(spark, rows, parts):
         mine = sorted((r for r in out if r.k == key), key=lambda r: r.sequence)
         assert [r.sequence for r in mine] == list(range(1, len(mine) + 1))
         assert [(r.pos, r.sub) for r in mine] == sorted((r.pos, r.sub) for r in mine)
+
+
+HINTED = [r"(\w+)=(\w+)", r"(\S+),\s+(\d+)", r"a+b", r"(?<k>[a-z]+)=(\d*)", r"(x+?)(=|z)"]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lines)
+def test_run_start_hint_keeps_every_match(spark, texts):
+    from tidelog.functions.regex import run_start_hint
+
+    texts = texts + ["x" * 300 + "=1 b", "ab" * 40 + ",  7,,9", "aaab aab"]
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    for pattern in HINTED:
+        hinted = run_start_hint(pattern)
+        for g in range(3 if pattern.count("(") >= 2 else 1):
+            plain = F.regexp_extract_all("line", F.lit(pattern), g)
+            fast = F.regexp_extract_all("line", F.lit(hinted), g)
+            assert df.where(~F.equal_null(plain, fast)).count() == 0, (pattern, g)

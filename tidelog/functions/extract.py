@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidelog.functions.regex import group_info, is_context_free, whole_match, with_participation
+from tidelog.functions.regex import group_info, is_context_free, run_start_hint, whole_match, with_participation
 from tidelog.functions.templates import Ref, parse_template, resolve_ref
 
 
@@ -33,7 +33,8 @@ def group_arrays(line: Column | str, regex: str, groups: Sequence[int]) -> dict[
     the arrays line up index by index.
     """
     line = _col(line)
-    return {g: F.regexp_extract_all(line, F.lit(regex), g) for g in dict.fromkeys(groups)}
+    search = run_start_hint(regex)
+    return {g: F.regexp_extract_all(line, F.lit(search), g) for g in dict.fromkeys(groups)}
 
 
 def _zip(arrays: Sequence[Column]) -> Column:
@@ -58,7 +59,7 @@ def match_group_arrays(line: Column | str, regex: str, groups: Sequence[int]) ->
     field = {g: str(i) for i, g in enumerate(distinct)}
     if is_context_free(regex) and any(g != 0 for g in distinct):
         anchored = whole_match(regex)
-        whole = F.regexp_extract_all(line, F.lit(regex), 0)
+        whole = F.regexp_extract_all(line, F.lit(run_start_hint(regex)), 0)
         per_match = F.transform(
             whole,
             lambda m: F.struct(
@@ -66,7 +67,8 @@ def match_group_arrays(line: Column | str, regex: str, groups: Sequence[int]) ->
             ),
         )
         return per_match, field
-    return _zip([F.regexp_extract_all(line, F.lit(regex), g) for g in distinct]), field
+    search = run_start_hint(regex)
+    return _zip([F.regexp_extract_all(line, F.lit(search), g) for g in distinct]), field
 
 
 def extract_groups(line: Column | str, regex: str, groups: Sequence[int]) -> Column:
@@ -77,7 +79,7 @@ def extract_groups(line: Column | str, regex: str, groups: Sequence[int]) -> Col
     groups = list(groups)
     distinct = list(dict.fromkeys(groups))
     if len(distinct) == 1:
-        only = F.regexp_extract_all(_col(line), F.lit(regex), distinct[0])
+        only = F.regexp_extract_all(_col(line), F.lit(run_start_hint(regex)), distinct[0])
         if len(groups) == 1:
             return only
         return F.flatten(F.transform(only, lambda x: F.array(*([x] * len(groups)))))
@@ -182,7 +184,7 @@ def render_matches(line: Column | str, regex: str, headers: Sequence[tuple[str,
             per_match,
             lambda s: F.struct(*[_template_value(parts, field, {}, s).alias(name) for name, parts in compiled]),
         )
-    arrays = [F.regexp_extract_all(line, F.lit(regex), g) for g in used]
+    arrays = [F.regexp_extract_all(line, F.lit(run_start_hint(regex)), g) for g in used]
     field = {g: str(i) for i, g in enumerate(used)}
     unset: dict[int, tuple[str, str, str]] = {}
     if defaulted:

@@ -12,6 +12,7 @@ JVM itself (see :mod:`tidelog.operators.rules`).
 
 from __future__ import annotations
 
+import re as _re
 from dataclasses import dataclass, field
 
 
@@ -142,7 +143,7 @@ def with_participation(pattern: str, groups: list[int]) -> tuple[str, dict[int,
     info = group_info(pattern)
     closer = "\\E" if info.open_quote else ""
     probes: dict[int, tuple[int, int]] = {}
-    parts = ["(?:" + pattern + closer + ")"]
+    parts = ["(?:" + run_start_hint(pattern + closer) + ")"]
     nxt = info.count + 1
     for g in dict.fromkeys(groups):
         if g == 0:
@@ -217,3 +218,28 @@ def literal_prefix(pattern: str) -> str:
         out.append(ch)
         i += step
     return "".join(out)
+
+
+# a leading "X+" (optionally captured) where X is one character class
+_LEADING_RUN = _re.compile(
+    r"^(\((?:\?<[A-Za-z][A-Za-z0-9]*>)?)?(\\[wWdDsS]|\[(?:\\.|[^\]\\\[&])+\]|[A-Za-z0-9])\+[?+]?(?(1)\))"
+)
+
+
+def run_start_hint(pattern: str) -> str:
+    """An equal pattern that does not retry inside a run of its leading class.
+
+    For a pattern ``X+R`` (``X`` one character class, no alternation, no
+    backreference, no ``\\G``) the leftmost match never starts strictly
+    inside a run of ``X`` characters unless the search starts there: starting
+    at the run's first character would succeed too, and sooner.  So
+    ``(?:\\G|(?<!X))`` in front changes no match and no group, but turns the
+    quadratic retries of ``find()`` over a long run into one try per run.
+    Patterns of any other shape are returned unchanged.
+    """
+    m = _LEADING_RUN.match(pattern)
+    if m is None or "|" in pattern or "\\G" in pattern or "\\k<" in pattern or "\\Q" in pattern:
+        return pattern
+    if _re.search(r"\\[1-9]", pattern):
+        return pattern
+    return "(?:\\G|(?<!" + m.group(2) + "))" + pattern

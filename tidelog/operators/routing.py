@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.functions.regex import literal_prefix, whole_match
+from tidelog.functions.regex import literal_prefix, run_start_hint, whole_match
 from tidelog.operators.rules import Rule
 
 FIRST = "FIRST"
@@ -95,7 +95,7 @@ def classify_direction(routed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def keep_matching(classified: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Keep lines holding at least one match of their alias's body regex."""
-    return classified.where(by_alias(rules, lambda r: F.col("line").rlike(r.regexp)))
+    return classified.where(by_alias(rules, lambda r: F.col("line").rlike(run_start_hint(r.regexp))))
 
 
 def check_aliases(tagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:

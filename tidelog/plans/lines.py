@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions import extract, timestamps
+from tidelog.functions.regex import run_start_hint
 from tidelog.operators import routing
 from tidelog.operators.messages import to_messages
 from tidelog.operators.parse import parse_lines
@@ -99,7 +100,7 @@ def strict_groups_job(
 ) -> DataFrame:
     """Lines with a match; ``group_unset`` when a listed group did not take part."""
     groups = groups or [1, 2]
-    lines = _text_lines(spark, folder).where(F.col("line").rlike(regexp))
+    lines = _text_lines(spark, folder).where(F.col("line").rlike(run_start_hint(regexp)))
     unset = extract.unset_group_in_any_match("line", regexp, groups)
     bodies = extract.extract_groups("line", regexp, groups)
     return lines.select(
