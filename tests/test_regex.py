@@ -52,3 +52,13 @@ def test_literal_prefix_is_a_necessary_condition():
     assert literal_prefix(r"(?i)abc") == ""
     assert literal_prefix(r"\d+x") == ""
     assert literal_prefix(r"x\.y") == "x.y"
+
+
+def test_run_start_hint_applies_only_to_a_leading_run():
+    from tidelog.functions.regex import run_start_hint
+
+    assert run_start_hint(r"(\w+)=(\w+)") == r"(?:\G|(?<!\w))(\w+)=(\w+)"
+    assert run_start_hint(r"(?<m>\S+),\s+(\d+)") == r"(?:\G|(?<!\S))(?<m>\S+),\s+(\d+)"
+    assert run_start_hint(r"[a-f]+?x") == r"(?:\G|(?<![a-f]))[a-f]+?x"
+    for unchanged in [r"(\w+)=\1", r"(\w+)|x", r"\w*=", r"fix (\w+)", r"\G\w+", r"(?i)\w+", r"(\w)+", r"[a-z&&[^b]]+"]:
+        assert run_start_hint(unchanged) == unchanged
