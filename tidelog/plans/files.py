@@ -14,7 +14,7 @@ from tidelog.operators.routing import route_files
 from tidelog.operators.rules import load_rules, rule_by_alias
 from tidelog.operators.sizing import broadcast_if_small
 from tidelog.plans.lines import compiling_rules, distinct_lines
-from tidelog.plans.read_logs import DEFAULT_BOOK, DEFAULT_NOW, number_messages, write_table
+from tidelog.plans.read_logs import DEFAULT_BOOK, DEFAULT_NOW, number_messages, unique_parsed, write_table
 from tidelog.session import work_dir
 from tidelog.sources import tables
 
@@ -176,8 +176,8 @@ def read_logs_incremental(
         ~F.coalesce(F.col("refused"), F.lit(False)) & (F.col("line_pos") > F.coalesce(F.col("start"), F.lit(0)))
     ).drop("start", "refused", "shrunk")
     parsed = parse_lines(fresh, rules)
-    good, rejects = split_rejects(parsed)
-    messages = number_messages(good, book, instant_nanos(now))
+    good, rejects = split_rejects(unique_parsed(parsed))
+    messages = number_messages(good, book, instant_nanos(now), deduplicated=True)
     refused = starts.where("refused").select("session_alias", "file_name")
     seen = route_files(lines, rules).join(refused, ["session_alias", "file_name"], "left_anti")
     progress = file_ops.new_offsets(seen, files, prints)
