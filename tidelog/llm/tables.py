@@ -10,3 +10,8 @@ from tidelog.sources.tables import read_table
 def documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """``documents``: one row per text, with its id, language and source."""
     return read_table(spark, folder, "documents").select(*columns)
+
+
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """``embeddings``: one vector per row, with its id."""
+    return read_table(spark, folder, "embeddings").select("vec_id", "embedding")
