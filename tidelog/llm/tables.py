@@ -15,3 +15,8 @@ def documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 def embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """``embeddings``: one vector per row, with its id."""
     return read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+
+
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``labels``: 0 or 1 for the toxicity of some documents."""
+    return read_table(spark, folder, "labels").select("doc_id", "toxic")
