@@ -20,3 +20,8 @@ def embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def labels(spark: SparkSession, folder: str) -> DataFrame:
     """``labels``: 0 or 1 for the toxicity of some documents."""
     return read_table(spark, folder, "labels").select("doc_id", "toxic")
+
+
+def pages(spark: SparkSession, folder: str) -> DataFrame:
+    """``pages``: web pages with their address."""
+    return read_table(spark, folder, "pages").select("page_id", "url")
