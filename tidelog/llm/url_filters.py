@@ -123,14 +123,14 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] =
     (the classifier's chance for ``block``).
 
     A null address, or one without ``://``, has an empty host and path; no rule
-    fits it and the classifier allows what it has no sign against.  Repeated rows
+    fits it and it is allowed.  Repeated rows
     get equal verdicts.  An empty table gives an empty result.
     """
     weights, intercept = train(labelled)
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = parts.withColumn("fit", rule_for(F.col("host"), F.col("path"), rules)).withColumn(
         "score", block_chance(F.col("host"), F.col("path"), weights, intercept))
-    verdict = F.coalesce("fit.verdict", F.when(F.col("score") >= 0.5, "block").otherwise("allow"))
+    verdict = F.coalesce("fit.verdict", F.when((F.col("score") >= 0.5) & (F.col("host") != ""), "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"), "score")
 
 
