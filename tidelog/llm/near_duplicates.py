@@ -1,7 +1,7 @@
 """Near-duplicate documents by SetSketch registers, checked on full word sets.
 
 A document's set holds the hashes of its runs of a few words.  Its sketch has
-256 registers: every element visits them in an order of its own at growing
+512 registers: every element visits them in an order of its own at growing
 random times, and a register keeps the level of the earliest visit on a scale
 of equal ratios.  Merging two sets keeps the larger level, and similar sets
 agree on many registers.
@@ -35,11 +35,11 @@ from tidelog.llm.storage import saved
 from tidelog.llm.words import distinct, mix, segment_sums, shingles, slices, word_hashes
 from tidelog.operators.sizing import broadcast_if_small
 
-REGISTERS = 256
+REGISTERS = 512
 #: Ratio of neighbouring register levels; close to 1, registers agree about as often as sets overlap.
 LEVEL_RATIO = 1.001
 #: How far an estimate may lie below the wanted similarity; about four standard deviations.
-MARGIN = 0.09
+MARGIN = 0.065
 #: Chance that the bands miss a pair that is just similar enough.
 MISS = 1e-4
 #: Most members of a group that are compared within one task.
