@@ -33,7 +33,7 @@ from tidelog.llm import tables
 from tidelog.llm.words import mix, segment_sums, slices, word_hashes
 
 #: Text bytes per block; more memory for executors allows larger blocks, which repeat fewer pairs.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: How many observations the root's opinion counts for in every state.
 PRIOR = 2.0
 
