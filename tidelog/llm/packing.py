@@ -10,6 +10,7 @@ and nothing is shuffled.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -24,9 +25,11 @@ from tidelog.llm import tables
 #: Sequences a task keeps open.
 OPEN_SEQUENCES = 512
 #: Distinct words whose ids a task remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
 #: Words tokenised in one go.
 WORDS_AT_ONCE = 2_000
+#: Marks that the tokenizer never joins with the letter or digit before them.
+MARKS = b".,;:!?*#%&$|"
 
 
 class OpenSequences:
@@ -84,12 +87,16 @@ class WordTokenizer:
     def learn(self, words: set[bytes]) -> None:
         if len(self.ids) + len(words) > CACHED_WORDS:
             self.ids = {}
-        plain = []
+        parts, plain = {}, set()
         for word in words:
-            if b"<|" in word:  # may hold a special token itself
+            stem = word.lower()
+            if b"<|" in stem:  # may hold a special token itself
                 self.ids[word] = self._encode(word.decode()).tobytes()
-            else:
-                plain.append(word)
+                continue
+            bare = stem.rstrip(MARKS)
+            parts[word] = (bare, stem[len(bare):]) if bare[-1:].isalnum() else (stem, b"")
+            plain.update(p for p in parts[word] if p and p not in self.ids)
+        plain = sorted(plain)
         for at in range(0, len(plain), WORDS_AT_ONCE):
             some = plain[at:at + WORDS_AT_ONCE]
             ids = self._encode(self.separator.join(w.decode() for w in some))
@@ -98,6 +105,8 @@ class WordTokenizer:
             for word, end in zip(some, ends, strict=True):
                 self.ids[word] = ids[start:end].tobytes()
                 start = end + 1
+        for word, (stem, marks) in parts.items():
+            self.ids[word] = self.ids[stem] + (self.ids[marks] if marks else b"")
 
     def __call__(self, text: bytes) -> bytes:
         """The ids as little-endian 32-bit integers."""
@@ -110,14 +119,19 @@ class WordTokenizer:
             return b"".join(map(self.ids.__getitem__, words))
 
 
+@functools.lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One per worker process, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def _pack(path: str, length: int, end_id: int, most_open: int):
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = None
         bins = OpenSequences(length, most_open, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            tokenize = tokenize or WordTokenizer(path)
+            tokenize = _tokenizer(path)
             texts, pieces = batch.column("text").cast(pa.binary()), []
             for at in range(len(batch)):
                 ids = tokenize(texts[at].as_py() or b"") + end
