@@ -10,7 +10,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,10 +99,13 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
 
 def train(labelled: DataFrame) -> tuple[list[float], float]:
     """A weight per bucket and the intercept, from ``host, path, label`` rows of a small table."""
-    found = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda b: F.array_contains(F.col("buckets"), b).cast("double"))
-    rows = labelled.select(F.col("label").cast("double"), gram_buckets(F.col("host"), F.col("path")).alias("buckets"))
-    rows = saved(rows.coalesce(1), "labelled-urls").select(
-        "label", array_to_vector(found).alias("features"), F.when(F.col("label") == 1, UNWANTED_WEIGHT).otherwise(1.0).alias("weight")).coalesce(1)
+    rows = labelled.select(
+        F.col("label").cast("double"), gram_buckets(F.col("host"), F.col("path")).cast("array<string>").alias("buckets"),
+        F.when(F.col("label") == 1, UNWANTED_WEIGHT).otherwise(1.0).alias("weight"))
+    # bucket numbers are the vocabulary, so a bucket's position in the vector is its number
+    vectors = CountVectorizerModel.from_vocabulary(
+        [str(b) for b in range(BUCKETS)], inputCol="buckets", outputCol="features").setBinary(True)
+    rows = vectors.transform(saved(rows.coalesce(1), "labelled-urls").coalesce(1))
     model = LogisticRegression(regParam=0.002, standardization=False, maxIter=60, weightCol="weight").fit(rows)
     return [float(w) for w in model.coefficients], float(model.intercept)
 
