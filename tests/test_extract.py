@@ -46,26 +46,26 @@ def test_unset_group_detection(spark):
     assert one(spark, "x", empty_set) is False
 
 
-HEADERS = [("HeaderA", "Whole string: ${0}"), ("HeaderB", "Group 1: ${1}"), ("HeaderC", "Group 2: ${2}")]
+HEADERS = [("All", "match <${0}>"), ("City", "city ${1}"), ("Count", "n=${2}")]
 
 
 def test_joined_one_match_with_text(spark):
-    body = one(spark, "this a test string, 123 and no more", extract.join_groups("line", r"(\S+),\s+(\d+)", HEADERS))
-    assert body == '"HeaderA","HeaderB","HeaderC"\n"Whole string: string, 123","Group 1: string","Group 2: 123"'
+    body = one(spark, "depot Riga, 17 pallets left", extract.join_groups("line", r"(\S+),\s+(\d+)", HEADERS))
+    assert body == '"All","City","Count"\n"match <Riga, 17>","city Riga","n=17"'
 
 
 def test_joined_captured_placeholder_is_not_expanded(spark):
-    line = "[test] should not try to process ${3} and ${variable}"
-    body = one(spark, line, extract.join_groups("line", r"(] )(.*$)", [("Header", "Group 2: ${2}")]))
-    assert body == '"Header"\n"Group 2: should not try to process ${3} and ${variable}"'
+    line = "(note) price is ${7} per ${unit}"
+    body = one(spark, line, extract.join_groups("line", r"(\) )(.*$)", [("Text", "got ${2}")]))
+    assert body == '"Text"\n"got price is ${7} per ${unit}"'
 
 
 def test_joined_several_matches_constant_and_tab(spark):
-    headers = [("HeaderA", "${1}"), ("HeaderB", "${2}"), ("HeaderC", "const")]
-    body = one(spark, "A, 42; B, 53", extract.join_groups("line", r"(\S+),\s+(\d+)", headers))
-    assert body == '"HeaderA","HeaderB","HeaderC"\n"A","42","const"\n"B","53","const"'
-    tab = one(spark, "A, 42", extract.join_groups("line", r"(\S+),\s+(\d+)", headers[:2], "\t"))
-    assert tab == '"HeaderA"\t"HeaderB"\n"A"\t"42"'
+    headers = [("City", "${1}"), ("Count", "${2}"), ("Kind", "stock")]
+    body = one(spark, "Oslo, 8; Bern, 31", extract.join_groups("line", r"(\S+),\s+(\d+)", headers))
+    assert body == '"City","Count","Kind"\n"Oslo","8","stock"\n"Bern","31","stock"'
+    tab = one(spark, "Oslo, 8", extract.join_groups("line", r"(\S+),\s+(\d+)", headers[:2], "\t"))
+    assert tab == '"City"\t"Count"\n"Oslo"\t"8"'
 
 
 def test_joined_named_groups_quotes_and_sorting(spark):

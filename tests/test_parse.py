@@ -9,19 +9,19 @@ from tidelog.operators.rules import check_rules, load_rules, rules_frame
 
 # made-up application log lines: a time, a direction verb and a FIX-like payload
 LINE_IN = (
-    "2021-03-23 13:21:37.991337479 QUICK.TEST INFO QuickfixjLogger - incoming fix message "
-    "fix NewOrderSingle={ Header={ BeginString=FIX.4.2 } }"
+    "2023-11-08 04:15:26.120450007 GATE7 DEBUG session - incoming from desk: "
+    "ord Quote={ Leg={ Side=buy } }"
 )
 LINE_OUT = LINE_IN.replace("incoming", "outgoing")
 
 FIX_RULE = {
     "alias": "fix",
     "path_filter": r"app-.*\.log",
-    "regexp": r"fix ([A-Za-z]+[=][\{].*[\}])",
+    "regexp": r"ord ([A-Za-z]+=\{.*\})",
     "groups": [1],
     "direction_first": "incoming",
     "direction_second": "outgoing",
-    "timestamp_regexp": r"^202.+?(?= QUICK)",
+    "timestamp_regexp": r"^20.+?(?= GATE)",
     "timestamp_format": "yyyy-MM-dd HH:mm:ss.SSSSSSSSS",
     "timestamp_zone": "+00:00",
 }
@@ -39,9 +39,9 @@ def parse(spark, rule, lines):
 def test_directions_body_and_nanosecond_time(spark):
     rows = parse(spark, FIX_RULE, [LINE_IN, LINE_OUT])
     assert [r.direction for r in rows] == ["FIRST", "SECOND"]
-    assert rows[0].bodies == ["NewOrderSingle={ Header={ BeginString=FIX.4.2 } }"]
-    assert rows[0].raw_ts == "2021-03-23 13:21:37.991337479"
-    assert rows[0].ts_ns == 1616505697991337479
+    assert rows[0].bodies == ["Quote={ Leg={ Side=buy } }"]
+    assert rows[0].raw_ts == "2023-11-08 04:15:26.120450007"
+    assert rows[0].ts_ns == 1699416926120450007
     assert rows[0].error is None
 
 
@@ -58,8 +58,8 @@ def test_bad_format_and_missing_time_are_errors(spark):
 
 def test_skip_before_bound(spark):
     rule = {**FIX_RULE, "regexp": ".+", "groups": [0], "direction_first": None, "direction_second": None}
-    after = {**rule, "skip_before": _ts("2021-03-23T13:21:38Z")}
-    before = {**rule, "skip_before": _ts("2021-03-23T13:21:36Z")}
+    after = {**rule, "skip_before": _ts("2023-11-08T04:15:27Z")}
+    before = {**rule, "skip_before": _ts("2023-11-08T04:15:25Z")}
     assert parse(spark, after, [LINE_IN]) == []
     rows = parse(spark, before, [LINE_IN])
     assert rows[0].bodies == [LINE_IN] and rows[0].direction == "FIRST"
@@ -67,11 +67,11 @@ def test_skip_before_bound(spark):
 
 def test_bound_equal_kept_one_nanosecond_earlier_dropped(spark):
     rule = {**FIX_RULE, "timestamp_format": "yyyy-MM-dd HH:mm:ss.SSSSSSSSS"}
-    line = LINE_IN.replace(".991337479", ".000000000")
-    rows = parse(spark, {**rule, "skip_before": _ts("2021-03-23T13:21:37Z")}, [line])
+    line = LINE_IN.replace(".120450007", ".000000000")
+    rows = parse(spark, {**rule, "skip_before": _ts("2023-11-08T04:15:26Z")}, [line])
     assert len(rows) == 1
-    line_early = LINE_IN.replace("13:21:37.991337479", "13:21:36.999999999")
-    assert parse(spark, {**rule, "skip_before": _ts("2021-03-23T13:21:37Z")}, [line_early]) == []
+    line_early = LINE_IN.replace("04:15:26.120450007", "04:15:25.999999999")
+    assert parse(spark, {**rule, "skip_before": _ts("2023-11-08T04:15:26Z")}, [line_early]) == []
 
 
 def test_line_without_body_or_time_is_dropped_not_rejected(spark):

@@ -102,3 +102,19 @@ def test_replayed_micro_batch_overwrites_and_never_renumbers(spark, folder):
     assert final.count() == final.select("session_alias", "line_pos", "body_index").distinct().count()
     per_stream = final.groupBy("session_alias").agg(F.count("*").alias("n"), F.max("sequence").alias("hi"))
     assert per_stream.where("n != hi").count() == 0
+
+
+def test_a_stream_first_seen_in_a_later_batch_keeps_its_start(spark, small, tmp_path):
+    from tidelog.sources import tables
+    from tidelog.streaming.shipped import ShippedStreamJob
+
+    rules = tables.alias_rules(spark, small)
+    shipped = tables.shipped_lines(spark, small)
+    known = shipped.join(rules.selectExpr("alias as session_alias"), "session_alias")
+    first, second = (r[0] for r in known.groupBy("session_alias").count().orderBy("count", ascending=False).take(2))
+    start = spark.createDataFrame([(first, 200), (second, 50)], "session_alias string, start long")
+    job = ShippedStreamJob(rules_df=rules, out_dir=str(tmp_path / "out"), book="b", start=start)
+    for epoch, alias in enumerate((first, second, first)):
+        job.process(shipped.where(shipped.session_alias == alias), epoch)
+    low = {r[0]: r[1] for r in spark.read.parquet(job.path("messages")).groupBy("session_alias").agg({"sequence": "min"}).collect()}
+    assert low == {first: 201, second: 51}

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tidelog.functions import timestamps as T
@@ -59,3 +60,16 @@ def test_nanos_to_timestamps_floor_exactly(spark):
     ).first()
     assert row.ts.microsecond == 991337
     assert row.neg == -1
+
+
+@pytest.mark.parametrize("fmt,text,seconds", [
+    ("yyyy-MM-dd, HH:mm:ss", "2024-03-05, 06:07:08", 1709618828),
+    ("yyyy-MM-dd - HH:mm", "2024-03-05 - 06:07", 1709618820),
+    ("yyyy-MM-dd HH:mm:ss[.SSS]", "2024-03-05 06:07:08", 1709618828),
+    ("yyyy-MM-dd HH:mm:ss[.SSS]", "2024-03-05 06:07:08.000", 1709618828),
+    ("YYYY-MM-dd", "2024-03-05", None),
+    ("yyyy-MM-ddTHH:mm:ss", "2024-03-05T06:07:08", None),
+])
+def test_marks_options_and_unreadable_patterns(spark, fmt, text, seconds):
+    got = spark.range(1).select(T.parse_instant_micros(F.lit(text), fmt, None)).first()[0]
+    assert got == (seconds and seconds * 1_000_000)

@@ -12,9 +12,12 @@ letter, so the parser returns the instant directly.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import re
 
-from pyspark.sql import Column
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 NANOS_PER_MICRO = 1000
@@ -70,28 +73,36 @@ def _pattern_runs(fmt: str):
             yield c, fmt[i:j]
             i = j
             continue
-        yield "quote", c
+        yield ("optional" if c in "[]" else "quote"), c
         i += 1
 
 
 def letters_used(fmt: str) -> set[str]:
     """Pattern letters that occur outside quotes."""
-    return {kind for kind, _ in _pattern_runs(fmt) if kind != "quote"}
+    return {kind for kind, _ in _pattern_runs(fmt) if kind not in ("quote", "optional")}
 
 
 def spark_pattern(fmt: str) -> str:
     """Java pattern as Spark's parser takes it: year-of-era ``u`` becomes ``y``."""
     out = []
-    for kind, text in _pattern_runs(fmt):
-        if kind == "quote":
-            out.append("'" + text.replace("'", "''") + "'" if text else "''")
-        elif kind == "u":
-            out.append("y" * len(text))
+    for quoted, runs in itertools.groupby(_pattern_runs(fmt), key=lambda run: run[0] == "quote"):
+        if quoted:  # neighbours share one pair of quotes: two closing and opening ones would read as a quote mark
+            out.append("'" + "".join(text for _, text in runs).replace("'", "''") + "'")
         else:
-            out.append(text)
+            out += ["y" * len(text) if kind == "u" else text for kind, text in runs]
     return "".join(out)
 
 
+@functools.cache
+def _readable(pattern: str) -> bool:
+    """Whether Spark accepts the pattern for parsing; it raises an error for some letters."""
+    try:
+        SparkSession.active().range(1).select(F.try_to_timestamp(F.lit("x"), F.lit(pattern))).collect()
+    except PySparkException:
+        return False
+    return True
+
+
 def has_zone(fmt: str) -> bool:
     return bool(letters_used(fmt) & _ZONE_LETTERS)
 
@@ -106,6 +117,8 @@ def _fraction_regex(fmt: str) -> tuple[str, int] | None:
     for kind, text in _pattern_runs(fmt):
         if kind == "quote":
             parts.append(re.escape(text))
+        elif kind == "optional":
+            parts.append("(?:" if text == "[" else ")?")
         elif kind == "S" and width is None:
             width = len(text)
             parts.append(r"(\d+)")
@@ -122,10 +135,13 @@ def parse_instant_micros(raw: Column | str, fmt: str, zone: str | None) -> Colum
     """Microseconds since the epoch of ``raw`` read with ``fmt`` at ``zone``.
 
     Null when the text does not fit the pattern or names an impossible date or
-    time.  A pattern that carries its own zone ignores ``zone``.
+    time, and throughout for a pattern that Spark cannot read.  A pattern that
+    carries its own zone ignores ``zone``.
     """
     raw = _col(raw)
     pattern = spark_pattern(fmt)
+    if not _readable(pattern):
+        return F.lit(None).cast("long")
     if has_zone(fmt):
         parsed = F.try_to_timestamp(raw, F.lit(pattern))
     else:

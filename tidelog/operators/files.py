@@ -76,9 +76,13 @@ def order_files_by_key(
         raise ValueError(f"unknown compare_as {compare_as!r}")
     keyed = files.withColumn("_raw", raw).withColumn("_key", typed)
     keyed = keyed.withColumn("sort_key", F.when(F.col("_key").isNotNull(), F.col("_raw")))
-    key = F.col("_key").desc_nulls_last() if reversed_order else F.col("_key").asc_nulls_first()
-    ranked = global_rank(keyed, [key, F.col("file_name"), F.col("path")])
-    return ranked.drop("_raw", "_key")
+    keys = ["_key"]
+    if kind == "NUMBER":  # doubles that are equal may stand for different whole numbers
+        keyed = keyed.withColumn("_exact", F.expr("try_cast(_raw as decimal(38, 9))"))
+        keys.append("_exact")
+    keys = [F.col(k).desc_nulls_last() if reversed_order else F.col(k).asc_nulls_first() for k in keys]
+    ranked = global_rank(keyed, [*keys, F.col("file_name"), F.col("path")])
+    return ranked.drop("_raw", "_key", "_exact")
 
 
 def first_lines(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +63,10 @@ class FolderStreamJob:
     def _previous_positions(self, spark: SparkSession, epoch: int) -> DataFrame | None:
         try:
             earlier = spark.read.parquet(self.path("positions")).where(F.col("epoch") < epoch)
-        except Exception:  # no trigger has finished yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # no trigger has finished yet
         latest = earlier.groupBy("session_alias").agg(F.max("epoch").alias("epoch"))
         return earlier.join(latest, ["session_alias", "epoch"]).select("session_alias", "start")
 

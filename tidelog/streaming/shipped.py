@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +67,10 @@ class ShippedStreamJob:
     def _earlier(self, spark: SparkSession, table: str, epoch: int) -> DataFrame | None:
         try:
             df = spark.read.parquet(self.path(table))
-        except Exception:  # the table has no epoch yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # the table has no epoch yet
         return df.where(F.col("epoch") < epoch)
 
     def _write(self, df: DataFrame, table: str, epoch: int) -> None:
@@ -113,6 +116,8 @@ class ShippedStreamJob:
         previous = self._previous_positions(spark, epoch)
         if previous is not None:
             start = previous.select("session_alias", F.col("last_sequence").alias("start"))
+            if self.start is not None:  # streams without a position yet
+                start = start.unionByName(self.start.join(start, "session_alias", "left_anti").select("session_alias", "start"))
         else:
             start = self.start
         msgs = explode_bodies(good).select(
