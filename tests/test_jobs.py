@@ -36,6 +36,15 @@ def test_second_incremental_run_reads_nothing(spark, small):
     assert table_rows(spark, second["read_offsets"]) == table_rows(spark, first["read_offsets"])
 
 
+def test_runs_into_one_folder_add_up(spark, small, tmp_path):
+    out = str(tmp_path / "incremental")
+    first = run_read_logs_incremental(spark, small, out)
+    before = spark.read.schema(MESSAGE_SCHEMA).parquet(first["messages"]).count()
+    second = run_read_logs_incremental(spark, small, out)
+    assert before > 0 and spark.read.schema(MESSAGE_SCHEMA).parquet(second["messages"]).count() == 0
+    assert spark.read.schema(MESSAGE_SCHEMA).parquet(first["messages"]).count() == before
+
+
 def test_incremental_skips_lines_already_read(spark, small):
     paths = run_read_logs_incremental(spark, small, tempfile.mkdtemp(prefix="tidelog-inc-"))
     got = spark.read.parquet(paths["messages"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,11 +154,13 @@ def read_logs_incremental(
     spark: SparkSession, folder: str, *, book: str = DEFAULT_BOOK, now=DEFAULT_NOW, allow_truncate: bool = True,
     offsets: DataFrame | None = None,
     lines: DataFrame | None = None,
+    start: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(messages of new lines, rejects, new offsets, refused truncations).
 
     ``offsets`` is the stored progress and ``lines`` the lines as they stand
     now; by default the folder's ``read_offsets`` and ``log_lines`` tables.
+    ``start`` (``session_alias, start``) holds each stream's last number so far.
     """
     rules = load_rules(tables.alias_rules(spark, folder))
     if lines is None:
@@ -177,11 +180,15 @@ def read_logs_incremental(
     ).drop("start", "refused", "shrunk")
     parsed = parse_lines(fresh, rules)
     good, rejects = split_rejects(unique_parsed(parsed))
-    messages = number_messages(good, book, instant_nanos(now), deduplicated=True)
+    messages = number_messages(good, book, instant_nanos(now), start, deduplicated=True)
     refused = starts.where("refused").select("session_alias", "file_name")
     seen = route_files(lines, rules).join(refused, ["session_alias", "file_name"], "left_anti")
     progress = file_ops.new_offsets(seen, files, prints)
     kept_old = offsets.join(progress.select("session_alias", "file_name"), ["session_alias", "file_name"], "left_anti")
+    # a renamed file's progress now stands under its new name; the old row would make the next rename ambiguous
+    renamed = kept_old.join(files.select("file_name"), "file_name", "left_anti").join(
+        progress.select("session_alias", "fingerprint"), ["session_alias", "fingerprint"], "left_semi")
+    kept_old = kept_old.join(renamed.select("session_alias", "file_name"), ["session_alias", "file_name"], "left_anti")
     new_offsets = progress.unionByName(kept_old.select(*OFFSET_COLUMNS))
     return messages, rejects, new_offsets, refused
 
@@ -192,14 +199,38 @@ def read_logs_incremental_job(spark: SparkSession, folder: str, allow_truncate:
     return messages
 
 
+def _last_finished_run(spark: SparkSession, out_dir: str) -> int:
+    """The number of the last run that wrote its progress; 0 before the first."""
+    try:
+        return spark.read.parquet(f"{out_dir}/read_offsets").agg(F.max("run")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
+
 def run_read_logs_incremental(
     spark: SparkSession, folder: str, out_dir: str, allow_truncate: bool = True, offsets: DataFrame | None = None
 ) -> dict[str, str]:
-    """Run the incremental job: messages first, then rejects and events, offsets last."""
+    """Run the incremental job once more into ``out_dir``; gives the paths of this run's tables.
+
+    Every run writes folders of its own, ``<table>/run=<number>``, so reading
+    ``<out_dir>/messages`` gives the messages of all runs.  A run goes on from
+    the progress and the numbers of the last finished one.  Its progress is
+    written last: until then the run counts as unfinished, and the next call
+    repeats and overwrites it.
+    """
+    out_dir = out_dir.rstrip("/")
+    last, start = _last_finished_run(spark, out_dir), None
+    if last:
+        start = (spark.read.schema(MESSAGE_SCHEMA).parquet(*(f"{out_dir}/messages/run={n}" for n in range(1, last + 1)))
+                 .groupBy("session_alias").agg(F.max("sequence").alias("start")))
+        if offsets is None:
+            offsets = spark.read.parquet(f"{out_dir}/read_offsets/run={last}").select(*OFFSET_COLUMNS)
     messages, rejects, offsets, refused = read_logs_incremental(
-        spark, folder, allow_truncate=allow_truncate, offsets=offsets
+        spark, folder, allow_truncate=allow_truncate, offsets=offsets, start=start
     )
-    paths = {n: f"{out_dir.rstrip('/')}/{n}" for n in ("messages", "rejects", "corrupted_sources", "read_offsets")}
+    paths = {n: f"{out_dir}/{n}/run={last + 1}" for n in ("messages", "rejects", "corrupted_sources", "read_offsets")}
     write_table(messages, paths["messages"], ["book", "session_alias"])
     write_table(rejects.select("file_name", "line_pos", "session_alias", "line", "error_kind", "error"), paths["rejects"])
     reported = err_ops.corrupted_sources(spark.read.parquet(paths["rejects"])).unionByName(
