@@ -68,11 +68,26 @@ def test_equals_comparing_all_pairs(spark, size, similarity):
 
 def test_groups_larger_than_a_tile(spark, monkeypatch):
     monkeypatch.setattr(near, "TILE", 4)
+    monkeypatch.setattr(near, "TILE_ELEMENTS", 500)
     texts = made_up_texts()
     got = near.near_duplicates(spark.createDataFrame([(t, i, "s", 1, "k") for i, t in texts.items()], SCHEMA), 3, 0.85)
     assert {r.doc_id: r.component_id for r in got.collect()} == brute_groups(texts, 3, 85)[0]
 
 
+def test_family_members_are_linked_by_whole_texts():
+    """A chain of texts made up for the test: neighbours are similar, the ends are not; one row has another set's text."""
+    import pyarrow as pa
+
+    texts = [" ".join(f"w{i}" for i in range(at, at + 100)) for at in (0, 5, 10, 15, 60)] + ["w1 w2 w3"]
+    ids = near._sets(pa.array(texts), 3)[2].copy()
+    ids[-1] = ids[0] ^ 1
+    table = pa.table({"family": [1] * 6, "tile": [0] * 6, "across": [False] * 6, "set_id": ids, "component": ids, "text": texts})
+    links = near._link_families(3, 0.85)(table)
+    place = {x: i for i, x in enumerate(ids.tolist())}
+    a, b = ([place[x] for x in links.column(c).to_pylist()] for c in "ab")
+    assert near._families(np.array(a), np.array(b), 6).tolist() == [0, 0, 0, 0, 4, 5]
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [("a b c d", 4, None, 1, "k"), ("a b c d", 4, None, 1, "k"), ("a b c d", None, None, 1, "k"),
             ("no id here at all", None, "s", 1, "k"), ("A B C D", 2, "s", 1, "k")]

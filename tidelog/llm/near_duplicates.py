@@ -13,11 +13,13 @@ agree on many registers.
    that shares most keys with others, so a group of thousands of copies costs
    one comparison a member.
 4. Only members still in different components are then compared with each
-   other, inside tasks, on sketches alone.
-5. A pair counts as a link after its two texts have been compared in full.
+   other, inside tasks, on sketches alone.  Each one with a likely partner is
+   written once, with the family of likely partners it belongs to.
+5. Families are compared on whole texts, inside tasks, until their members are
+   linked or known to be apart.  No pair counts as a link without that check.
 
 No step gathers a group of unbounded size in one task or writes all its pairs:
-groups beyond ``TILE`` members are cut into tiles that are compared two by two.
+large groups and families are cut into tiles that are compared two by two.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm import tables
@@ -46,6 +48,8 @@ MISS = 1e-4
 TILE = 1024
 #: Candidate rows that one task compares.
 CELL_ROWS = 4096
+#: Set elements of a family that are compared within one task.
+TILE_ELEMENTS = 1 << 18
 
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -167,8 +171,21 @@ def _keep_similar(words: int, similarity: float):
     return run
 
 
+def _families(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of the numbers below ``size`` that each one reaches over the pairs (a, b)."""
+    low = np.arange(size)
+    while True:
+        before = low.copy()
+        least = np.minimum(low[a], low[b])
+        np.minimum.at(low, a, least)
+        np.minimum.at(low, b, least)
+        low = low[low]
+        if (low == before).all():
+            return low
+
+
 def _compare_cells(least: float, similarity: float):
-    """Likely pairs among rows with the same key, of different components and fitting sizes."""
+    """Sets with a likely partner of the same key, another component and a fitting size; each with one set of its family."""
     def run(table: pa.Table) -> pa.Table:
         key, tile = table.column("key").to_numpy(), table.column("tile").to_numpy()
         order = np.lexsort((tile, key))
@@ -176,7 +193,8 @@ def _compare_cells(least: float, similarity: float):
         across = table.column("across").to_numpy(zero_copy_only=False)[order]
         ids, sizes, groups = (table.column(c).to_numpy()[order] for c in ("set_id", "n_shingles", "component"))
         levels = _levels(table.column("registers"))[order]
-        found = []
+        ids, place = np.unique(ids, return_inverse=True)
+        found = [np.zeros((2, 0), np.int64)]
         at, shift = np.arange(len(key)), 1
         while len(at := at[at + shift < len(key)]) and len(at := at[key[at] == key[at + shift]]):
             a, b = at, at + shift
@@ -184,13 +202,63 @@ def _compare_cells(least: float, similarity: float):
             fits = (groups[a] != groups[b]) & (100 * small >= round(100 * similarity) * large) & (~across[a] | (tile[a] != tile[b]))
             a, b = a[fits], b[fits]
             likely = estimate_similarity(levels[a], levels[b], sizes[a], sizes[b]) >= least
-            found.append(np.stack([ids[a[likely]], ids[b[likely]]]))
+            found.append(np.stack([place[a[likely]], place[b[likely]]]))
             shift += 1
-        pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+        a, b = np.concatenate(found, axis=1)
+        family, members = _families(a, b, len(ids)), np.union1d(a, b)
+        return pa.table({"a": ids[members], "b": ids[family[members]]})
+    return run
+
+
+def _link_families(words: int, similarity: float):
+    """Links that join all members of a family whose whole texts are similar enough, one for each two components."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("family")
+        elements, sizes, found = (np.concatenate(x) for x in zip(*(_sets(texts, words) for _, texts in slices(table.column("text")))))
+        values, elements = np.unique(elements, return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        ids, family, tile = (table.column(c).to_numpy() for c in ("set_id", "family", "tile"))
+        across = table.column("across").to_numpy(zero_copy_only=False)
+        right = found == ids  # an id may stand for several texts
+        components = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
+        marked, links = np.zeros(len(values), bool), []
+        edges = np.flatnonzero(np.diff(family)) + 1
+        for low, high in zip([0, *edges], [*edges, len(family)]):
+            group, size = components[low:high], sizes[low:high]
+            inside = elements[starts[low]:starts[high - 1] + size[-1]]
+            # two members of different components cannot both be of the largest one
+            for a in np.flatnonzero(right[low:high] & (group != np.bincount(group).argmax())):
+                open_ = (group != group[a]) & (100 * np.minimum(size, size[a]) >= round(100 * similarity) * np.maximum(size, size[a]))
+                open_ &= right[low:high] & (~across[low:high] | (tile[low:high] != tile[low + a]))
+                if not open_.any():
+                    continue
+                own = inside[starts[low + a] - starts[low]:][:size[a]]
+                marked[own] = True
+                both = np.add.reduceat(marked[inside], starts[low:high] - starts[low], dtype=np.int64)
+                marked[own] = False
+                close = np.flatnonzero(open_ & (100 * both >= round(100 * similarity) * (size + size[a] - both)))
+                joined, first = np.unique(group[close], return_index=True)
+                links += [(ids[low + a], ids[low + b]) for b in close[first]]
+                group[np.isin(group, joined)] = group[a]
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
     return run
 
 
+def _dealt(rows: DataFrame, group: str, tiles: Column, cells: int) -> DataFrame:
+    """``rows`` dealt into cells, so that any two of a group meet in one.
+
+    Small groups share ``cells`` cells.  Members of a group with more than one
+    tile go into a cell for each pair of tiles, where ``across`` tells that only
+    members of different tiles are to be compared.
+    """
+    return (rows.withColumn("tiles", tiles).withColumn("tile", F.pmod(F.hash("set_id"), "tiles"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .withColumn("cell", F.when(F.col("tiles") == 1, F.pmod(F.xxhash64(group), F.lit(cells))).otherwise(
+                F.xxhash64(group, F.least("tile", "other"), F.greatest("tile", "other"))))
+            .withColumn("across", F.col("tile") != F.col("other")))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, similarity: float, name: str) -> DataFrame:
     """The links among candidate ``pairs`` (a, b), each checked on both whole texts."""
     wanted = saved(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
@@ -247,17 +315,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         "component", F.coalesce("component", "set_id"))
     open_keys = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
     apart = saved(apart.join(open_keys, "key"), "apart")
-    cells = max(1, apart.count() // CELL_ROWS)
-    tiles = F.ceil(F.col("count") / TILE)
-    apart = (apart.withColumn("tiles", tiles).withColumn("tile", F.pmod(F.hash("set_id"), "tiles"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-             .withColumn("cell", F.when(F.col("tiles") == 1, F.pmod("key", F.lit(cells))).otherwise(
-                 F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other"))))
-             .withColumn("across", F.col("tile") != F.col("other")))
-    rest = (apart.join(registers, "set_id").select("cell", "key", "tile", "across", "set_id", "n_shingles", "component", "registers")
-            .groupBy("cell").applyInArrow(_compare_cells(least, similarity), "a long, b long").distinct())
-    tried = likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _confirmed(saved(rest.join(tried, ["a", "b"], "left_anti"), "pairs"), sets, docs, words, similarity, "links")
+    rows = _dealt(apart, "key", F.ceil(F.col("count") / TILE), max(1, apart.count() // CELL_ROWS))
+    likely = saved(rows.join(registers, "set_id").select("cell", "key", "tile", "across", "set_id", "n_shingles", "component", "registers")
+                   .groupBy("cell").applyInArrow(_compare_cells(least, similarity), "a long, b long").distinct(), "likely")
+    families = connected_components(likely).toDF("set_id", "family")
+    families = saved(families.join(sets.select("set_id", "doc_id", "n_shingles"), "set_id")
+                     .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
+                     .withColumn("component", F.coalesce("component", "set_id")), "families")
+    loads = families.groupBy("family").agg(F.sum("n_shingles").alias("load"))
+    whole = families.agg(F.sum("n_shingles")).first()[0] or 0
+    rows = _dealt(families.join(loads, "family"), "family", F.ceil(F.col("load") / TILE_ELEMENTS), whole // TILE_ELEMENTS + 1)
+    texts = docs.join(broadcast_if_small(families.select("doc_id")), "doc_id").dropDuplicates(["doc_id", "text"])
+    more = saved(rows.join(texts, "doc_id").select("cell", "family", "tile", "across", "set_id", "component", "text")
+                 .groupBy("cell").applyInArrow(_link_families(words, similarity), "a long, b long"), "links")
 
     joined = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
     joined = joined.join(first, "set_id")
