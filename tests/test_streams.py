@@ -118,3 +118,45 @@ def test_a_stream_first_seen_in_a_later_batch_keeps_its_start(spark, small, tmp_
         job.process(shipped.where(shipped.session_alias == alias), epoch)
     low = {r[0]: r[1] for r in spark.read.parquet(job.path("messages")).groupBy("session_alias").agg({"sequence": "min"}).collect()}
     assert low == {first: 201, second: 51}
+
+
+def two_busy_streams(spark, folder):
+    """The rules, the shipped lines and the two aliases with most lines."""
+    from tidelog.sources import tables
+
+    rules, shipped = tables.alias_rules(spark, folder), tables.shipped_lines(spark, folder)
+    known = shipped.join(rules.selectExpr("alias as session_alias"), "session_alias")
+    return rules, shipped, [r[0] for r in known.groupBy("session_alias").count().orderBy("count", ascending=False).take(2)]
+
+
+def test_a_quiet_streams_batch_is_published_on_time(spark, small, tmp_path, monkeypatch):
+    from types import SimpleNamespace
+
+    from tidelog.streaming import shipped as module
+
+    rules, shipped, (first, second) = two_busy_streams(spark, small)
+    job = module.ShippedStreamJob(rules, str(tmp_path / "out"), max_size=1_000_000, max_delay_s=5)
+    for epoch, (clock, alias) in enumerate([(100, first), (103, second), (105, "none"), (109, "none"), (120, "none")]):
+        monkeypatch.setattr(module, "time", SimpleNamespace(time=lambda now=clock: now))
+        job.process(shipped.where(shipped.session_alias == alias), epoch)
+    job.flush(spark)
+    batches = spark.read.parquet(job.path("batches")).select("epoch", "session_group").collect()
+    assert sorted(map(tuple, batches)) == [(2, first), (3, second)]
+
+
+def test_waiting_batches_are_published_when_no_line_arrives(spark, small, tmp_path):
+    import time
+
+    from tidelog.streaming.shipped import ShippedStreamJob, run_shipped_stream, shipped_stream
+
+    rules, shipped, _ = two_busy_streams(spark, small)
+    job = ShippedStreamJob(rules, str(tmp_path / "out"), max_size=1_000_000, max_delay_s=1)
+    stream = shipped_stream(spark, streams.shipped_source(small), shipped.schema)
+    query = run_shipped_stream(job, stream, str(tmp_path / "checkpoint"), available_now=False)
+    deadline, published = time.time() + 90, 0
+    while not published and time.time() < deadline and query.isActive:
+        time.sleep(1)
+        if (tmp_path / "out" / "positions" / "epoch=2" / "_SUCCESS").exists():
+            published = spark.read.parquet(job.path("batches")).agg(F.sum("size")).first()[0] or 0
+    query.stop()
+    assert published == spark.read.parquet(job.path("messages")).count() > 0

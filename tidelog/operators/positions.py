@@ -1,9 +1,10 @@
 """Stream positions: where each (book, alias) stream stands and resumes.
 
 A position is the time, sequence and content of a stream's last message.
-``last_positions`` is a top-1 per stream computed with ``max_by`` in a
-partial (map-side) aggregation, so even a stream holding a third of all rows
-is reduced per task before the shuffle.
+``last_positions`` finds each stream's greatest sequence in a partial
+(map-side) aggregation over numbers alone, so even a stream holding a third of
+all rows is reduced per task before the shuffle; texts are read for those few
+messages only.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.operators.sizing import broadcast_if_small
+
 STREAM = ["book", "session_alias"]
 POSITION_COLUMNS = [*STREAM, "last_ts_ns", "last_sequence", "last_body"]
 
@@ -22,9 +25,12 @@ def last_positions(messages: DataFrame, as_of_ns: int | None = None) -> DataFram
     """
     if as_of_ns is not None:
         messages = messages.where(F.col("ts_ns") <= F.lit(as_of_ns))
-    last = F.max_by(F.struct("ts_ns", "body"), F.col("sequence"))
-    return messages.groupBy(*STREAM).agg(
-        last.alias("_last"), F.max("sequence").alias("last_sequence")
+    newest = messages.groupBy(*[F.col(c).alias(f"_{c}") for c in STREAM]).agg(F.max("sequence").alias("last_sequence"))
+    same = F.col("sequence").eqNullSafe(F.col("last_sequence"))
+    for c in STREAM:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return messages.join(broadcast_if_small(newest), same).groupBy(*STREAM, "last_sequence").agg(
+        F.max(F.struct("ts_ns", "body")).alias("_last")
     ).select(
         *STREAM,
         F.col("_last.ts_ns").alias("last_ts_ns"),

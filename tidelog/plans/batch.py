@@ -13,7 +13,7 @@ from tidelog.operators.parse import parse_lines, split_rejects
 from tidelog.operators.routing import route_files
 from tidelog.operators.rules import check_rules, load_rules
 from tidelog.plans.read_logs import (
-    DEFAULT_BOOK, DEFAULT_NOW, read_logs, read_written, run_read_logs, write_table,
+    DEFAULT_BOOK, DEFAULT_NOW, REJECT_COLUMNS, read_logs, read_written, run_read_logs, write_table,
 )
 from tidelog.session import work_dir
 from tidelog.sources import tables
@@ -26,6 +26,16 @@ def read_logs_job(spark: SparkSession, folder: str, book: str = DEFAULT_BOOK, no
     return read_logs(tables.log_lines(spark, folder), tables.alias_rules(spark, folder), book=book, now=now).messages
 
 
+def read_logs_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole batch job with all its tables written; its messages read back."""
+    return written_messages(spark, run_read_logs(
+        spark, tables.log_lines(spark, folder), tables.alias_rules(spark, folder), work_dir(spark, "read_logs")))
+
+
+def written_messages(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(paths["messages"]).select(*MESSAGE_COLUMNS)
+
+
 def assign_sequence_job(spark: SparkSession, folder: str, book: str = DEFAULT_BOOK) -> DataFrame:
     """Messages numbered after each stream's live position (or from 1)."""
     start = positions.stream_starts(
@@ -54,14 +64,17 @@ def resume_reading_job(spark: SparkSession, folder: str, book: str = DEFAULT_BOO
 def update_positions(stored: DataFrame, new_messages: DataFrame) -> DataFrame:
     """Positions once new messages are added to the stored ones."""
     cols = ["book", "session_alias", "sequence", "ts_ns", "body"]
-    both = stored.dropDuplicates(["book", "session_alias", "sequence"]).select(*cols).unionByName(new_messages.select(*cols))
+    both = stored.select(*cols).unionByName(new_messages.select(*cols))
     return positions.last_positions(both, instant_nanos(RESUME_AS_OF))
 
 
 def update_positions_job(spark: SparkSession, folder: str, book: str = DEFAULT_BOOK) -> DataFrame:
-    """Each stream's last message after this run's new messages."""
-    new = resume_reading_job(spark, folder, book)
-    return update_positions(tables.stored_messages(spark, folder), new)
+    """Each stream's last message after this run's new messages; both are written, the positions last."""
+    out = work_dir(spark, "update_positions")
+    new = write_messages(resume_reading_job(spark, folder, book), f"{out}/messages")
+    found = update_positions(tables.stored_messages(spark, folder), new)
+    write_table(found, f"{out}/positions")
+    return read_written(spark, f"{out}/positions", found)
 
 
 def write_messages(messages: DataFrame, path: str) -> DataFrame:
@@ -92,17 +105,26 @@ def publish_batches_job(spark: SparkSession, folder: str, max_size: int = 100) -
 
 def rejects_of(spark: SparkSession, folder: str, mode: str = "quarantine") -> DataFrame:
     rules = load_rules(tables.alias_rules(spark, folder))
-    lines = tables.log_lines(spark, folder).dropDuplicates(["file_name", "line_pos"])
-    parsed = parse_lines(route_files(lines, rules), rules)
+    parsed = parse_lines(route_files(tables.log_lines(spark, folder), rules), rules)
     good, rejects = split_rejects(parsed, mode)
     if mode == "fail":
         good.count()
-    return rejects.select("file_name", "line_pos", "session_alias", "line", "error_kind", "error")
+    # repeated lines are dropped among the few rejects, not among all lines
+    return rejects.select(*REJECT_COLUMNS).dropDuplicates(["session_alias", "file_name", "line_pos"])
+
+
+def written_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejects written once, for jobs that read them more than once."""
+    path, rejects = work_dir(spark, "rejects"), rejects_of(spark, folder)
+    write_table(rejects, path)
+    return read_written(spark, path, rejects)
 
 
 def split_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that failed parsing, with the kind of failure."""
-    return rejects_of(spark, folder)
+    """Lines that failed parsing, with the kind of failure; good lines go on to the messages table."""
+    paths = run_read_logs(
+        spark, tables.log_lines(spark, folder), tables.alias_rules(spark, folder), work_dir(spark, "split_rejects"))
+    return spark.read.parquet(paths["rejects"]).select(*REJECT_COLUMNS)
 
 
 def corrupted_sources_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +136,7 @@ def run_events_job(spark: SparkSession, folder: str) -> DataFrame:
     """Audit events of one batch run."""
     rules_df = tables.alias_rules(spark, folder)
     aliases = [r.alias for r in load_rules(rules_df)]
-    rejects = rejects_of(spark, folder)
+    rejects = written_rejects(spark, folder)
     corrupted = err_ops.corrupted_sources(rejects)
     return err_ops.run_events(aliases, rejects, check_rules(rules_df), corrupted)
 
@@ -128,8 +150,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, rules_df: DataFrame, out
     bad = err_ops.invalid_utf8_lines(lines)
     bad = route_files(bad, rules).select("file_name", "session_alias", "line_pos", "error_kind")
     clean = lines.withColumn("line", F.make_valid_utf8("line"))
-    paths = run_read_logs(spark, clean, rules_df, out_dir, invalid_utf8=bad)
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(paths["messages"]).select(*MESSAGE_COLUMNS)
+    return written_messages(spark, run_read_logs(spark, clean, rules_df, out_dir, invalid_utf8=bad))
 
 
 def reject_summary(rejects: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tidelog.operators.routing import route_files
 from tidelog.operators.rules import load_rules, rule_by_alias
 from tidelog.operators.sizing import broadcast_if_small
 from tidelog.plans.lines import compiling_rules, distinct_lines
-from tidelog.plans.read_logs import DEFAULT_BOOK, DEFAULT_NOW, number_messages, unique_parsed, write_table
+from tidelog.plans.read_logs import DEFAULT_BOOK, DEFAULT_NOW, number_messages, read_written, unique_parsed, write_table
 from tidelog.session import work_dir
 from tidelog.sources import tables
 
@@ -53,10 +53,12 @@ def follow_renames_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_truncation_job(spark: SparkSession, folder: str, allow_truncate: bool = True) -> DataFrame:
-    """Files that shrank since they were read: reread, or report when not allowed."""
-    return file_ops.detect_truncation(
+    """Files that shrank since they were read: reread, or written as corrupted sources when not allowed."""
+    truncated = file_ops.detect_truncation(
         tables.log_files(spark, folder), tables.read_offsets(spark, folder), allow_truncate
     )
+    write_table(truncation_events(truncated), work_dir(spark, "detect_truncation") + "/corrupted_sources")
+    return truncated
 
 
 def truncation_events(truncated: DataFrame) -> DataFrame:
@@ -67,13 +69,16 @@ def truncation_events(truncated: DataFrame) -> DataFrame:
     )
 
 
-def read_appended_job(spark: SparkSession, folder: str, alias: str = "gw_fix") -> DataFrame:
-    """Lines of one alias's files past its stored progress; the new progress is written."""
-    write_appended_offsets(spark, folder, work_dir(spark, "read_appended") + "/read_offsets", alias)
+def read_appended_job(spark: SparkSession, folder: str, alias: str = "gw_fix", out_dir: str | None = None) -> DataFrame:
+    """Lines of one alias's files past its stored progress, written to ``out_dir``; the new progress is written last."""
+    out_dir = out_dir or work_dir(spark, "read_appended")
     rule = rule_by_alias(tables.alias_rules(spark, folder), alias)
     routed = route_files(distinct_lines(spark, folder), [rule])
     kept = file_ops.read_appended(routed, tables.read_offsets(spark, folder))
-    return kept.select("file_name", "line_pos", "line", "new_lines_read")
+    kept = kept.select("file_name", "line_pos", "line", "new_lines_read")
+    write_table(kept, f"{out_dir}/lines")
+    write_appended_offsets(spark, folder, f"{out_dir}/read_offsets", alias)
+    return read_written(spark, f"{out_dir}/lines", kept)
 
 
 def write_appended_offsets(spark: SparkSession, folder: str, out_path: str, alias: str = "gw_fix") -> DataFrame:

@@ -23,6 +23,7 @@ lost, repeated or renumbered.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -37,6 +38,9 @@ from tidelog.operators.rules import load_rules
 from tidelog.operators.sizing import broadcast_if_small
 
 STREAM = ["book", "session_alias"]
+#: Marks rows that carry no line and only keep micro-batches coming.
+TICK = "_tick"
+PENDING_SCHEMA = "book string, session_alias string, sequence long, ts_ns long, taken_ms long"
 POSITION_COLUMNS = ["session_alias", "last_sequence", "last_ts_ns", "last_body", "max_ts_ns", "max_v"]
 
 
@@ -86,6 +90,8 @@ class ShippedStreamJob:
     def process(self, batch: DataFrame, epoch: int) -> None:
         """Handle one micro-batch (the ``foreachBatch`` function)."""
         spark = batch.sparkSession
+        if TICK in batch.columns:
+            batch = batch.where(~F.col(TICK)).drop(TICK)
         first = batch.groupBy("shipped_id").agg(
             F.min_by(F.struct("session_alias", "received_at", "line"), "received_at").alias("_r")
         ).select("shipped_id", "_r.*")
@@ -182,19 +188,28 @@ class ShippedStreamJob:
             F.greatest("max_v", "n_max_v").alias("max_v"),
         )
 
+    def _pending(self, spark: SparkSession, epoch: int) -> DataFrame | None:
+        """Messages that the epoch left unpublished; None if it did not run."""
+        try:
+            return spark.read.schema(PENDING_SCHEMA).parquet(f"{self.path('pending')}/epoch={epoch}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     def _cut_batches(self, spark: SparkSession, written: DataFrame, epoch: int, flush: bool = False) -> None:
         """Publish full batches, and partial ones whose oldest message waited too long.
 
-        The wait is measured in arrival time: the stream's newest message
-        time against the oldest unpublished one.
+        The wait is measured by the clock, from the micro-batch that took a
+        message in, so a stream that went quiet is published on time as well.
         """
-        pending = self._earlier(spark, "pending", epoch)
-        cols = [*STREAM, "sequence", "ts_ns"]
-        todo = written.select(*cols)
+        now = int(time.time() * 1000)
+        cols = [*STREAM, "sequence", "ts_ns", "taken_ms"]
+        todo = written.withColumn("taken_ms", F.lit(now).cast("long")).select(*cols)
+        pending = self._pending(spark, epoch - 1)
         if pending is not None:
-            latest = pending.agg(F.max("epoch").alias("epoch"))
-            todo = pending.join(latest, "epoch").select(*cols).unionByName(todo)
-        low = todo.groupBy(*STREAM).agg(F.min("sequence").alias("_low"), F.max("ts_ns").alias("_newest"))
+            todo = pending.select(*cols).unionByName(todo)
+        low = todo.groupBy(*STREAM).agg(F.min("sequence").alias("_low"))
         size = int(self.max_size)
         cut = todo.join(broadcast_if_small(low), STREAM).withColumn(
             "_slot", F.expr(f"(sequence - _low) div {size}")
@@ -203,11 +218,9 @@ class ShippedStreamJob:
             F.min("sequence").alias("first_sequence"),
             F.max("sequence").alias("last_sequence"),
             F.count("*").cast("int").alias("size"),
-            F.min("ts_ns").alias("_oldest"),
-            F.first("_newest").alias("_newest"),
+            F.min("taken_ms").alias("_oldest"),
         )
-        delay_ns = int(self.max_delay_s * 1e9)
-        due = (F.col("size") >= size) | F.lit(flush) | (F.col("_newest") - F.col("_oldest") >= F.lit(delay_ns))
+        due = (F.col("size") >= size) | F.lit(flush) | (F.col("_oldest") <= F.lit(now - int(self.max_delay_s * 1000)))
         emitted = batches.where(due).select(
             "book", F.col("session_alias").alias("session_group"), "first_sequence", "last_sequence", "size"
         )
@@ -226,13 +239,19 @@ class ShippedStreamJob:
         if pending is None:
             return
         last = pending.agg(F.max("epoch")).first()[0]
-        if last is None:
-            return
+        if last is None or self._pending(spark, last + 1) is not None:
+            return  # a later epoch left nothing
         final = last + 1
         empty = pending.limit(0).drop("epoch").select(*STREAM, "sequence", "ts_ns")
         self._cut_batches(spark, empty, final, flush=True)
 
 
+def with_ticks(stream: DataFrame) -> DataFrame:
+    """``stream`` with a marked empty row each second, so that waiting batches are looked at when no line arrives."""
+    ticks = stream.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return stream.withColumn(TICK, F.lit(False)).unionByName(ticks.select(F.lit(True).alias(TICK)), allowMissingColumns=True)
+
+
 def shipped_stream(spark: SparkSession, source: str, schema) -> DataFrame:
     """Shipped lines as a stream from Parquet files at ``source`` (a folder or glob)."""
     return spark.readStream.schema(schema).parquet(source)
@@ -240,12 +259,16 @@ def shipped_stream(spark: SparkSession, source: str, schema) -> DataFrame:
 
 def run_shipped_stream(
     job: ShippedStreamJob, stream: DataFrame, checkpoint: str, *, available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    interval: str = "1 second",
 ):
-    """Start the job on a stream and wait for it when it runs to the end."""
+    """Start the job on a stream: to the end of what is there, or a micro-batch each ``interval`` until stopped."""
+    if not available_now and job.max_size is not None:
+        stream = with_ticks(stream)
     writer = stream.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=interval)
     query = writer.start()
     if available_now:
         query.awaitTermination()
