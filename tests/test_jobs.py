@@ -4,7 +4,6 @@ import tempfile
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql.utils import CapturedException
 
 from tidelog.operators.messages import MESSAGE_SCHEMA
 from tidelog.plans.batch import rejects_of
@@ -57,7 +56,7 @@ def test_incremental_skips_lines_already_read(spark, small):
 
 def test_fail_mode_stops_on_rejects(spark, small):
     assert rejects_of(spark, small).count() > 0
-    with pytest.raises((PySparkException, CapturedException, Exception)):
+    with pytest.raises(PySparkException, match="line rejected"):
         rejects_of(spark, small, mode="fail")
 
 

@@ -12,10 +12,12 @@ from tidelog.operators import errors as err_ops
 from tidelog.operators.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from tidelog.operators.parse import parse_lines, split_rejects
 from tidelog.operators.routing import route_files
-from tidelog.operators.rules import load_rules, rule_by_alias
+from tidelog.operators.rules import Rule, check_rules, load_rules, rule_by_alias
 from tidelog.operators.sizing import broadcast_if_small
 from tidelog.plans.lines import compiling_rules, distinct_lines
-from tidelog.plans.read_logs import DEFAULT_BOOK, DEFAULT_NOW, number_messages, read_written, unique_parsed, write_table
+from tidelog.plans.read_logs import (
+    DEFAULT_BOOK, DEFAULT_NOW, REJECT_COLUMNS, number_messages, read_written, unique_parsed, write_table,
+)
 from tidelog.session import work_dir
 from tidelog.sources import tables
 
@@ -117,14 +119,17 @@ def unrouted_files_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_starts(
-    files: DataFrame, offsets: DataFrame, prints: DataFrame, aliases: list[str], allow_truncate: bool = True
+    files: DataFrame, offsets: DataFrame, prints: DataFrame, aliases: list[str], allow_truncate: bool = True,
+    gone_only: bool = False,
 ) -> DataFrame:
     """Per (alias, listed file): where reading starts, and whether it is refused.
 
     The start is the stored ``lines_read`` under the file's name; failing
     that, of the alias's one stored row with the file's current fingerprint;
-    failing that 0.  A file now shorter than its stored size starts at 0, or
-    is refused (``refused``) when truncation is not allowed.
+    failing that 0.  With ``gone_only`` that row must name a file no longer
+    listed, and no other file may share the fingerprint.  A file now shorter
+    than its stored size starts at 0, or is refused (``refused``) when
+    truncation is not allowed.
     """
     offsets = offsets.where(F.col("session_alias").isin(aliases))
     by_name = offsets.select(
@@ -132,12 +137,17 @@ def incremental_starts(
     )
     single = (
         offsets.groupBy("session_alias", "fingerprint")
-        .agg(F.count("*").alias("_c"), F.first("lines_read").alias("_f_read"), F.first("file_size").alias("_f_size"))
+        .agg(F.count("*").alias("_c"), F.first("lines_read").alias("_f_read"), F.first("file_size").alias("_f_size"),
+             F.first("file_name").alias("_f_name"))
         .where(F.col("_c") == 1)
         .drop("_c")
     )
-    current = files.select("file_name", "length").join(prints.select("file_name", "fingerprint"), "file_name", "left")
-    by_fp = current.join(single, "fingerprint").select(
+    current = files.select("file_name", "length").join(prints, "file_name", "left")
+    unnamed = current
+    if gone_only:
+        single = single.join(files.select(F.col("file_name").alias("_f_name")), "_f_name", "left_anti")
+        unnamed = current.where(~F.col("shared"))
+    by_fp = unnamed.join(single, "fingerprint").select(
         "session_alias", "file_name", "_f_read", "_f_size"
     )
     starts = by_name.join(by_fp, ["session_alias", "file_name"], "full").join(
@@ -155,40 +165,33 @@ def incremental_starts(
     )
 
 
-def read_logs_incremental(
-    spark: SparkSession, folder: str, *, book: str = DEFAULT_BOOK, now=DEFAULT_NOW, allow_truncate: bool = True,
-    offsets: DataFrame | None = None,
-    lines: DataFrame | None = None,
-    start: DataFrame | None = None,
+def read_new_lines(
+    lines: DataFrame, files: DataFrame, offsets: DataFrame, rules: list[Rule], *, book: str = DEFAULT_BOOK,
+    now=DEFAULT_NOW, allow_truncate: bool = True, start: DataFrame | None = None, gone_only: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(messages of new lines, rejects, new offsets, refused truncations).
 
-    ``offsets`` is the stored progress and ``lines`` the lines as they stand
-    now; by default the folder's ``read_offsets`` and ``log_lines`` tables.
+    ``files`` lists all files as they stand now; ``lines`` needs to hold only
+    those that may have new lines, as others keep their stored ``offsets``.
     ``start`` (``session_alias, start``) holds each stream's last number so far.
     """
-    rules = load_rules(tables.alias_rules(spark, folder))
-    if lines is None:
-        lines = tables.log_lines(spark, folder)
-    files = tables.log_files(spark, folder)
-    if offsets is None:
-        offsets = tables.read_offsets(spark, folder)
     # one row per listed file, read by both the starts and the new progress
     prints = file_ops.file_fingerprints(files, lines).cache()
-    starts = incremental_starts(files, offsets, prints, [r.alias for r in rules], allow_truncate)
     # one row per (alias, listed file): counted, then broadcast, so the lines
     # are not shuffled by file (one file may hold a large share of them)
-    starts = starts.cache()
+    starts = incremental_starts(files, offsets, prints, [r.alias for r in rules], allow_truncate, gone_only).cache()
     routed = route_files(lines, rules).join(broadcast_if_small(starts), ["session_alias", "file_name"], "left")
     fresh = routed.where(
         ~F.coalesce(F.col("refused"), F.lit(False)) & (F.col("line_pos") > F.coalesce(F.col("start"), F.lit(0)))
     ).drop("start", "refused", "shrunk")
     parsed = parse_lines(fresh, rules)
     good, rejects = split_rejects(unique_parsed(parsed))
-    messages = number_messages(good, book, instant_nanos(now), start, deduplicated=True)
+    messages = number_messages(good, book, instant_nanos(now) if isinstance(now, str) else now, start, deduplicated=True)
     refused = starts.where("refused").select("session_alias", "file_name")
     seen = route_files(lines, rules).join(refused, ["session_alias", "file_name"], "left_anti")
-    progress = file_ops.new_offsets(seen, files, prints)
+    progress = file_ops.new_offsets(seen, files, prints).join(
+        starts.select("session_alias", "file_name", "start"), ["session_alias", "file_name"], "left"
+    ).withColumn("lines_read", F.greatest("lines_read", "start")).select(*OFFSET_COLUMNS)
     kept_old = offsets.join(progress.select("session_alias", "file_name"), ["session_alias", "file_name"], "left_anti")
     # a renamed file's progress now stands under its new name; the old row would make the next rename ambiguous
     renamed = kept_old.join(files.select("file_name"), "file_name", "left_anti").join(
@@ -198,13 +201,27 @@ def read_logs_incremental(
     return messages, rejects, new_offsets, refused
 
 
+def read_logs_incremental(
+    spark: SparkSession, folder: str, *, offsets: DataFrame | None = None, lines: DataFrame | None = None, **options
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """:func:`read_new_lines` over a folder of tables.
+
+    ``offsets`` is the stored progress and ``lines`` the lines as they stand
+    now; by default the folder's ``read_offsets`` and ``log_lines`` tables.
+    """
+    return read_new_lines(
+        tables.log_lines(spark, folder) if lines is None else lines, tables.log_files(spark, folder),
+        tables.read_offsets(spark, folder) if offsets is None else offsets, load_rules(tables.alias_rules(spark, folder)),
+        **options)
+
+
 def read_logs_incremental_job(spark: SparkSession, folder: str, allow_truncate: bool = True) -> DataFrame:
     """Messages of lines past stored progress, handling shrunk and renamed files."""
     messages, _, _, _ = read_logs_incremental(spark, folder, allow_truncate=allow_truncate)
     return messages
 
 
-def _last_finished_run(spark: SparkSession, out_dir: str) -> int:
+def finished_runs(spark: SparkSession, out_dir: str) -> int:
     """The number of the last run that wrote its progress; 0 before the first."""
     try:
         return spark.read.parquet(f"{out_dir}/read_offsets").agg(F.max("run")).first()[0] or 0
@@ -214,6 +231,45 @@ def _last_finished_run(spark: SparkSession, out_dir: str) -> int:
         return 0
 
 
+def messages_of_runs(spark: SparkSession, out_dir: str, runs: int) -> DataFrame:
+    """The messages of the first ``runs`` runs; what an unfinished run left is not among them."""
+    written = spark.read.schema(f"{MESSAGE_SCHEMA}, run int").parquet(f"{out_dir}/messages")
+    return written.where(F.col("run") <= runs).select(*MESSAGE_COLUMNS)
+
+
+def last_numbers(spark: SparkSession, out_dir: str, runs: int) -> DataFrame | None:
+    """``session_alias, start``: each stream's last number after ``runs`` runs."""
+    if runs:
+        return messages_of_runs(spark, out_dir, runs).groupBy("session_alias").agg(F.max("sequence").alias("start"))
+    return None
+
+
+def stored_progress(spark: SparkSession, out_dir: str, run: int) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/read_offsets/run={run}").select(*OFFSET_COLUMNS)
+
+
+def write_run(
+    spark: SparkSession, out_dir: str, run: int, rules_df: DataFrame,
+    found: tuple[DataFrame, DataFrame, DataFrame, DataFrame],
+) -> dict[str, str]:
+    """Write what :func:`read_new_lines` found as run number ``run``, its progress last; gives the tables' paths."""
+    messages, rejects, offsets, refused = found
+    names = ("messages", "rejects", "corrupted_sources", "run_events", "read_offsets")
+    paths = {n: f"{out_dir}/{n}/run={run}" for n in names}
+    write_table(messages, paths["messages"], ["book", "session_alias"])
+    write_table(rejects.select(*REJECT_COLUMNS), paths["rejects"])
+    rejects = spark.read.parquet(paths["rejects"])
+    reported = err_ops.corrupted_sources(rejects).unionByName(
+        truncation_events(refused.withColumn("action", F.lit("report")))
+    )
+    write_table(reported, paths["corrupted_sources"])
+    aliases = [r.alias for r in load_rules(rules_df)]
+    write_table(err_ops.run_events(aliases, rejects, check_rules(rules_df), spark.read.parquet(paths["corrupted_sources"])),
+                paths["run_events"])
+    write_table(offsets, paths["read_offsets"])
+    return paths
+
+
 def run_read_logs_incremental(
     spark: SparkSession, folder: str, out_dir: str, allow_truncate: bool = True, offsets: DataFrame | None = None
 ) -> dict[str, str]:
@@ -226,24 +282,36 @@ def run_read_logs_incremental(
     repeats and overwrites it.
     """
     out_dir = out_dir.rstrip("/")
-    last, start = _last_finished_run(spark, out_dir), None
-    if last:
-        start = (spark.read.schema(MESSAGE_SCHEMA).parquet(*(f"{out_dir}/messages/run={n}" for n in range(1, last + 1)))
-                 .groupBy("session_alias").agg(F.max("sequence").alias("start")))
-        if offsets is None:
-            offsets = spark.read.parquet(f"{out_dir}/read_offsets/run={last}").select(*OFFSET_COLUMNS)
-    messages, rejects, offsets, refused = read_logs_incremental(
-        spark, folder, allow_truncate=allow_truncate, offsets=offsets, start=start
-    )
-    paths = {n: f"{out_dir}/{n}/run={last + 1}" for n in ("messages", "rejects", "corrupted_sources", "read_offsets")}
-    write_table(messages, paths["messages"], ["book", "session_alias"])
-    write_table(rejects.select("file_name", "line_pos", "session_alias", "line", "error_kind", "error"), paths["rejects"])
-    reported = err_ops.corrupted_sources(spark.read.parquet(paths["rejects"])).unionByName(
-        truncation_events(refused.withColumn("action", F.lit("report")))
-    )
-    write_table(reported, paths["corrupted_sources"])
-    write_table(offsets, paths["read_offsets"])
-    return paths
+    last = finished_runs(spark, out_dir)
+    if last and offsets is None:
+        offsets = stored_progress(spark, out_dir, last)
+    found = read_logs_incremental(
+        spark, folder, allow_truncate=allow_truncate, offsets=offsets, start=last_numbers(spark, out_dir, last))
+    return write_run(spark, out_dir, last + 1, tables.alias_rules(spark, folder), found)
+
+
+def resume_incremental_twice_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Two incremental runs into one folder: what each took of every file, and what is stored after both."""
+    out = work_dir(spark, "resume_incremental_twice")
+    for _ in range(2):
+        run_read_logs_incremental(spark, folder, out)
+    rules, files = load_rules(tables.alias_rules(spark, folder)), tables.log_files(spark, folder)
+    prints, key = fingerprints(spark, folder), ["session_alias", "file_name"]
+
+    def starts(offsets: DataFrame, name: str) -> DataFrame:
+        return incremental_starts(files, offsets, prints, [r.alias for r in rules]).select(*key, F.col("start").alias(name))
+
+    lines = route_files(tables.log_lines(spark, folder).select("file_name", "line_pos"), rules).distinct()
+    lines = lines.join(files.select("file_name"), "file_name", "left_semi")
+    for offsets, name in ((tables.read_offsets(spark, folder), "start"), (stored_progress(spark, out, 1), "second_start")):
+        lines = lines.join(broadcast_if_small(starts(offsets, name)), key, "left").fillna(0, [name])
+    taken = lines.groupBy(*key).agg(
+        F.max("start").alias("start"), F.count_if(F.col("line_pos") > F.col("start")).alias("first_lines"),
+        F.count_if(F.col("line_pos") > F.col("second_start")).alias("second_lines"))
+    messages = messages_of_runs(spark, out, 2).groupBy(*key).agg(F.count("*").alias("messages"))
+    return (taken.join(stored_progress(spark, out, 2).select(*key, "lines_read"), key, "left").join(messages, key, "left")
+            .fillna(0, ["messages"])
+            .select(*key, "start", "first_lines", "second_lines", "lines_read", "messages"))
 
 
 def read_logs_incremental_written(spark: SparkSession, folder: str) -> DataFrame:
