@@ -36,9 +36,12 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by runs of five words and a similarity of 0.8."""
+    """One document of each group linked by runs of five words and a similarity of 0.8.
+
+    Of repeated rows one stays.  Documents without an id stay unless their texts are equal.
+    """
     repeated = near_duplicates(docs, words=5, similarity=0.8).where("not kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(repeated, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    return docs.select(*COLUMNS).join(repeated, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
