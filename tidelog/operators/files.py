@@ -86,8 +86,10 @@ def order_files_by_key(
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's first line (smallest ``line_pos``), reduced map-side."""
-    return lines.groupBy("file_name").agg(F.min_by("line", "line_pos").alias("first_line"))
+    """Each file's first line (smallest ``line_pos``), found over numbers alone; texts are read for those rows only."""
+    starts = lines.groupBy("file_name").agg(F.min("line_pos").alias("line_pos"))
+    firsts = lines.join(broadcast_if_small(starts), ["file_name", "line_pos"])
+    return firsts.select("file_name", F.col("line").alias("first_line")).dropDuplicates(["file_name"])
 
 
 def file_fingerprints(files: DataFrame, lines: DataFrame) -> DataFrame:
