@@ -46,9 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.select(*COLUMNS).join(copies, "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS))
+    mixed = mix_sources(docs, keep=COLUMNS).where("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small texts that are made up for the test."""
 
+from collections import Counter
+
 from corpus_pipeline import COLUMNS, drop_near_duplicates, mix_to_weights
 
 LONG = " ".join(f"word{i}" for i in range(100))
@@ -17,6 +19,15 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.text or "")[0] for r in kept.collect()) == [0, 0, 1, 3, 4]
 
 
+def test_mix_takes_documents_that_lack_or_share_an_id(spark):
+    texts = [f"text {i} has six words here" for i in range(40)]
+    rows = [(None if i % 2 else 7, text, "en", "a", i) for i, text in enumerate(texts)]
+    got = mix_to_weights(spark, documents(spark, rows), "")
+    assert got.columns == list(COLUMNS)
+    taken = Counter(tuple(r) for r in got.collect())
+    assert set(taken) == set(rows) and max(taken.values()) == 2 and abs(sum(taken.values()) - 60) <= 1
+
+
 def test_stages_take_an_empty_table(spark):
     for stage in (drop_near_duplicates, mix_to_weights):
         assert stage(spark, documents(spark, []), "").count() == 0

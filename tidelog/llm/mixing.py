@@ -47,13 +47,14 @@ def source_targets(sizes: DataFrame, total: float, most: float = 2.0) -> DataFra
     ).select("source", "source_size", "target")
 
 
-def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 17, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """How often the mix takes each document.
 
-    Takes ``doc_id, text, source`` and gives a row for each input row: ``doc_id,
-    size`` (words), ``source_size, target`` (words of its source, and wanted from
-    it), ``copies`` and ``taken`` (words taken, repeats counted).  Together the
-    sources are to give ``share`` times all words.
+    Takes ``doc_id, text, source`` and the columns to ``keep``, and gives a row
+    for each input row: the kept columns, ``size`` (words), ``source_size,
+    target`` (words of its source, and wanted from it), ``copies`` and ``taken``
+    (words taken, repeats counted).  Together the sources are to give ``share``
+    times all words.
 
     Within a source, longer documents are a little less likely to be in the
     sample, as each takes the place of many others.  A null source is a source,
@@ -62,8 +63,9 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: in
     empty result.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
-    words = saved(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("hash")), "words")
-    words = words.withColumn("weight", 1 / F.log(F.col("size") + 3))
+    measured = docs.select(F.struct(*keep).alias("kept"), "source", size.alias("size"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("hash"))
+    measured = measured.withColumn("weight", 1 / F.log(F.col("size") + 3))
+    words = saved(measured.drop("kept"), "words")
     sources = words.groupBy("source").agg(F.sum("size").alias("source_size"), (F.sum(F.col("weight") * F.col("size"))).alias("weighted"))
     weights = ", ".join(map(str, SOURCE_WEIGHTS))
     number = f"element_at(array({weights}), cast((row_number() over (order by source nulls last) - 1) % {len(SOURCE_WEIGHTS)} as int) + 1)"
@@ -74,25 +76,29 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: in
     ratio = F.col("target") / F.greatest("source_size", F.lit(1))
     targets = saved(targets.withColumn("whole", F.floor(ratio + 1e-9)).withColumn("rest", F.greatest(F.lit(0.0), ratio - F.col("whole"))), "targets")
 
-    chance = F.least(F.lit(0.999), F.greatest(F.lit(1e-9), F.col("rest") * F.col("weight") * F.col("source_size") / F.col("weighted")))
+    # at least 1e-9, as sources without words weigh nothing
+    even = F.col("source_size") / F.greatest("weighted", F.lit(1e-9))
+    chance = F.least(F.lit(0.999), F.greatest(F.lit(1e-9), F.col("rest") * F.col("weight") * even))
     random = (F.pmod("hash", F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rank = F.log(random / (1 - random)) - F.log(chance / (1 - chance))
-    small = targets.withColumnRenamed("source", "name")
-    ranked = saved(words.where("size > 0").join(broadcast_if_small(small), F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "source", "size", "source_size", "target", "whole", (F.col("rest") * F.col("source_size")).alias("wanted"),
-        rank.alias("rank"), F.floor(rank * FINENESS).alias("bin"), "hash"), "ranked")
-    bins = ranked.groupBy("source", "wanted", "bin").agg(F.sum("size").alias("words"))
+    small = broadcast_if_small(targets.withColumnRenamed("source", "name"))
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return (rows.join(small, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+                .withColumn("wanted", F.col("rest") * F.col("source_size")).withColumn("rank", rank).withColumn("bin", F.floor(F.col("rank") * FINENESS)))
+
+    bins = ranked(words.where("size > 0")).groupBy("source", "wanted", "bin").agg(F.sum("size").alias("words"))
     cuts = (bins.withColumn("before", F.expr("sum(words) over (partition by source order by bin) - words"))
             .where("before <= wanted").groupBy("source").agg(F.max(F.struct("bin", "before")).alias("cut")))
     cuts = broadcast_if_small(saved(cuts.select(F.col("source").alias("name"), "cut.*").withColumnRenamed("bin", "cut"), "cuts"))
-    placed = ranked.join(cuts, F.col("source").eqNullSafe(F.col("name")))
-    outside = placed.where("bin != cut").withColumn("extra", (F.col("bin") < F.col("cut")).cast("int"))
+    # kept columns may be long, so they are read from the documents again instead of being stored
+    placed = ranked(measured).join(cuts, F.col("source").eqNullSafe(F.col("name")), "left")
+    outside = placed.where("size = 0 or bin != cut").withColumn("extra", (F.col("bin") < F.col("cut")).cast("int"))
     before = F.col("before") + F.expr("sum(size) over (partition by source order by rank, hash rows unbounded preceding) - size")
-    inside = placed.where("bin = cut").withColumn("extra", (before + F.col("size") / 2 <= F.col("wanted")).cast("int"))
-    columns = ["doc_id", "size", "source_size", "target", (F.col("whole") + F.col("extra")).cast("int").alias("copies")]
-    blank = words.where("size = 0").join(broadcast_if_small(small), F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "size", "source_size", "target", F.lit(0).alias("copies"))
-    return outside.select(*columns).union(inside.select(*columns)).union(blank).withColumn("taken", F.col("size") * F.col("copies"))
+    inside = placed.where("size > 0 and bin = cut").withColumn("extra", (before + F.col("size") / 2 <= F.col("wanted")).cast("int"))
+    copies = F.when(F.col("size") == 0, 0).otherwise(F.col("whole") + F.col("extra")).cast("int").alias("copies")
+    columns = ["kept.*", "size", "source_size", "target", copies]
+    return outside.select(*columns).union(inside.select(*columns)).withColumn("taken", F.col("size") * F.col("copies"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
