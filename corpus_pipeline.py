@@ -17,6 +17,7 @@ from tidelog.llm.languages import UNKNOWN, identify_languages
 from tidelog.llm.mixing import mix_sources
 from tidelog.llm.near_duplicates import near_duplicates
 from tidelog.llm.packing import packed_sequences
+from tidelog.llm.storage import saved
 from tidelog.llm.toxicity import labelled_sample, toxicity_scores
 from tidelog.session import work_dir
 
@@ -38,10 +39,16 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by runs of five words and a similarity of 0.8.
 
-    Of repeated rows one stays.  Documents without an id stay unless their texts are equal.
+    The smallest id stays; a document without one stays only where none has an id.  Of repeated rows one stays.
+    Rows are told apart by a hash of id and text, so those that lack or share an id are judged like others.
     """
-    repeated = near_duplicates(docs, words=5, similarity=0.8).where("not kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(repeated, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    docs = docs.select(*COLUMNS).withColumn("key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(docs.select(F.col("key").alias("doc_id"), "text"), words=5, similarity=0.8)
+    groups = saved(groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(docs.select("key", "doc_id").distinct(), "key"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    stay = groups.groupBy("component_id").agg(first).select("first.key")
+    repeated = groups.select("key").join(stay, "key", "left_anti")
+    return docs.join(repeated, "key", "left_anti").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.text or "")[0] for r in kept.collect()) == [0, 0, 1, 3, 4]
 
 
+def test_near_duplicates_go_by_row_not_by_id(spark):
+    other = " ".join(f"other{i}" for i in range(100))
+    rows = [(1, LONG, "en", "a", 1), (2, LONG + " end", "en", "a", 1), (2, "a clean text that shares its id", "en", "a", 1),
+            (None, LONG + " close", "en", "a", 1), (None, other, "en", "a", 1), (None, other + " end", "en", "a", 1)]
+    kept = [(r.doc_id, r.text[:5]) for r in drop_near_duplicates(spark, documents(spark, rows), "").collect()]
+    assert sorted(kept, key=str) == [(1, "word0"), (2, "a cle"), (None, "other")]
+
+
 def test_mix_takes_documents_that_lack_or_share_an_id(spark):
     texts = [f"text {i} has six words here" for i in range(40)]
     rows = [(None if i % 2 else 7, text, "en", "a", i) for i, text in enumerate(texts)]
