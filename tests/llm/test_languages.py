@@ -32,3 +32,11 @@ def test_odd_rows(spark):
     assert got[6].lang_pred in ("en", "fr") and got[None].lang_pred == "en"
     assert {r.lang_pred for r in languages.identify_languages(df, learn.limit(0)).collect()} == {"und"}
     assert languages.identify_languages(df.limit(0), learn).collect() == []
+
+
+def test_copies_count_once_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(languages, "SAMPLE_TEXTS", 10)
+    texts = spark.createDataFrame([(f"l{i}", f"some words of language {i} {'abcdefgh'[i] * 9}") for i in range(8)], "lang string, text string")
+    once, often = languages.language_tables(texts), languages.language_tables(texts.crossJoin(spark.range(100)))
+    assert sorted(often) == [f"l{i}" for i in range(8)]
+    assert all((often[lang] == once[lang]).all() for lang in once)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tidelog.llm import tables
 from tidelog.llm.words import slices, text_bytes
 
-#: Labelled texts per language that the tables are counted on, about.
+#: Different labelled texts per language that the tables are counted on, about.
 SAMPLE_TEXTS = 1_000
 #: Tasks that count the sample.
 SAMPLE_TASKS = 8
@@ -65,18 +65,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def language_tables(labelled: DataFrame) -> dict[str, np.ndarray]:
-    """Log-likelihoods of trigrams for each value of ``lang``, from about ``SAMPLE_TEXTS`` texts of each.
+    """Log-likelihoods of trigrams for each value of ``lang``, from about ``SAMPLE_TEXTS`` different texts of each, or all it has.
 
-    The sample is chosen by a hash of the text.  Rows without text or language
-    are left out.
+    The sample is chosen by a hash of the text, and copies count once.  Rows
+    without text or language are left out.
     """
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect()}
     chosen = F.lit(False)
     for lang, size in sizes.items():
         chosen |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * SAMPLE_TEXTS / size)
     totals: dict[str, np.ndarray] = {}
-    for lang, counts in labelled.where(chosen).repartition(SAMPLE_TASKS).mapInArrow(_count, "lang string, counts binary").collect():
+    for lang, counts in labelled.where(chosen).distinct().repartition(SAMPLE_TASKS).mapInArrow(_count, "lang string, counts binary").collect():
         totals[lang] = totals.get(lang, 0) + np.frombuffer(counts, np.int64)
     result = {}
     for lang in sorted(totals):
