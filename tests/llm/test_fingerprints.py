@@ -36,7 +36,7 @@ def test_edits_equal_plain_slicing(spark, monkeypatch):
         assert got[i].n_chars == len(text)
         edited = text[:len(text) - half] + following[:half]
         assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert got[i].edited_fingerprint == prints.fingerprints(pa.array([edited]))[0].astype("<u2").tobytes().hex()
+        assert got[i].edited_fingerprint == prints.fingerprints(pa.array([edited]))[0].astype("<u4").tobytes().hex()
         assert 0 <= got[i].near_edited <= 1 and 0 <= got[i].near_next <= 1
     plain = [got[i] for i in ids if i % 3 == 0]
     assert np.mean([r.near_edited > r.near_next for r in plain]) > 0.97
@@ -50,6 +50,11 @@ def test_order_does_not_matter_and_paragraphs_can_be_added_and_removed():
     assert not (prints.fingerprints(pa.array([a + "\n" + a]))[0] == prints.fingerprints(pa.array([a]))[0]).all()
 
 
+def test_one_run_repeated_very_often():
+    whole, half = (prints.fingerprints(pa.array(["word " * n])) for n in (40_000, 20_000))
+    assert prints.likeness(whole, half)[0] > 0.99
+
+
 def test_one_row_repeated_rows_null_ids_and_empty_table(spark):
     df = spark.createDataFrame([("abcd", 5, 1, True, "f")], SCHEMA)
     assert prints.edited_fingerprints(df).first().edited_sha256 == hashlib.sha256(b"abab").hexdigest()

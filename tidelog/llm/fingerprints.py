@@ -1,18 +1,19 @@
 """Document fingerprints that add up: a multiset hash over paragraphs.
 
 Every paragraph (a line that is not blank) is hashed into a wide vector of
-small integers; a document's fingerprint is the sum of its paragraphs' vectors
-modulo powers of two.  So the order of paragraphs does not matter, equal texts
+integers; a document's fingerprint is the sum of its paragraphs' vectors modulo
+2^32.  So the order of paragraphs does not matter, equal texts
 have equal fingerprints, and inserting or deleting a paragraph adds or subtracts
 its vector without reading the rest.
 
 The vector has two parts.
 
-* Identity: 16 numbers modulo 2^16 from a SHA-256 digest of the paragraph.
+* Identity: 8 numbers from a SHA-256 digest of the paragraph.
   Different multisets of paragraphs agree on all of them with chance 2^-256.
-* Likeness: 128 counters modulo 2^16.  Each run of three words in the paragraph
-  adds 1 or -1 to one of them, so that the angle between two documents' counters
-  estimates how many runs they share, even when every paragraph was touched.
+* Likeness: 128 counters.  Each run of three words in the paragraph adds 1 or -1
+  to one of them, so that the angle between two documents' counters estimates how
+  many runs they share, even when every paragraph was touched.  No text is long
+  enough for a counter to change its sign by overflow.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from tidelog.llm import tables
 from tidelog.llm.words import shingles, slices, word_hashes
 
-IDENTITY = 16
+IDENTITY = 8
 LIKENESS = 128
 #: Documents of neighbouring ids that are handled as one range, while there are few enough ranges.
 RANGE_ROWS = 2_000
@@ -37,37 +38,37 @@ MOST_RANGES = 16_384
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
-    """One row of ``IDENTITY + LIKENESS`` numbers modulo 2^16 for each text; zeros for null and blank texts."""
+    """One row of ``IDENTITY + LIKENESS`` numbers modulo 2^32 for each text; zeros for null and blank texts."""
     lines, counts = [], []
     for text in texts.cast(pa.binary()).to_pylist():
         own = [line for line in (text or b"").split(b"\n") if line.strip()]
         lines += own
         counts.append(len(own))
-    sums = np.zeros((len(texts), IDENTITY + LIKENESS), np.uint16)
+    sums = np.zeros((len(texts), IDENTITY + LIKENESS), np.uint32)
     if not lines:
         return sums
     owner = np.repeat(np.arange(len(texts)), counts)
-    digests = np.frombuffer(b"".join(hashlib.sha256(line).digest() for line in lines), "<u2").reshape(-1, IDENTITY)
+    digests = np.frombuffer(b"".join(hashlib.sha256(line).digest() for line in lines), "<u4").reshape(-1, IDENTITY)
     ends = np.concatenate([[0], np.cumsum(counts)])
-    totals = np.concatenate([np.zeros((1, IDENTITY), np.uint16), np.cumsum(digests, axis=0, dtype=np.uint16)])
+    totals = np.concatenate([np.zeros((1, IDENTITY), np.uint32), np.cumsum(digests, axis=0, dtype=np.uint32)])
     sums[:, :IDENTITY] = totals[ends[1:]] - totals[ends[:-1]]
     runs, per_line = shingles(*word_hashes(pa.array(lines, pa.binary()).cast(pa.string())), 3)
     counter = (runs >> np.uint64(8)).astype(np.int64) % LIKENESS + LIKENESS * np.repeat(owner, per_line)
     signs = np.where(runs & np.uint64(1), 1.0, -1.0)
-    sums[:, IDENTITY:] = np.bincount(counter, signs, LIKENESS * len(texts)).reshape(-1, LIKENESS).astype(np.int64).astype(np.uint16)
+    sums[:, IDENTITY:] = np.bincount(counter, signs, LIKENESS * len(texts)).reshape(-1, LIKENESS).astype(np.int64).astype(np.uint32)
     return sums
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How alike the documents behind two rows of fingerprints are: 1 for equal ones, about 0 for strangers."""
-    x, y = (m[:, IDENTITY:].astype(np.int16).astype(np.float64) for m in (a, b))
+    x, y = (m[:, IDENTITY:].astype(np.int32).astype(np.float64) for m in (a, b))
     size = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
     close = np.clip((x * y).sum(axis=1) / np.maximum(size, 1), 0, 1)
     return np.where((a == b).all(axis=1), 1.0, close)
 
 
 def _written(sums: np.ndarray) -> pa.Array:
-    return pa.array([row.astype("<u2").tobytes().hex() for row in sums])
+    return pa.array([row.astype("<u4").tobytes().hex() for row in sums])
 
 
 def _edited(text: str, following: str) -> str:
