@@ -1,5 +1,8 @@
 """Language identification on held-out documents and texts mixed for the test."""
 
+import random
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidelog.llm import languages, tables
@@ -40,3 +43,13 @@ def test_copies_count_once_in_the_sample(spark, monkeypatch):
     once, often = languages.language_tables(texts), languages.language_tables(texts.crossJoin(spark.range(100)))
     assert sorted(often) == [f"l{i}" for i in range(8)]
     assert all((often[lang] == once[lang]).all() for lang in once)
+
+
+def test_a_text_in_six_languages_names_them_all(spark):
+    """Languages made up for the test: each writes words of four letters of its own."""
+    rng = random.Random(6)
+    write = lambda i, count: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwx"[4 * i:4 * i + 4], k=5)) for _ in range(count))
+    learn = spark.createDataFrame([(f"l{i}", write(i, 2000)) for i in range(6)], "lang string, text string")
+    model = languages.language_tables(learn)
+    shares, _ = languages.mixtures(pa.array(["\n".join(write(i, 200) for i in range(6)), write(2, 200)]), model)
+    assert (shares > 0.1).sum(axis=1).tolist() == [6, 1]

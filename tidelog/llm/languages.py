@@ -28,7 +28,6 @@ WINDOW_BYTES = 64
 TEMPER = 0.3
 #: What every further language of a text must gain in log-likelihood, besides half the log of its windows.
 PENALTY = 3.0
-MOST_LANGUAGES = 4
 STEPS = 12
 UNKNOWN = "und"
 
@@ -113,11 +112,18 @@ def mixtures(texts: pa.Array, model: dict[str, np.ndarray]) -> tuple[np.ndarray,
     shares, _ = _shares(likely, everyone, first, owner, sizes)
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
     best, best_value = np.zeros_like(shares), np.full(len(texts), -np.inf)
-    for members in range(1, min(MOST_LANGUAGES, len(model)) + 1):
-        some, value = _shares(likely, (rank < members).astype(float), first, owner, sizes)
-        value = value - members * (PENALTY + np.log(sizes) / 2)
-        better = value > best_value
-        best[better], best_value[better] = some[better], value[better]
+    for members in range(1, len(model) + 1):
+        penalty = members * (PENALTY + np.log(sizes) / 2)
+        # log-likelihoods are at most 0, so other texts gain nothing from this many languages or more
+        left = best_value < -penalty
+        if not left.any():
+            break
+        own, inside = sizes[left], left[owner]
+        some, value = _shares(likely[inside], (rank[left] < members).astype(float), np.cumsum(own) - own, np.repeat(np.arange(len(own)), own), own)
+        value = value - penalty[left]
+        better = value > best_value[left]
+        rows = np.flatnonzero(left)[better]
+        best[rows], best_value[rows] = some[better], value[better]
     return best, sizes
 
 
