@@ -4,6 +4,8 @@ import random
 import zlib
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tidelog.llm import sharding
 
 SCHEMA = "text string, doc_id long, shard int, size int"
@@ -42,3 +44,16 @@ def test_rebalancing_moves_little():
         assert max(held) < 1.02 * min(held)
         moved = sum(s for s, a, b in zip(sizes, before, after) if a != b) / sum(sizes)
         assert moved < share + 0.02
+
+
+def test_few_documents_move_when_the_last_map_is_edited(spark, tmp_path):
+    docs = lambda count: spark.range(count).select(F.col("id").alias("doc_id"), F.expr("repeat('x', cast(pmod(hash(id), 300) as int))").alias("text"))
+    paths = [str(tmp_path / name) for name in ("first", "second")]
+    before = {r.doc_id: r.shard for r in sharding.shard_documents(docs(20_000), 8, map_path=paths[0]).collect()}
+    got = sharding.shard_documents(docs(22_000), 8, spark.read.parquet(paths[0]), paths[1]).collect()
+    assert len(got) == 22_000 and sum(before.get(r.doc_id, r.shard) != r.shard for r in got) < 600
+    sizes = defaultdict(int)
+    for r in got:
+        sizes[r.shard] += r.size
+    assert max(sizes.values()) < 1.01 * min(sizes.values())
+    assert {r.version for r in spark.read.parquet(paths[1]).collect()} == {2}

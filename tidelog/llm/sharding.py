@@ -64,25 +64,36 @@ def rebalanced(slot_map: list[int], sizes: list[int], shards: int) -> list[int]:
     return result
 
 
-def map_table(spark: SparkSession, slot_map: list[int], rows: list[int], version: int) -> DataFrame:
-    """The stored form of a map: ``version, virtual_slot, shard`` and ``first_place``, where a slot's rows start in its shard."""
+def map_table(spark: SparkSession, slot_map: list[int], rows: list[int], version: int, path: str | None = None) -> DataFrame:
+    """The stored form of a map: ``version, virtual_slot, shard`` and ``first_place``, where a slot's rows start in its shard.
+
+    It is written to ``path``, which must not exist yet, or else to a new folder.
+    """
     starts, filled = [], dict.fromkeys(slot_map, 0)
     for slot, shard in enumerate(slot_map):
         starts.append(filled[shard])
         filled[shard] += rows[slot]
     at = lambda values: F.element_at(F.lit(values), F.col("id").cast("int") + 1)
-    return saved(spark.range(len(slot_map)).select(
+    table = spark.range(len(slot_map)).select(
         F.lit(version).alias("version"), F.col("id").alias("virtual_slot"), at(slot_map).cast("int").alias("shard"),
-        at(starts).cast("long").alias("first_place")), "slot-map")
+        at(starts).cast("long").alias("first_place"))
+    if path is None:
+        return saved(table, "slot-map")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
-def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 8, last_map: DataFrame | None = None, map_path: str | None = None) -> DataFrame:
     """Every document's shard and its place there; shards hold about equal bytes.
 
     Takes ``doc_id`` and ``text`` and gives a row for each input row: ``doc_id,
     size`` (UTF-8 bytes of the text and one for its end), ``text_crc32, shard,
     place`` (without gaps from 0 in each shard) and ``virtual_slot``.
 
+    The slot map is written to ``map_path``, a new folder.  A later run over
+    grown data that gets it as ``last_map`` edits it and writes the next
+    version, so that few documents change their shard.
+
     Null texts have no bytes and the checksum 0.  A null id is a key like any
     other.  Repeated rows share a slot.  An empty table gives an empty result.
     """
@@ -90,7 +101,13 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32"), slot_of("doc_id", "text").alias("virtual_slot")), "records")
     sizes = slot_sizes(records)
-    slot_map = map_table(docs.sparkSession, first_map([s for s, _ in sizes], shards), [r for _, r in sizes], version=1)
+    loads, rows = [s for s, _ in sizes], [r for _, r in sizes]
+    if last_map is None:
+        version, slots = 1, first_map(loads, shards)
+    else:
+        last = {r.virtual_slot: r for r in last_map.select("version", "virtual_slot", "shard").collect()}
+        version, slots = last[0].version + 1, rebalanced([last[slot].shard for slot in range(SLOTS)], loads, shards)
+    slot_map = map_table(docs.sparkSession, slots, rows, version, map_path)
     in_slot = F.expr("row_number() over (partition by virtual_slot order by doc_id, text_crc32) - 1")
     return records.withColumn("in_slot", in_slot).join(F.broadcast(slot_map), "virtual_slot").select(
         "doc_id", "size", "text_crc32", "shard", (F.col("first_place") + F.col("in_slot")).alias("place"), "virtual_slot")
