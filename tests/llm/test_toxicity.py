@@ -30,7 +30,7 @@ def test_correlated_voters_do_not_count_twice():
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None, 0.0), (2, "", 0.0), (3, "you stupid idiot", 0.0), (None, "calm words", 0.0), (5, "calm " * 60_000, 0.0)],
                                "doc_id long, text string, score double")
-    learn = spark.createDataFrame([("stupid idiot", 1), ("idiot moron", 1), ("calm words", 0), ("more words", 0), (None, 1), ("x", None), ("y", 7)], "text string, toxic int")
+    learn = spark.createDataFrame([*[("stupid idiot", 1), ("idiot moron", 1)] * 3, *[("calm words", 0)] * 9, ("more words", 0), (None, 1), ("x", None), ("y", 7)], "text string, toxic int")
     got = {r.doc_id: r.score for r in toxicity.toxicity_scores(df, learn).collect()}
     assert got[1] == got[2] <= got[5] < 0.5 < got[3] and got[None] < 0.5
     assert toxicity.toxicity_scores(df.limit(0), learn).collect() == []

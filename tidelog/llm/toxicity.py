@@ -35,8 +35,6 @@ VOCABULARY = 1_500
 LEXICONS = 8
 #: Toxic texts are rare; each counts for several others in the classifier.
 EMPHASIS = 4.0
-#: Common English insults, so that few labelled texts suffice.
-INSULTS = ("clown", "disgusting", "dumb", "fool", "garbage", "idiot", "idiotic", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -60,7 +58,7 @@ def _votes(text: str | None, lexicon: dict[str, int], stems: set[str]) -> list[b
     words = words_of(text)
     hits = [(i, w) for i, w in enumerate(words) if w in lexicon]
     fired = {lexicon[w] for _, w in hits}
-    return [*(n in fired for n in range(LEXICONS + 1)), len({w for _, w in hits}) > 1,
+    return [*(n in fired for n in range(LEXICONS)), len({w for _, w in hits}) > 1,
             any(b[0] - a[0] < 25 for a, b in zip(hits, hits[1:])), any(w[:6] in stems for w in words if len(w) > 5)]
 
 
@@ -124,9 +122,9 @@ def fit_toxicity(labelled: DataFrame) -> tuple[dict[str, float], float]:
     ratio = F.log((F.col("toxic") + 0.1) / toxic) - F.log((F.col("clean") + 0.1) / clean)
     typical = (counts.where("toxic > 1").withColumn("ratio", ratio).where("ratio > 1")
                .orderBy(F.desc(F.col("ratio") * F.sqrt("toxic")), "word").limit(VOCABULARY).collect())
-    vocabulary = {w: i for i, w in enumerate(dict.fromkeys([*INSULTS, *(r.word for r in typical)]))}
-    strong = [r.word for r in typical if r.ratio > 3 and r.toxic > 2 and r.word not in INSULTS]
-    lexicon = {w: LEXICONS for w in INSULTS} | {w: i % LEXICONS for i, w in enumerate(strong)}
+    vocabulary = {w: i for i, w in enumerate(r.word for r in typical)}
+    strong = [r.word for r in typical if r.ratio > 3 and r.toxic > 2]
+    lexicon = {w: i % LEXICONS for i, w in enumerate(strong)}
     rows = labelled.mapInArrow(_features(vocabulary, lexicon), "toxic int, votes array<boolean>, words array<int>").collect()
     posterior = label_posteriors(np.array([r.votes for r in rows]), np.array([r.toxic for r in rows]))
     weights, intercept = fit_logistic([r.words for r in rows], posterior, len(vocabulary))
