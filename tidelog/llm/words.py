@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; one longer text is worked on alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -39,11 +39,15 @@ _BYTE_CODES = mix(FOLD.astype(np.uint64) + np.uint64(1))
 
 
 def _power_table(base: np.uint64, size: int) -> np.ndarray:
-    if len(_powers[base]) < size:
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[base][:size]
+    """The first powers of ``base``; kept for the next slice, unless a very long text needs more of them."""
+    if len(_powers[base]) >= size:
+        return _powers[base][:size]
+    steps = np.full(max(size, SLICE_BYTES), base, np.uint64)
+    steps[0] = 1
+    table = np.cumprod(steps, dtype=np.uint64)
+    if size <= SLICE_BYTES:
+        _powers[base] = table
+    return table[:size]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
