@@ -49,6 +49,13 @@ def test_pieces_hold_the_tokenizers_ids(spark, path, monkeypatch):
     assert count <= 1.02 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_many_texts_nearly_fill_their_sequences(spark, path):
+    rng = random.Random(4)
+    texts = {i: "a " * int(rng.lognormvariate(4.5, 1)) for i in range(11_000)}
+    rows = packing.packed_sequences(spark.createDataFrame([(t, i, 1, "p") for i, t in texts.items()], SCHEMA).coalesce(1), path).collect()
+    assert len({r.sequence_id for r in rows}) <= 1.01 * sum(r.length for r in rows) / 2048 + 1
+
+
 def test_best_fit_with_bounded_open_sequences():
     bins = packing.OpenSequences(10, 2, 0)
     assert [bins.place(n) for n in (6, 7, 3, 4, 10, 5, 9)] == [(0, 0), (1, 0), (1, 7), (0, 6), (2, 0), (3, 0), (4, 0)]

@@ -1,7 +1,7 @@
 """Packing tokenised documents into training sequences, best fit with few open bins.
 
-Every task packs the documents of its partition batch by batch, the largest
-pieces of a batch first.  It keeps a fixed number of sequences open, filed by their free space, with one bit
+Every task packs the documents of its partition some hundred pieces at a time,
+the largest first, so that small ones fill what those leave.  It keeps a fixed number of sequences open, filed by their free space, with one bit
 per amount of free space that some open sequence has.  A document goes into the
 open sequence it fills best; when it fits into none, the fullest one closes and
 a new one opens.  Memory is bounded by the open sequences and a word cache,
@@ -24,8 +24,10 @@ from tidelog.llm import tables
 
 #: Sequences a task keeps open.
 OPEN_SEQUENCES = 512
-#: Distinct words whose ids a task remembers.
-CACHED_WORDS = 1_200_000
+#: Pieces that are sorted by size before they are placed; with more, sequences close before small pieces reach them.
+SORTED_PIECES = 512
+#: Distinct words whose ids a task remembers in each of two generations, about 35 MB.
+CACHED_WORDS = 250_000
 #: Words tokenised in one go.
 WORDS_AT_ONCE = 2_000
 #: Marks that the tokenizer never joins with the letter or digit before them.
@@ -80,13 +82,12 @@ class WordTokenizer:
             self.tokenizer = Tokenizer.from_str(file.read())
         self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
         self.ids: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}  # words not met lately are forgotten with this generation
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self.ids) + len(words) > CACHED_WORDS:
-            self.ids = {}
         parts, plain = {}, set()
         for word in words:
             stem = word.lower()
@@ -114,8 +115,12 @@ class WordTokenizer:
         try:
             return b"".join(map(self.ids.__getitem__, words))
         except KeyError:
-            words_of_text = set(words)
-            self.learn(words_of_text if len(self.ids) + len(words_of_text) > CACHED_WORDS else words_of_text.difference(self.ids))
+            distinct = set(words)
+            if len(self.ids) + len(distinct) > CACHED_WORDS:
+                self.older, self.ids = self.ids, {}
+            new = distinct.difference(self.ids)
+            self.ids.update((word, self.older[word]) for word in new if word in self.older)
+            self.learn(new.difference(self.older))
             return b"".join(map(self.ids.__getitem__, words))
 
 
@@ -138,9 +143,8 @@ def _pack(path: str, length: int, end_id: int, most_open: int):
                 for piece, start in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[start:start + 4 * length]
                     pieces.append((at, piece, start // 4, len(part) // 4, zlib.crc32(part)))
-            # the large pieces of a batch first, so that small ones fill what they leave
-            pieces.sort(key=lambda p: -p[3])
-            rows = np.array([(*p, *bins.place(p[3])) for p in pieces], np.int64).reshape(-1, 7).T
+            portions = (sorted(pieces[at:at + SORTED_PIECES], key=lambda p: -p[3]) for at in range(0, len(pieces), SORTED_PIECES))
+            rows = np.array([(*p, *bins.place(p[3])) for some in portions for p in some], np.int64).reshape(-1, 7).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows[0])), pa.array(rows[1].astype(np.int32)), *(pa.array(r) for r in rows[2:])],
                 names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
