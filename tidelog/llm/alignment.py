@@ -35,7 +35,7 @@ from tidelog.llm.words import mix, segment_sums, slices
 #: How a byte-level tokenizer divides a text before it joins bytes.
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Windows a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Pairs of ids whose counts are broadcast.
 COMMON_PAIRS = 1_000_000
 #: An id pair as one number: the A id times this, plus the B id.
