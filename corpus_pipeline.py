@@ -19,19 +19,26 @@ from tidelog.llm.near_duplicates import near_duplicates
 from tidelog.llm.packing import packed_sequences
 from tidelog.llm.storage import saved
 from tidelog.llm.toxicity import labelled_sample, toxicity_scores
+from tidelog.operators.sizing import broadcast_if_small
 from tidelog.session import work_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a toxicity score under 0.7."""
+    """Documents with a toxicity score under 0.7.
+
+    Repeated rows and rows that share an id are each judged by their own text; null and empty texts stay.
+    """
     labels = tables.labels(spark, sf_dir)
     return toxicity_scores(docs, labelled_sample(docs, labels), keep=COLUMNS).where("score < 0.7").select(*COLUMNS)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language; a missing ``lang`` is filled in."""
+    """Documents in a known language; a missing ``lang`` is filled in.
+
+    Null, empty and blank texts and others without a letter go; repeated rows stay.
+    """
     found = identify_languages(docs, docs, keep=COLUMNS).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
@@ -47,18 +54,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = saved(groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(docs.select("key", "doc_id").distinct(), "key"), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
     stay = groups.groupBy("component_id").agg(first).select("first.key")
-    repeated = groups.select("key").join(stay, "key", "left_anti")
-    return docs.join(repeated, "key", "left_anti").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    docs = docs.join(broadcast_if_small(groups.select("key").join(stay, "key", "left_anti")), "key", "left_anti")
+    # only texts of repeated rows are shuffled to drop their repeats
+    repeated = broadcast_if_small(saved(docs.groupBy("key").count().where("count > 1").select("key"), "repeated-rows"))
+    once = docs.join(repeated, "key", "left_anti")
+    return once.union(docs.join(repeated, "key", "left_semi").dropDuplicates(["doc_id", "text"])).select(*COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
+    """Documents as often as the mix takes them: never, once or twice.
+
+    Null texts have no words and are not taken; repeated rows are drawn each on their own.
+    """
     mixed = mix_sources(docs, keep=COLUMNS).where("copies > 0")
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's tokens go among sequences of 2048."""
+    """Where each document's tokens go among sequences of 2048.
+
+    Null and empty texts give one piece that holds their end; repeated rows are packed each on their own.
+    """
     return packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
