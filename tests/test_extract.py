@@ -46,36 +46,38 @@ def test_unset_group_detection(spark):
     assert one(spark, "x", empty_set) is False
 
 
-HEADERS = [("All", "match <${0}>"), ("City", "city ${1}"), ("Count", "n=${2}")]
+# readings such as boiler@71C; made up for the tests
+READING = r"([a-z]+)@(-?[0-9]+)C"
+HEADERS = [("Degrees", "${2} C"), ("Device", "the ${1}"), ("Whole", "[${0}]")]
 
 
 def test_joined_one_match_with_text(spark):
-    body = one(spark, "depot Riga, 17 pallets left", extract.join_groups("line", r"(\S+),\s+(\d+)", HEADERS))
-    assert body == '"All","City","Count"\n"match <Riga, 17>","city Riga","n=17"'
+    body = one(spark, "09:15 boiler@71C ok", extract.join_groups("line", READING, HEADERS))
+    assert body == '"Degrees","Device","Whole"\n"71 C","the boiler","[boiler@71C]"'
 
 
 def test_joined_captured_placeholder_is_not_expanded(spark):
-    line = "(note) price is ${7} per ${unit}"
-    body = one(spark, line, extract.join_groups("line", r"(\) )(.*$)", [("Text", "got ${2}")]))
-    assert body == '"Text"\n"got price is ${7} per ${unit}"'
+    line = "label: pay ${1} or ${name} today"
+    body = one(spark, line, extract.join_groups("line", "pay (.+) today", [("Terms", "<${1}>")]))
+    assert body == '"Terms"\n"<${1} or ${name}>"'
 
 
 def test_joined_several_matches_constant_and_tab(spark):
-    headers = [("City", "${1}"), ("Count", "${2}"), ("Kind", "stock")]
-    body = one(spark, "Oslo, 8; Bern, 31", extract.join_groups("line", r"(\S+),\s+(\d+)", headers))
-    assert body == '"City","Count","Kind"\n"Oslo","8","stock"\n"Bern","31","stock"'
-    tab = one(spark, "Oslo, 8", extract.join_groups("line", r"(\S+),\s+(\d+)", headers[:2], "\t"))
-    assert tab == '"City"\t"Count"\n"Oslo"\t"8"'
+    headers = [("Degrees", "${2}"), ("Device", "${1}"), ("Unit", "Celsius")]
+    body = one(spark, "pump@38C fan@-4C", extract.join_groups("line", READING, headers))
+    assert body == '"Degrees","Device","Unit"\n"38","pump","Celsius"\n"-4","fan","Celsius"'
+    tab = one(spark, "pump@38C", extract.join_groups("line", READING, headers[1:], "\t"))
+    assert tab == '"Device"\t"Unit"\n"pump"\t"Celsius"'
 
 
 def test_joined_named_groups_quotes_and_sorting(spark):
-    headers = [("b", "${B}"), ("a", "${A}")]
-    body = one(spark, 'x"y, 42', extract.join_groups("line", r"(?<A>\S+),\s+(?<B>\d+)", headers))
-    assert body == '"a","b"\n"x""y","42"'
+    headers = [("room", "${room}"), ("door", "${door}")]
+    body = one(spark, 'door <5"> of room <hall>', extract.join_groups("line", "door <(?<door>[^>]*)> of room <(?<room>[^>]*)>", headers))
+    assert body == '"door","room"\n"5""","hall"'
 
 
 def test_joined_no_match_is_null(spark):
-    assert one(spark, "nothing", extract.join_groups("line", r"(\S+),\s+(\d+)", HEADERS)) is None
+    assert one(spark, "all devices off", extract.join_groups("line", READING, HEADERS)) is None
 
 
 def test_template_escape_and_default(spark):

@@ -71,6 +71,53 @@ def test_file_renamed_twice_is_read_once(spark, tmp_path, rules):
     assert [r.file_name for r in spark.read.parquet(paths["read_offsets"]).collect()] == ["door.2.log"]
 
 
+@pytest.mark.parametrize("added", [1, 6])
+def test_rotation_takes_each_line_once(spark, tmp_path, rules, added):
+    """New files start under the old name with the same first line, shorter or longer than the old one."""
+    logs, first = tmp_path / "logs", "enter card 0\n"
+    logs.mkdir()
+    text = [first + "".join(f"enter card {10 * k + n}\n" for n in range(1, 4)) for k in range(3)]
+    put(logs, "door.log", text[0])
+    run(spark, tmp_path, rules)
+    put(logs, "door.log", text[0] + "leave card 9\n", age=900)  # grows, then is renamed before the next run
+    os.rename(logs / "door.log", logs / "door.1.log")
+    second = first + "".join(f"leave card {50 + n}\n" for n in range(added))
+    put(logs, "door.log", second, age=800)
+    run(spark, tmp_path, rules)
+    os.rename(logs / "door.1.log", logs / "door.2.log")
+    os.rename(logs / "door.log", logs / "door.1.log")
+    put(logs, "door.log", text[2], age=700)
+    for _ in range(2):
+        run(spark, tmp_path, rules)
+    written = [line.split()[2] for t in (text[0] + "leave card 9\n", second, text[2]) for line in t.splitlines()]
+    rows = taken(spark, tmp_path, 4)
+    assert sorted(r[4] for r in rows) == sorted(written)
+    assert sorted(r[2] for r in rows) == list(range(1, len(written) + 1))
+
+
+def test_files_that_began_alike_are_told_apart(spark, tmp_path, rules):
+    """Only the common first line of both was read, so each goes on after it once."""
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    for name in ("door a.log", "door b.log"):
+        put(logs, name, "enter card 1\n")
+    run(spark, tmp_path, rules)
+    put(logs, "door c.log", "enter card 1\nenter card 2\n", age=10)
+    os.rename(logs / "door a.log", logs / "door d.log")
+    run(spark, tmp_path, rules)
+    assert sorted(r[4] for r in taken(spark, tmp_path, 2)) == ["1", "1", "1", "2"]
+
+
+def test_rewritten_file_is_read_again(spark, tmp_path, rules):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    put(logs, "door.log", "enter card 1\nenter card 2\n")
+    run(spark, tmp_path, rules)
+    put(logs, "door.log", "enter card 3\nenter card 4\nenter card 5\n", age=10)
+    run(spark, tmp_path, rules)
+    assert [r[4] for r in taken(spark, tmp_path, 2)] == ["1", "3", "2", "4", "5"]
+
+
 def test_unfinished_run_is_repeated(spark, tmp_path, rules):
     logs = tmp_path / "logs"
     logs.mkdir()

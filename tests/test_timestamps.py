@@ -10,7 +10,13 @@ def value(spark, raw, column):
 
 def test_nanoseconds_kept(spark):
     ns = T.parse_nanos("raw", "yyyy-MM-dd HH:mm:ss.SSSSSSSSS", "+00:00")
-    assert value(spark, "2021-03-23 13:21:37.991337479", ns) == 1616505697991337479
+    assert value(spark, "2024-02-29 23:59:58.000000701", ns) == 1709251198000000701
+
+
+def test_far_years_are_null(spark):
+    ns = T.parse_nanos("raw", "yyyy-MM-dd", None)
+    assert [value(spark, raw, ns) for raw in ("9999-12-31", "0001-01-01")] == [None, None]
+    assert value(spark, "9999-12-31", T.local_nanos("raw", "yyyy-MM-dd")) is None
 
 
 def test_zone_offset_applies(spark):
@@ -55,10 +61,10 @@ def test_find_timestamp_first_match_and_empty_match(spark):
 
 def test_nanos_to_timestamps_floor_exactly(spark):
     row = spark.range(1).select(
-        T.ts_from_nanos(F.lit(1616505697991337999)).alias("ts"),
+        T.ts_from_nanos(F.lit(1709251198123456999)).alias("ts"),
         T.micros_of_nanos(F.lit(-1)).alias("neg"),
     ).first()
-    assert row.ts.microsecond == 991337
+    assert row.ts.microsecond == 123456
     assert row.neg == -1
 
 

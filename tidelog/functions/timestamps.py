@@ -94,7 +94,7 @@ def spark_pattern(fmt: str) -> str:
 
 
 @functools.cache
-def _readable(pattern: str) -> bool:
+def readable(pattern: str) -> bool:
     """Whether Spark accepts the pattern for parsing; it raises an error for some letters."""
     try:
         SparkSession.active().range(1).select(F.try_to_timestamp(F.lit("x"), F.lit(pattern))).collect()
@@ -140,7 +140,7 @@ def parse_instant_micros(raw: Column | str, fmt: str, zone: str | None) -> Colum
     """
     raw = _col(raw)
     pattern = spark_pattern(fmt)
-    if not _readable(pattern):
+    if not readable(pattern):
         return F.lit(None).cast("long")
     if has_zone(fmt):
         parsed = F.try_to_timestamp(raw, F.lit(pattern))
@@ -166,10 +166,14 @@ def sub_micro_nanos(raw: Column | str, fmt: str) -> Column:
     )
 
 
+def _with_nanos(micros: Column, raw: Column | str, fmt: str) -> Column:
+    """Nanoseconds of the time in ``micros``; null for years that 64 bits don't reach (before 1677 and after 2262)."""
+    return F.try_add(F.try_multiply(micros, F.lit(NANOS_PER_MICRO)), F.when(micros.isNotNull(), sub_micro_nanos(raw, fmt)))
+
+
 def parse_nanos(raw: Column | str, fmt: str, zone: str | None) -> Column:
     """Nanoseconds since the epoch of ``raw`` read with ``fmt`` at ``zone``."""
-    micros = parse_instant_micros(raw, fmt, zone)
-    return micros * NANOS_PER_MICRO + F.when(micros.isNotNull(), sub_micro_nanos(raw, fmt))
+    return _with_nanos(parse_instant_micros(raw, fmt, zone), raw, fmt)
 
 
 def local_nanos(raw: Column | str, fmt: str) -> Column:
@@ -177,7 +181,7 @@ def local_nanos(raw: Column | str, fmt: str) -> Column:
     micros = parse_instant_micros(raw, fmt, "UTC") if not has_zone(fmt) else None
     if micros is None:  # a zoned pattern has no local reading of its own
         micros = F.unix_micros(F.try_to_timestamp(_col(raw), F.lit(spark_pattern(fmt))))
-    return micros * NANOS_PER_MICRO + F.when(micros.isNotNull(), sub_micro_nanos(raw, fmt))
+    return _with_nanos(micros, raw, fmt)
 
 
 def micros_of_nanos(ns: Column | str) -> Column:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.functions.timestamps import readable, spark_pattern
 from tidelog.operators.routing import name_matches
 from tidelog.operators.rules import Rule
 from tidelog.operators.sequence import materialize
@@ -60,7 +61,8 @@ def order_files_by_key(
 ) -> DataFrame:
     """Rank files by a key cut from their names, read as number, time or text.
 
-    Names without a readable key sort first (last when reversed).
+    Names without a readable key sort first (last when reversed); with a time
+    format that cannot be read, all names do.
     """
     kind = compare_as.upper()
     raw = F.when(F.col("file_name").rlike(regex), F.regexp_extract("file_name", regex, 1))
@@ -69,7 +71,8 @@ def order_files_by_key(
     elif kind == "TIME":
         if not time_format:
             raise ValueError("compare_as TIME needs a time_format")
-        typed = F.try_to_timestamp(F.col("_raw"), F.lit(time_format))
+        pattern = spark_pattern(time_format)
+        typed = F.try_to_timestamp(F.col("_raw"), F.lit(pattern)) if readable(pattern) else F.lit(None).cast("timestamp")
     elif kind == "STRING":
         typed = F.col("_raw")
     else:
@@ -182,12 +185,12 @@ def new_offsets(lines: DataFrame, files: DataFrame, prints: DataFrame) -> DataFr
 def accept_newer(files: DataFrame, offsets: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per alias, its files not older than the newest file it already consumed."""
     bounds = offsets.groupBy("session_alias").agg(F.max("modified_at").alias("_bound"))
-    per_rule = None
+    per_rule = files.where(F.lit(False)).select(F.lit("").alias("session_alias"), "file_name", "modification_time")
     for r in rules:
         part = files.where(name_matches("file_name", r.path_filter)).select(
             F.lit(r.alias).alias("session_alias"), "file_name", "modification_time"
         )
-        per_rule = part if per_rule is None else per_rule.unionByName(part)
+        per_rule = per_rule.unionByName(part)
     joined = per_rule.join(broadcast_if_small(bounds), "session_alias", "left")
     return joined.where(F.col("_bound").isNull() | (F.col("modification_time") >= F.col("_bound"))).drop("_bound")
 

@@ -25,6 +25,10 @@ TIMESTAMP_UNPARSABLE = "timestamp_unparsable"
 GROUP_UNSET = "group_unset"
 UNKNOWN_ALIAS = "unknown_alias"
 
+# stands in where no rule is left: it takes no line
+NO_RULE = Rule(alias="", path_filter="(?!)", regexp="(?!)")
+
+
 def bodies_of(line: Column | str, rule: Rule) -> Column:
     """Bodies a rule extracts from a line (``[]`` without a match)."""
     if rule.join_groups:
@@ -88,7 +92,7 @@ def parse_lines(
     lines).  With ``strict_groups`` a line where a listed group did not take
     part in some match gets ``error = 'group_unset'`` and null bodies.
     """
-    rules = list(rules)
+    rules = list(rules) or [NO_RULE]
     line = F.col(line_col)
     df = evaluate_once(routed, direction=by_alias(rules, lambda r: direction_of(line, r)))
     df = df.where(F.col("direction").isNotNull())

@@ -120,16 +120,13 @@ def unrouted_files_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_starts(
     files: DataFrame, offsets: DataFrame, prints: DataFrame, aliases: list[str], allow_truncate: bool = True,
-    gone_only: bool = False,
 ) -> DataFrame:
     """Per (alias, listed file): where reading starts, and whether it is refused.
 
     The start is the stored ``lines_read`` under the file's name; failing
     that, of the alias's one stored row with the file's current fingerprint;
-    failing that 0.  With ``gone_only`` that row must name a file no longer
-    listed, and no other file may share the fingerprint.  A file now shorter
-    than its stored size starts at 0, or is refused (``refused``) when
-    truncation is not allowed.
+    failing that 0.  A file now shorter than its stored size starts at 0, or is
+    refused (``refused``) when truncation is not allowed.
     """
     offsets = offsets.where(F.col("session_alias").isin(aliases))
     by_name = offsets.select(
@@ -137,17 +134,12 @@ def incremental_starts(
     )
     single = (
         offsets.groupBy("session_alias", "fingerprint")
-        .agg(F.count("*").alias("_c"), F.first("lines_read").alias("_f_read"), F.first("file_size").alias("_f_size"),
-             F.first("file_name").alias("_f_name"))
+        .agg(F.count("*").alias("_c"), F.first("lines_read").alias("_f_read"), F.first("file_size").alias("_f_size"))
         .where(F.col("_c") == 1)
         .drop("_c")
     )
     current = files.select("file_name", "length").join(prints, "file_name", "left")
-    unnamed = current
-    if gone_only:
-        single = single.join(files.select(F.col("file_name").alias("_f_name")), "_f_name", "left_anti")
-        unnamed = current.where(~F.col("shared"))
-    by_fp = unnamed.join(single, "fingerprint").select(
+    by_fp = current.join(single, "fingerprint").select(
         "session_alias", "file_name", "_f_read", "_f_size"
     )
     starts = by_name.join(by_fp, ["session_alias", "file_name"], "full").join(
@@ -165,28 +157,40 @@ def incremental_starts(
     )
 
 
+def messages_after(
+    lines: DataFrame, starts: DataFrame, rules: list[Rule], *, book: str, now, start: DataFrame | None, drop_empty: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """(messages, rejects) of the lines past ``starts``: ``session_alias, file_name, start, refused``.
+
+    Lines of files without a start count from the first.  ``start``
+    (``session_alias, start``) holds each stream's last number so far.
+    """
+    # one row per (alias, file): counted, then broadcast, so the lines are not
+    # shuffled by file (one file may hold a large share of them)
+    routed = route_files(lines, rules).join(broadcast_if_small(starts), ["session_alias", "file_name"], "left")
+    fresh = routed.where(
+        ~F.coalesce(F.col("refused"), F.lit(False)) & (F.col("line_pos") > F.coalesce(F.col("start"), F.lit(0)))
+    ).drop(*starts.columns[2:])
+    good, rejects = split_rejects(unique_parsed(parse_lines(fresh, rules)))
+    now_ns = instant_nanos(now) if isinstance(now, str) else now
+    return number_messages(good, book, now_ns, start, deduplicated=True, drop_empty=drop_empty), rejects
+
+
 def read_new_lines(
     lines: DataFrame, files: DataFrame, offsets: DataFrame, rules: list[Rule], *, book: str = DEFAULT_BOOK,
-    now=DEFAULT_NOW, allow_truncate: bool = True, start: DataFrame | None = None, gone_only: bool = False,
+    now=DEFAULT_NOW, allow_truncate: bool = True, start: DataFrame | None = None, drop_empty: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(messages of new lines, rejects, new offsets, refused truncations).
 
     ``files`` lists all files as they stand now; ``lines`` needs to hold only
     those that may have new lines, as others keep their stored ``offsets``.
     ``start`` (``session_alias, start``) holds each stream's last number so far.
+    With ``drop_empty``, empty bodies give no message.
     """
     # one row per listed file, read by both the starts and the new progress
     prints = file_ops.file_fingerprints(files, lines).cache()
-    # one row per (alias, listed file): counted, then broadcast, so the lines
-    # are not shuffled by file (one file may hold a large share of them)
-    starts = incremental_starts(files, offsets, prints, [r.alias for r in rules], allow_truncate, gone_only).cache()
-    routed = route_files(lines, rules).join(broadcast_if_small(starts), ["session_alias", "file_name"], "left")
-    fresh = routed.where(
-        ~F.coalesce(F.col("refused"), F.lit(False)) & (F.col("line_pos") > F.coalesce(F.col("start"), F.lit(0)))
-    ).drop("start", "refused", "shrunk")
-    parsed = parse_lines(fresh, rules)
-    good, rejects = split_rejects(unique_parsed(parsed))
-    messages = number_messages(good, book, instant_nanos(now) if isinstance(now, str) else now, start, deduplicated=True)
+    starts = incremental_starts(files, offsets, prints, [r.alias for r in rules], allow_truncate).cache()
+    messages, rejects = messages_after(lines, starts, rules, book=book, now=now, start=start, drop_empty=drop_empty)
     refused = starts.where("refused").select("session_alias", "file_name")
     seen = route_files(lines, rules).join(refused, ["session_alias", "file_name"], "left_anti")
     progress = file_ops.new_offsets(seen, files, prints).join(

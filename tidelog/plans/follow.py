@@ -4,24 +4,31 @@ Each run lists the folder, reads only files that changed since the last one,
 takes the lines past the stored progress and adds its messages to those of
 earlier runs.  The last line of a file that was written to lately may be
 unfinished, so it waits for a later run.
+
+Logs in rotation are renamed while new ones start under the old name, often with
+the same first line.  So a file is known by what was read of it, never by its
+name: progress holds a checksum of all lines taken and the hash of the last one.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.operators.files import hold_open_tail
 from tidelog.operators.routing import route_files
-from tidelog.operators.rules import load_rules
-from tidelog.plans.files import finished_runs, last_numbers, read_new_lines, stored_progress, write_run
+from tidelog.operators.rules import Rule, load_rules
+from tidelog.operators.sizing import broadcast_if_small
+from tidelog.plans.files import finished_runs, last_numbers, messages_after, write_run
 from tidelog.plans.read_logs import DEFAULT_BOOK, write_table
 from tidelog.sources.text import list_logs, scan_logs
 
-NO_PROGRESS = "session_alias string, file_name string, fingerprint string, file_size long, modified_at timestamp, lines_read long"
+PROGRESS = ("session_alias string, file_name string, fingerprint string, file_size long, modified_at timestamp, lines_read long, "
+            "last_line long, taken long")
+KNOWN_BY = ["session_alias", "lines_read", "last_line", "taken"]
 
 
 def changed_files(files: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -31,6 +38,43 @@ def changed_files(files: DataFrame, offsets: DataFrame) -> DataFrame:
         ["file_name", "length", "modification_time"], "left_anti")
 
 
+def line_hashes(lines: DataFrame) -> DataFrame:
+    """``file_name, line_pos, hash``; the hash covers place and text, so that a file's hashes add up (by xor) to a checksum."""
+    return lines.select("file_name", "line_pos", F.xxhash64("line_pos", "line").alias("hash"))
+
+
+def known_starts(hashes: DataFrame, progress: DataFrame) -> DataFrame:
+    """``session_alias, file_name, start, refused``: how far each file was read, under whatever name.
+
+    A file continues a row of ``progress`` if it begins with exactly the lines
+    taken then.  Files that begin alike share out the rows that fit them: each
+    row serves one file, first one of the same name, and a file takes the row
+    that read most of it.  Files that fit none are absent.
+    """
+    known = progress.groupBy(*KNOWN_BY).agg(F.count("*").alias("rows"))
+    # only files whose line at that place equals the last one taken are candidates
+    last = known.select("session_alias", "taken", "rows", F.col("lines_read").alias("line_pos"), F.col("last_line").alias("hash"))
+    found = hashes.join(broadcast_if_small(last), ["line_pos", "hash"]).withColumnsRenamed({"line_pos": "lines_read", "hash": "last_line"})
+    spans = broadcast_if_small(found.select("file_name", "lines_read").distinct())
+    sums = hashes.join(spans, "file_name").where("line_pos <= lines_read").groupBy("file_name", "lines_read").agg(
+        F.bit_xor("hash").alias("taken"))
+    named = progress.select(*KNOWN_BY, "file_name", F.lit(True).alias("named")).distinct()
+    fits = found.join(sums, ["file_name", "lines_read", "taken"]).join(named, [*KNOWN_BY, "file_name"], "left")
+    most = F.max("lines_read").over(Window.partitionBy("session_alias", "file_name"))
+    turn = F.row_number().over(Window.partitionBy(*KNOWN_BY).orderBy(F.col("lines_read") < F.col("most"), F.col("named").isNull(), "file_name"))
+    served = fits.withColumn("most", most).withColumn("turn", turn).where("turn <= rows")
+    return served.groupBy("session_alias", "file_name").agg(F.max("lines_read").alias("start")).withColumn("refused", F.lit(False))
+
+
+def read_progress(hashes: DataFrame, files: DataFrame, rules: list[Rule]) -> DataFrame:
+    """A row of progress for each alias and file: all of the file's lines are taken."""
+    read = hashes.groupBy("file_name").agg(
+        F.max("line_pos").alias("lines_read"), F.max_by("hash", "line_pos").alias("last_line"), F.bit_xor("hash").alias("taken"),
+        F.hex(F.min_by("hash", "line_pos")).alias("fingerprint"))
+    listed = files.select("file_name", F.col("length").alias("file_size"), F.col("modification_time").alias("modified_at"))
+    return route_files(read.join(listed, "file_name"), rules)
+
+
 def follow_log_folder(
     spark: SparkSession, logs: str, rules_df: DataFrame, out_dir: str, *, book: str = DEFAULT_BOOK, now=None,
     still_seconds: float = 5.0,
@@ -38,25 +82,32 @@ def follow_log_folder(
     """Take what was added to the folder ``logs`` since the last run; gives the paths of this run's tables.
 
     Tables are written as by ``run_read_logs_incremental``, and the listing as
-    ``files``.  A renamed file is known by its first line and not read again.
+    ``files``.  A renamed file is not read again, and a new one under an old name
+    is read from its first line, as is one that no longer begins as it did.
     ``now`` times lines without a time of their own (default: the run's start).
     A file still for ``still_seconds`` counts as finished.
     """
     out_dir, started = out_dir.rstrip("/"), time.time_ns()
     rules, last = load_rules(rules_df), finished_runs(spark, out_dir)
-    offsets = stored_progress(spark, out_dir, last) if last else spark.createDataFrame([], NO_PROGRESS)
+    offsets = spark.read.schema(PROGRESS).parquet(f"{out_dir}/read_offsets/run={last}") if last else spark.createDataFrame([], PROGRESS)
     # written once, as the folder goes on changing; a file whose last line waits counts a byte short, so the next run reads it again
     waits = F.unix_micros("modification_time") * 1000 + int(still_seconds * 1e9) > started
     write_table(list_logs(spark, logs).withColumn("length", F.col("length") - waits.cast("int")), f"{out_dir}/files/run={last + 1}")
     files = spark.read.parquet(f"{out_dir}/files/run={last + 1}")
+    changed = changed_files(files, offsets)
     # the reader lists these names on the driver in any case
-    changed = [r.path for r in route_files(changed_files(files, offsets), rules).select("path").distinct().collect()]
-    lines = hold_open_tail(scan_logs(spark, logs, only=changed), files, rules, started, int(still_seconds * 1e9))
+    paths = [r.path for r in route_files(changed, rules).select("path").distinct().collect()]
+    lines = hold_open_tail(scan_logs(spark, logs, only=paths), files, rules, started, int(still_seconds * 1e9))
     lines = lines.withColumn("line", F.make_valid_utf8("line"))
-    found = read_new_lines(
-        lines, files, offsets, rules, book=book, now=started if now is None else now,
-        start=last_numbers(spark, out_dir, last), gone_only=True)
-    return write_run(spark, out_dir, last + 1, rules_df, found)
+    hashes = line_hashes(lines)
+    # files that didn't change keep their progress; that of all others can belong to any file
+    listed = files.join(changed.select("file_name"), "file_name", "left_anti").select("file_name")
+    kept, free = offsets.join(listed, "file_name", "left_semi"), offsets.join(listed, "file_name", "left_anti")
+    messages, rejects = messages_after(
+        lines, known_starts(hashes, free), rules, book=book, now=started if now is None else now, start=last_numbers(spark, out_dir, last))
+    progress = read_progress(hashes, files, rules).select(*offsets.columns).union(kept)
+    nothing_refused = progress.where(F.lit(False)).select("session_alias", "file_name")
+    return write_run(spark, out_dir, last + 1, rules_df, (messages, rejects, progress, nothing_refused))
 
 
 def keep_following(

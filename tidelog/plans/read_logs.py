@@ -61,12 +61,14 @@ def unique_parsed(parsed: DataFrame) -> DataFrame:
 
 
 def number_messages(
-    good: DataFrame, book: str, now_ns: int | None, start: DataFrame | None = None, *, deduplicated: bool = False
+    good: DataFrame, book: str, now_ns: int | None, start: DataFrame | None = None, *, deduplicated: bool = False,
+    drop_empty: bool = False,
 ) -> DataFrame:
     """Exploded and numbered messages of parsed good lines.
 
     With ``deduplicated`` the lines come from :func:`unique_parsed`;
-    otherwise they are clustered and deduplicated here.
+    otherwise they are clustered and deduplicated here.  With ``drop_empty``,
+    empty bodies (a pattern like ``.*`` gives one per line) are left out.
     """
     if deduplicated:
         unique = good
@@ -86,6 +88,8 @@ def number_messages(
         "body_index",
         "_chunk",
     )
+    if drop_empty:
+        msgs = msgs.where("body != ''")
     numbered = assign_sequence(
         msgs,
         stream_keys=["session_alias"],
