@@ -78,6 +78,7 @@ def test_rotation_takes_each_line_once(spark, tmp_path, rules, added):
     logs.mkdir()
     text = [first + "".join(f"enter card {10 * k + n}\n" for n in range(1, 4)) for k in range(3)]
     put(logs, "door.log", text[0])
+    put(logs, "door still.log", "enter card 99\n")  # never changes
     run(spark, tmp_path, rules)
     put(logs, "door.log", text[0] + "leave card 9\n", age=900)  # grows, then is renamed before the next run
     os.rename(logs / "door.log", logs / "door.1.log")
@@ -89,7 +90,7 @@ def test_rotation_takes_each_line_once(spark, tmp_path, rules, added):
     put(logs, "door.log", text[2], age=700)
     for _ in range(2):
         run(spark, tmp_path, rules)
-    written = [line.split()[2] for t in (text[0] + "leave card 9\n", second, text[2]) for line in t.splitlines()]
+    written = [line.split()[2] for t in (text[0] + "leave card 9\n", second, text[2]) for line in t.splitlines()] + ["99"]
     rows = taken(spark, tmp_path, 4)
     assert sorted(r[4] for r in rows) == sorted(written)
     assert sorted(r[2] for r in rows) == list(range(1, len(written) + 1))

@@ -120,10 +120,13 @@ def written_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return read_written(spark, path, rejects)
 
 
-def split_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that failed parsing, with the kind of failure; good lines go on to the messages table."""
+def split_rejects_job(spark: SparkSession, folder: str, mode: str = "quarantine") -> DataFrame:
+    """Lines that failed parsing, with the kind of failure; good lines go on to the messages table.
+
+    With ``mode`` ``fail`` any such line stops the job.
+    """
     paths = run_read_logs(
-        spark, tables.log_lines(spark, folder), tables.alias_rules(spark, folder), work_dir(spark, "split_rejects"))
+        spark, tables.log_lines(spark, folder), tables.alias_rules(spark, folder), work_dir(spark, "split_rejects"), reject_mode=mode)
     return spark.read.parquet(paths["rejects"]).select(*REJECT_COLUMNS)
 
 

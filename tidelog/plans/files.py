@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -254,9 +256,12 @@ def stored_progress(spark: SparkSession, out_dir: str, run: int) -> DataFrame:
 
 def write_run(
     spark: SparkSession, out_dir: str, run: int, rules_df: DataFrame,
-    found: tuple[DataFrame, DataFrame, DataFrame, DataFrame],
+    found: tuple[DataFrame, DataFrame, DataFrame, DataFrame], before_progress: Callable[[dict[str, str]], None] | None = None,
 ) -> dict[str, str]:
-    """Write what :func:`read_new_lines` found as run number ``run``, its progress last; gives the tables' paths."""
+    """Write what :func:`read_new_lines` found as run number ``run``, its progress last; gives the tables' paths.
+
+    ``before_progress`` can write more tables of the run; it gets the paths.
+    """
     messages, rejects, offsets, refused = found
     names = ("messages", "rejects", "corrupted_sources", "run_events", "read_offsets")
     paths = {n: f"{out_dir}/{n}/run={run}" for n in names}
@@ -270,6 +275,8 @@ def write_run(
     aliases = [r.alias for r in load_rules(rules_df)]
     write_table(err_ops.run_events(aliases, rejects, check_rules(rules_df), spark.read.parquet(paths["corrupted_sources"])),
                 paths["run_events"])
+    if before_progress:
+        before_progress(paths)
     write_table(offsets, paths["read_offsets"])
     return paths
 

@@ -105,7 +105,7 @@ def follow_log_folder(
     kept, free = offsets.join(listed, "file_name", "left_semi"), offsets.join(listed, "file_name", "left_anti")
     messages, rejects = messages_after(
         lines, known_starts(hashes, free), rules, book=book, now=started if now is None else now, start=last_numbers(spark, out_dir, last))
-    progress = read_progress(hashes, files, rules).select(*offsets.columns).union(kept)
+    progress = read_progress(hashes, files, rules).select(*offsets.columns).unionByName(kept)
     nothing_refused = progress.where(F.lit(False)).select("session_alias", "file_name")
     return write_run(spark, out_dir, last + 1, rules_df, (messages, rejects, progress, nothing_refused))
 

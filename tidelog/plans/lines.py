@@ -3,10 +3,16 @@
 Each function takes a Spark session and the folder of input tables and
 returns a lazy DataFrame.  Rules come from ``alias_rules``; single-rule jobs
 take the alias (or an explicit pattern) as a parameter.
+
+Repeated lines count once.  They are dropped after extraction, so that only what
+was extracted is shuffled, never whole lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,38 +41,42 @@ def compiling_rules(spark: SparkSession, folder: str) -> list[Rule]:
 def route_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct line with every alias whose path filter takes its file."""
     rules = compiling_rules(spark, folder)
-    return routing.route_files(distinct_lines(spark, folder), rules).select(*LINE_KEY, "session_alias")
+    return once(routing.route_files(tables.log_lines(spark, folder), rules))
+
+
+def once(df: DataFrame, *columns: str) -> DataFrame:
+    """The key of each line and these columns, repeated lines dropped."""
+    alias = ["session_alias"] if "session_alias" in df.columns else []
+    return df.select(*LINE_KEY, *alias, *columns).dropDuplicates([*LINE_KEY, *alias])
 
 
 def _classified(spark: SparkSession, folder: str) -> tuple[DataFrame, list[Rule]]:
     rules = compiling_rules(spark, folder)
-    routed = routing.route_files(distinct_lines(spark, folder), rules)
+    routed = routing.route_files(tables.log_lines(spark, folder), rules)
     return routing.classify_direction(routed, rules), rules
 
 
 def classify_direction_job(spark: SparkSession, folder: str) -> DataFrame:
     """Routed lines with their direction; lines matching no direction dropped."""
     classified, _ = _classified(spark, folder)
-    return classified.select(*LINE_KEY, "session_alias", "direction")
+    return once(classified, "direction")
 
 
 def keep_matching_job(spark: SparkSession, folder: str) -> DataFrame:
     """Classified lines holding at least one match of their alias's body regex."""
     classified, rules = _classified(spark, folder)
-    return routing.keep_matching(classified, rules).select(*LINE_KEY, "session_alias", "direction")
+    return once(routing.keep_matching(classified, rules), "direction")
 
 
 def parse_alias(spark: SparkSession, folder: str, alias: str = "gw_fix", *, apply_skip: bool = True) -> DataFrame:
     """One alias end to end, errors kept: the engine's per-line table."""
     rule = rule_by_alias(tables.alias_rules(spark, folder), alias)
-    routed = routing.route_files(distinct_lines(spark, folder), [rule])
-    return parse_lines(routed, [rule], apply_skip=apply_skip)
+    routed = routing.route_files(tables.log_lines(spark, folder), [rule])
+    return once(parse_lines(routed, [rule], apply_skip=apply_skip), "direction", "bodies", "raw_ts", "ts", "ts_ns", "error")
 
 
 def parse_alias_job(spark: SparkSession, folder: str, alias: str = "gw_fix") -> DataFrame:
-    return parse_alias(spark, folder, alias).select(
-        *LINE_KEY, "session_alias", "direction", "bodies", "raw_ts", "ts", "ts_ns", "error"
-    )
+    return parse_alias(spark, folder, alias)
 
 
 def to_messages_job(spark: SparkSession, folder: str, alias: str = "gw_fix", book: str = "desk_book") -> DataFrame:
@@ -76,7 +86,7 @@ def to_messages_job(spark: SparkSession, folder: str, alias: str = "gw_fix", boo
 
 
 def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_lines(spark, folder).where(F.col("line").isNotNull())
+    return tables.log_lines(spark, folder).where(F.col("line").isNotNull())
 
 
 def extract_groups_job(
@@ -84,12 +94,12 @@ def extract_groups_job(
 ) -> DataFrame:
     """Listed groups of every match of ``regexp`` in each distinct line."""
     groups = groups or [1]
-    return _text_lines(spark, folder).select(*LINE_KEY, extract.extract_groups("line", regexp, groups).alias("bodies"))
+    return once(_text_lines(spark, folder).withColumn("bodies", extract.extract_groups("line", regexp, groups)), "bodies")
 
 
 def extract_all_groups_job(spark: SparkSession, folder: str, regexp: str = r"(\w+)=(\w+)") -> DataFrame:
     """Group 0 and every capturing group of every match."""
-    return _text_lines(spark, folder).select(*LINE_KEY, extract.extract_all_groups("line", regexp).alias("bodies"))
+    return once(_text_lines(spark, folder).withColumn("bodies", extract.extract_all_groups("line", regexp)), "bodies")
 
 
 def strict_groups_job(
@@ -103,63 +113,73 @@ def strict_groups_job(
     lines = _text_lines(spark, folder).where(F.col("line").rlike(run_start_hint(regexp)))
     unset = extract.unset_group_in_any_match("line", regexp, groups)
     bodies = extract.extract_groups("line", regexp, groups)
-    return lines.select(
-        *LINE_KEY,
-        F.when(unset, F.lit(None)).otherwise(bodies).alias("bodies"),
-        F.when(unset, F.lit("group_unset")).alias("error_kind"),
-    )
+    return once(lines.withColumns({
+        "bodies": F.when(unset, F.lit(None)).otherwise(bodies), "error_kind": F.when(unset, F.lit("group_unset"))}), "bodies", "error_kind")
 
 
-def _joined_rule(spark: SparkSession, folder: str, alias: str) -> Rule:
-    return rule_by_alias(tables.alias_rules(spark, folder), alias)
+def _rule(spark: SparkSession, folder: str, alias: str, **own) -> Rule:
+    """The alias's rule with the caller's own settings in place of those that are given."""
+    own = {name: value for name, value in own.items() if value is not None}
+    if {"regexp", "headers"} <= own.keys() or "timestamp_regexp" in own:
+        return Rule(**{"alias": alias, "path_filter": "", "regexp": ""} | own)
+    return replace(rule_by_alias(tables.alias_rules(spark, folder), alias), **own)
 
 
-def render_fields_job(spark: SparkSession, folder: str, alias: str = "metrics_tsv") -> DataFrame:
-    """Per line, match and header: the header's template filled from the match."""
-    rule = _joined_rule(spark, folder, alias)
-    headers = list(rule.headers or ())
+def _matches(spark: SparkSession, folder: str, rule: Rule, headers: Sequence[tuple[str, str]]) -> DataFrame:
+    """``match_index`` and a ``row`` of rendered headers for each match in a distinct line."""
     rows = extract.render_matches("line", rule.regexp, headers)
-    per_match = _text_lines(spark, folder).select(*LINE_KEY, F.posexplode(rows).alias("match_index", "row"))
+    return once(_text_lines(spark, folder).withColumn("rows", rows), "rows").select(*LINE_KEY, F.posexplode("rows").alias("match_index", "row"))
+
+
+def render_fields_job(
+    spark: SparkSession, folder: str, alias: str = "metrics_tsv", *, regexp: str | None = None,
+    headers: Sequence[tuple[str, str]] | None = None,
+) -> DataFrame:
+    """Per line, match and header: the header's template filled from the match; by default those of the alias's rule."""
+    rule = _rule(spark, folder, alias, regexp=regexp, headers=headers)
+    headers = list(rule.headers or ())
     per_header = F.array(
         *[F.struct(F.lit(name).alias("header"), F.col("row").getField(name).alias("value")) for name, _ in headers]
     )
-    return per_match.select(*LINE_KEY, "match_index", F.inline(per_header))
+    return _matches(spark, folder, rule, headers).select(*LINE_KEY, "match_index", F.inline(per_header))
 
 
-def join_groups_job(spark: SparkSession, folder: str, alias: str = "metrics_csv") -> DataFrame:
+def join_groups_job(
+    spark: SparkSession, folder: str, alias: str = "metrics_csv", *, regexp: str | None = None,
+    headers: Sequence[tuple[str, str]] | None = None, join_delimiter: str | None = None,
+) -> DataFrame:
     """One CSV body per line with a match: header row, then a row per match."""
-    rule = _joined_rule(spark, folder, alias)
+    rule = _rule(spark, folder, alias, regexp=regexp, headers=headers, join_delimiter=join_delimiter)
     body = extract.join_groups("line", rule.regexp, list(rule.headers or ()), rule.delimiter)
-    return _text_lines(spark, folder).select(*LINE_KEY, body.alias("body")).where(F.col("body").isNotNull())
+    return once(_text_lines(spark, folder).withColumn("body", body), "body").where(F.col("body").isNotNull())
 
 
-def extract_records_job(spark: SparkSession, folder: str, alias: str = "metrics_tsv") -> DataFrame:
+def extract_records_job(
+    spark: SparkSession, folder: str, alias: str = "metrics_tsv", *, regexp: str | None = None,
+    headers: Sequence[tuple[str, str]] | None = None,
+) -> DataFrame:
     """A row per match and a column per header (sorted by name)."""
-    rule = _joined_rule(spark, folder, alias)
+    rule = _rule(spark, folder, alias, regexp=regexp, headers=headers)
     headers = sorted(rule.headers or (), key=lambda h: h[0])
-    rows = extract.render_matches("line", rule.regexp, headers)
-    exploded = _text_lines(spark, folder).select(*LINE_KEY, F.posexplode(rows).alias("match_index", "row"))
-    return exploded.select(*LINE_KEY, "match_index", *[F.col("row").getField(n).alias(n) for n, _ in headers])
+    return _matches(spark, folder, rule, headers).select(*LINE_KEY, "match_index", *[F.col("row").getField(n).alias(n) for n, _ in headers])
 
 
-def extract_timestamp_job(spark: SparkSession, folder: str, alias: str = "gw_fix") -> DataFrame:
+def extract_timestamp_job(spark: SparkSession, folder: str, alias: str = "gw_fix", *, timestamp_regexp: str | None = None) -> DataFrame:
     """Raw time text of each distinct line: first match of the time regex."""
-    rule = _joined_rule(spark, folder, alias)
+    rule = _rule(spark, folder, alias, timestamp_regexp=timestamp_regexp)
     raw = timestamps.find_timestamp("line", rule.timestamp_regexp)
-    return distinct_lines(spark, folder).select(
-        *LINE_KEY, raw.alias("raw_ts")
-    ).withColumn("found", F.col("raw_ts").isNotNull())
+    return once(tables.log_lines(spark, folder).withColumn("raw_ts", raw), "raw_ts").withColumn("found", F.col("raw_ts").isNotNull())
 
 
 def _raw_times(spark: SparkSession, folder: str, rule: Rule) -> DataFrame:
-    routed = routing.route_files(distinct_lines(spark, folder), [rule])
+    routed = routing.route_files(tables.log_lines(spark, folder), [rule])
     raw = timestamps.find_timestamp("line", rule.timestamp_regexp)
-    return routed.select(*LINE_KEY, raw.alias("raw_ts")).where(F.col("raw_ts").isNotNull())
+    return once(routed.withColumn("raw_ts", raw), "raw_ts").where(F.col("raw_ts").isNotNull())
 
 
 def parse_timestamp_job(spark: SparkSession, folder: str, alias: str = "gw_fix") -> DataFrame:
     """Raw times of an alias's lines read as local date-times, nanoseconds kept."""
-    rule = _joined_rule(spark, folder, alias)
+    rule = _rule(spark, folder, alias)
     local = timestamps.local_nanos("raw_ts", rule.timestamp_format)
     return _raw_times(spark, folder, rule).select(
         *LINE_KEY, "raw_ts", local.alias("local_ns")
@@ -168,7 +188,7 @@ def parse_timestamp_job(spark: SparkSession, folder: str, alias: str = "gw_fix")
 
 def apply_zone_job(spark: SparkSession, folder: str, alias: str = "app_events") -> DataFrame:
     """Local times of an alias's lines turned into instants at its zone."""
-    rule = _joined_rule(spark, folder, alias)
+    rule = _rule(spark, folder, alias)
     ns = timestamps.parse_nanos("raw_ts", rule.timestamp_format, rule.timestamp_zone)
     return (
         _raw_times(spark, folder, rule)

@@ -153,16 +153,18 @@ def run_read_logs(
     now=DEFAULT_NOW,
     start: DataFrame | None = None,
     invalid_utf8: DataFrame | None = None,
+    reject_mode: str = "quarantine",
 ) -> dict[str, str]:
     """Run the batch job and write its tables under ``out_dir``.
 
     ``start`` (session_alias, start) continues each stream's numbering.  Invalid rules are reported (run events) and left out before any line is
     read.  Tables: ``messages`` (partitioned by book and alias), ``rejects``,
     ``corrupted_sources`` and ``run_events``.  Every table is overwritten, so a
-    rerun over the same input leaves the same tables.
+    rerun over the same input leaves the same tables.  With ``reject_mode`` ``fail``
+    a line that fails parsing stops the run before anything is written.
     """
     verdicts = check_rules(rules_df)
-    result = read_logs(lines, rules_df, book=book, now=now, start=start)
+    result = read_logs(lines, rules_df, book=book, now=now, start=start, reject_mode=reject_mode)
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("messages", "rejects", "corrupted_sources", "run_events")}
     write_table(result.messages, paths["messages"], ["book", "session_alias"])
     write_table(result.rejects, paths["rejects"])
