@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions.timestamps import instant_nanos
 from tidelog.operators import errors as err_ops
@@ -107,12 +108,12 @@ class FolderStreamJob:
         return spark.read.parquet(self.path("messages")).select(*MESSAGE_COLUMNS)
 
 
+def start_folder_stream(job: FolderStreamJob, stream: DataFrame, checkpoint: str, every: str | None = "5 seconds") -> StreamingQuery:
+    """Look for new files at an interval until the returned query is stopped; without one, take those there are and stop."""
+    writer = stream.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
 def run_folder_stream(job: FolderStreamJob, stream: DataFrame, checkpoint: str) -> None:
     """Take every file available now, then stop (restart later with the same checkpoint)."""
-    query = (
-        stream.writeStream.foreachBatch(job.process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    start_folder_stream(job, stream, checkpoint, every=None).awaitTermination()
