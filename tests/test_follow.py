@@ -119,6 +119,22 @@ def test_rewritten_file_is_read_again(spark, tmp_path, rules):
     assert [r[4] for r in taken(spark, tmp_path, 2)] == ["1", "3", "2", "4", "5"]
 
 
+def test_grown_file_costs_only_its_new_part(spark, tmp_path, rules):
+    """The middle of what was read is overwritten, which only a reader of the old part would notice."""
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    lines = [f"enter card {n}\n" for n in range(1000, 3000)]
+    put(logs, "door.log", "".join(lines))
+    run(spark, tmp_path, rules)
+    lines[1000] = "enter card 7777\n"[1:].rjust(len(lines[1000]))
+    os.rename(logs / "door.log", logs / "door.1.log")  # renamed as it was, so known by its size and time
+    run(spark, tmp_path, rules)
+    put(logs, "door.1.log", "".join(lines) + "leave card 5\n", age=10)
+    run(spark, tmp_path, rules)
+    rows = taken(spark, tmp_path, 3)
+    assert len(rows) == 2001 and [r for r in rows if r[0] == "door.1.log"] == [("door.1.log", 2001, 2001, "SECOND", "5")]
+
+
 def test_unfinished_run_is_repeated(spark, tmp_path, rules):
     logs = tmp_path / "logs"
     logs.mkdir()
