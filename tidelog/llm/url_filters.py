@@ -18,21 +18,21 @@ from tidelog.llm import tables
 from tidelog.llm.storage import saved
 
 BUCKETS = 4096
-#: The labelled table holds fewer unwanted addresses; each counts for several others.
-UNWANTED_WEIGHT = 5.0
 GRAM_SIZES = (3, 4, 5)
 
 #: Words in hosts and paths of sites to leave out, for the labelled table.
-UNWANTED = ("casino", "poker", "slots", "bets", "betting", "jackpot", "lottery", "pills", "pharma", "viagra", "cheap", "discount", "adult",
-            "porn", "xxx", "sexcam", "escort", "ads", "adserver", "track", "tracker", "click", "popup", "banner", "spam", "farm", "seo",
-            "backlink", "win", "winner", "prize", "free", "loan", "payday", "crypto", "replica", "warez", "torrent", "crack", "keygen")
+UNWANTED = ("poker", "pokerroom", "roulette", "jackpot", "jackpots", "gambling", "gambler", "lottery", "lotto", "slotmachine", "blackjack",
+            "viagra", "cialis", "pharma", "onlinepharma", "steroids", "porn", "porno", "pornstar", "xxx", "xxxvideo", "sexcam", "sexchat",
+            "sexvideo", "escort", "escorts", "hookup", "popup", "popunder", "clickbait", "clicker", "backlink", "backlinks", "payday",
+            "paydayloan", "quickloan", "replica", "replicas", "warez", "torrent", "torrents", "keygen", "keygens", "cracked", "phishing",
+            "malware", "botnet", "giveaway", "prize", "prizes")
 #: Words of ordinary sites.
-ORDINARY = ("news", "weather", "library", "school", "garden", "history", "science", "music", "recipes", "travel", "museum", "health",
-            "sports", "gazette", "institute", "college", "archive", "review", "journal", "forum", "wiki", "docs", "maps", "city", "river",
-            "north", "south", "stone", "bridge", "harbor", "winter", "father", "mother", "thing", "there", "other", "station", "nation",
-            "table", "entry", "thread", "father", "hand", "world", "letter", "number", "street", "village", "kitchen", "theater")
-#: The most common letter pairs of English; names made of them stand for ordinary ones that no list holds.
-LETTER_PAIRS = ("th", "he", "in", "er", "an", "re", "nd", "at", "on", "nt", "ha", "es", "st", "en")
+ORDINARY = ("news", "weather", "library", "school", "garden", "gardening", "history", "science", "music", "recipes", "travel", "museum",
+            "health", "sports", "gazette", "institute", "college", "archive", "archives", "review", "journal", "forum", "wiki", "docs", "maps",
+            "city", "river", "northern", "southern", "stone", "bridge", "harbor", "winter", "station", "national", "international",
+            "education", "information", "association", "foundation", "world", "letters", "street", "village", "kitchen", "theater",
+            "university", "research", "community", "council", "government", "hospital", "engineering", "software", "photography",
+            "architecture", "literature", "language", "teaching", "writing", "weekly", "daily", "observatory", "orchestra", "parliament")
 
 
 class Rule(NamedTuple):
@@ -82,31 +82,27 @@ def gram_buckets(host: Column, path: Column) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """A small table of made-up addresses: ``host, path, label``, 1 for unwanted ones."""
-    ordinary = [*ORDINARY, *(a + b + a for a in LETTER_PAIRS for b in LETTER_PAIRS)]
-    words = lambda some: F.explode(F.lit(list(some)))
-    hosts = lambda some, label: spark.range(1).select(words(some).alias("a"), F.lit(label).alias("label"))
-    both = hosts(UNWANTED, 1).union(hosts(ordinary, 0))
-    following = F.element_at(F.when(F.col("label") == 1, F.lit(list(UNWANTED))).otherwise(F.lit(ordinary)),
-                             F.pmod(F.hash("a"), F.when(F.col("label") == 1, len(UNWANTED)).otherwise(len(ordinary))) + 1)
-    forms = F.array(F.struct(F.concat("a", F.lit(".example.com")), F.lit("/en/1.html")),
-                    F.struct(F.concat(F.lit("www."), "a", F.when(F.col("label") == 1, "-").otherwise(""), following, F.lit(".example.net")), F.lit("/de/2")),
-                    F.struct(F.concat(F.lit("m."), following, F.lit("-"), "a", F.lit(".example.org")), F.lit("/fr/3/")),
-                    F.struct(F.lit("blog.example.com"), F.concat(F.lit("/"), "a", F.lit("/4"))))
-    return both.select("label", F.explode(forms).alias("url")).toDF("label", "url").select(
-        F.col("url.col1").alias("host"), F.col("url.col2").alias("path"), "label")
+    """A small table of made-up addresses: ``word, host, path, label``, 1 for unwanted ones.
+
+    Each word stands in a host alone, beside another of its kind, and in a path.
+    """
+    rows = []
+    for label, words in ((1, UNWANTED), (0, ORDINARY)):
+        for word, other in zip(words, words[7:] + words[:7]):
+            rows += [(word, f"{word}.test", "/", label), (word, f"my-{word}-{other}.test", "/index", label),
+                     (word, f"the{word}.invalid", "/about/us", label), (word, "pages.invalid", f"/{word}/start", label)]
+    return spark.createDataFrame(rows, "word string, host string, path string, label int")
 
 
 def train(labelled: DataFrame) -> tuple[list[float], float]:
     """A weight per bucket and the intercept, from ``host, path, label`` rows of a small table."""
     rows = labelled.select(
-        F.col("label").cast("double"), gram_buckets(F.col("host"), F.col("path")).cast("array<string>").alias("buckets"),
-        F.when(F.col("label") == 1, UNWANTED_WEIGHT).otherwise(1.0).alias("weight"))
+        F.col("label").cast("double"), gram_buckets(F.col("host"), F.col("path")).cast("array<string>").alias("buckets"))
     # bucket numbers are the vocabulary, so a bucket's position in the vector is its number
     vectors = CountVectorizerModel.from_vocabulary(
         [str(b) for b in range(BUCKETS)], inputCol="buckets", outputCol="features").setBinary(True)
     rows = vectors.transform(saved(rows.coalesce(1), "labelled-urls").coalesce(1))
-    model = LogisticRegression(regParam=0.002, standardization=False, maxIter=60, weightCol="weight").fit(rows)
+    model = LogisticRegression(regParam=0.002, standardization=False, maxIter=60).fit(rows)
     return [float(w) for w in model.coefficients], float(model.intercept)
 
 
@@ -126,14 +122,14 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] =
     (the classifier's chance for ``block``).
 
     A null address, or one without ``://``, has an empty host and path; no rule
-    fits it and it is allowed.  Repeated rows
-    get equal verdicts.  An empty table gives an empty result.
+    fits it, and the classifier judges it like any other.  Repeated rows get equal
+    verdicts.  An empty table gives an empty result.
     """
     weights, intercept = train(labelled)
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = parts.withColumn("fit", rule_for(F.col("host"), F.col("path"), rules)).withColumn(
         "score", block_chance(F.col("host"), F.col("path"), weights, intercept))
-    verdict = F.coalesce("fit.verdict", F.when((F.col("score") >= 0.5) & (F.col("host") != ""), "block").otherwise("allow"))
+    verdict = F.coalesce("fit.verdict", F.when(F.col("score") >= 0.5, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"), "score")
 
 
