@@ -9,6 +9,7 @@ from tidelog.operators.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from tidelog.operators.rules import rules_frame
 from tidelog.plans import store
 from tidelog.plans.files import finished_runs
+from tidelog.plans.read_logs import run_read_logs
 
 RULE = {"alias": "till", "path_filter": r"till.*\.log", "regexp": r"sold (\w*)", "groups": [1],
         "timestamp_regexp": r"^\S+", "timestamp_format": "yyyy-MM-dd", "timestamp_zone": "UTC"}
@@ -134,3 +135,29 @@ def test_upkeep_keeps_late_messages_and_the_last_of_each_stream(spark, folder, t
     assert rows_of(first) == expected
     assert rows_of(store.maintain_store(spark, first, path, "2024-03-08T00:00:00Z")) == expected
     assert store.current_version(spark, path) == 2
+
+
+def test_rejected_lines_are_parsed_again(spark, folder, tmp_path, monkeypatch):
+    path, waiting = str(tmp_path / "all"), str(tmp_path / "waiting")
+    lines = spark.read.parquet(f"{folder}/log_lines.parquet").union(spark.createDataFrame(
+        [("till.log", 7, "later sold figs"), ("till.log", 8, "soon sold rice"), ("door.log", 1, "then sold out")], "a string, b long, c string"))
+    door = RULE | {"alias": "door", "path_filter": "door.log"}
+    found = run_read_logs(spark, lines, rules_frame(spark, [RULE, door]), path)
+    store.quarantine(spark.read.parquet(found["rejects"]), waiting)
+    stored = lambda: sorted((r.session_alias, r.sequence, r.line_pos, r.body) for r in spark.read.schema(MESSAGE_SCHEMA).parquet(found["messages"]).collect())
+    left = lambda: sorted((r.session_alias, r.line_pos, r.line, r.error_kind) for r in store.quarantined(spark, waiting).collect())
+    before, rejected = stored(), left()
+    assert [r[:2] for r in rejected] == [("door", 1), ("till", 5), ("till", 7), ("till", 8)]
+    retry = lambda *rules: store.retry_rejects(spark, found["messages"], waiting, rules_frame(spark, list(rules))).collect()
+    assert retry(RULE, door) == [] and (stored(), left()) == (before, rejected)
+
+    # lines of this alias no longer need a time, and the other one has no valid rule
+    corrected = {k: v for k, v in RULE.items() if not k.startswith("timestamp")}
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "quarantine", lambda *_: 1 / 0)  # stopped after the messages were stored
+        with pytest.raises(ZeroDivisionError):
+            retry(corrected, door | {"regexp": "("})
+    after = stored()
+    assert [r for r in after if r not in before] == [("till", 6, 5, "nuts"), ("till", 7, 7, "figs"), ("till", 8, 8, "rice")]
+    assert retry(corrected, door | {"regexp": "("}) == []
+    assert stored() == after and left() == rejected[:1]

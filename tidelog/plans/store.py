@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from tidelog.functions.timestamps import instant_nanos, ts_from_nanos
 from tidelog.operators.batching import batch_messages
 from tidelog.operators.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from tidelog.operators.parse import parse_lines, split_rejects
 from tidelog.operators.positions import STREAM, last_positions, stream_starts
 from tidelog.operators.rules import load_rules
 from tidelog.operators.sequence import fix_timestamps
 from tidelog.operators.sizing import broadcast_if_small
 from tidelog.plans.files import finished_runs, read_logs_incremental, stored_progress, write_appended_offsets, write_run
-from tidelog.plans.read_logs import DEFAULT_BOOK, DEFAULT_NOW, read_logs, write_table
+from tidelog.plans.read_logs import (DEFAULT_BOOK, DEFAULT_NOW, REJECT_COLUMNS, number_messages, read_logs, unique_parsed,
+                                     write_table)
 from tidelog.session import work_dir
 from tidelog.sources import tables
 
@@ -163,6 +165,47 @@ def current_version(spark: SparkSession, store: str) -> int:
         return 0
 
 
+def quarantine(rejects: DataFrame, folder: str) -> None:
+    """Write rejected lines as the next version of those in ``folder``; it counts once its row stands in ``versions``."""
+    spark = rejects.sparkSession
+    version = current_version(spark, folder) + 1
+    write_table(rejects.select(*REJECT_COLUMNS), f"{folder}/lines/version={version}")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{folder}/versions")
+
+
+def quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected lines that still wait in ``folder``."""
+    return spark.read.parquet(f"{folder}/lines/version={current_version(spark, folder)}")
+
+
+def retry_rejects(
+    spark: SparkSession, store: str, rejected: str, rules_df: DataFrame, *, book: str = DEFAULT_BOOK, now=DEFAULT_NOW,
+) -> DataFrame:
+    """Parse quarantined lines by corrected rules and add their messages to ``store``; gives these messages.
+
+    ``store`` is partitioned by book and alias and keeps file and line of each
+    message; its rows stay as they are, and numbers go on after them.  The log
+    files are not needed.  Lines that fail again stay in ``rejected`` with their
+    new error, as do those of aliases without a valid rule.
+
+    Lines leave ``rejected`` after their messages are stored.  If a run stops in
+    between, the next one finds their messages in the store and adds none twice.
+    """
+    rules, line = load_rules(rules_df), ["session_alias", "file_name", "line_pos"]
+    rejects, stored = quarantined(spark, rejected), spark.read.schema(MESSAGE_SCHEMA).parquet(store).where(F.col("book") == book)
+    has_rule = F.col("session_alias").isin([rule.alias for rule in rules])
+    waiting = rejects.where(has_rule).select(*line, "line")
+    settled = stored.select(*line).join(broadcast_if_small(waiting.select(*line).distinct()), line, "left_semi").distinct()
+    good, failed = split_rejects(unique_parsed(parse_lines(waiting.join(settled, line, "left_anti"), rules)))
+    start = stored.groupBy("session_alias").agg(F.max("sequence").alias("start"))
+    path = work_dir(spark, "retried")
+    write_table(number_messages(good, book, instant_nanos(now), start, deduplicated=True), path)
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    messages.write.mode("append").partitionBy(*STREAM).parquet(store)
+    quarantine(failed.select(*REJECT_COLUMNS).unionByName(rejects.where(~has_rule).select(*REJECT_COLUMNS)), rejected)
+    return messages.select(*MESSAGE_COLUMNS)
+
+
 def maintain_store(spark: SparkSession, stored: DataFrame, store: str, keep_from) -> DataFrame:
     """Write a new version of a message store without expired and repeated messages; gives its messages.
 
