@@ -135,7 +135,7 @@ def follow_log_folder(
     to_read = changed.select("path", "file_name", (F.col("length") + waits.cast("int")).alias("size")).distinct()
     lines = read_from(to_read.join(starts, "file_name", "left").fillna(0, ["first", "lines_before"]))
     lines = hold_open_tail(lines, files, rules, started, int(still_seconds * 1e9)).withColumn("line", F.make_valid_utf8("line"))
-    hashes = line_hashes(lines)
+    hashes = materialize(line_hashes(lines))  # read several times, unlike the texts
     free = free.join(continued.select(F.col("old_name").alias("file_name")), "file_name", "left_anti")
     known = known_starts(hashes.join(continued.select("file_name"), "file_name", "left_anti"), free)
     messages, rejects = messages_after(
