@@ -17,27 +17,32 @@ def tokens(text):
 
 
 def brute(rows, learned):
-    words, pairs = Counter(), Counter()
+    runs = Counter()
     for i, text in rows:
         if i in learned:
-            words.update(tokens(text))
-            pairs.update(zip(tokens(text), tokens(text)[1:]))
+            own = tokens(text)
+            runs.update(tuple(own[at:at + size]) for size in (1, 2, 3) for at in range(len(own) - size + 1))
+    words = {run[0]: count for run, count in runs.items() if len(run) == 1}
     n, once = sum(words.values()), sum(c == 1 for c in words.values())
-    root = lambda w: (1 - once / n) * words[w] / n if words[w] else once / n
+
+    def chance(run):
+        if len(run) == 1:
+            return (1 - once / n) * runs[run] / n if runs[run] else once / n
+        return (runs[run] + 2 * chance(run[1:])) / (runs[run[:-1]] + 2)
+
     results = {}
     for i, text in rows:
-        state, score, base = 0, 0.0, 0.0
-        for w in tokens(text):
-            base += math.log10((words[w] + 0.5) / (n + 0.5 * (len(words) + 1)))
-            score += math.log10(root(w) if state == 0 else (pairs[state, w] + 2 * root(w)) / (words[state] + 2))
-            state = w
-        results[i] = (len(tokens(text)), sum(words[w] > 0 for w in tokens(text)), n, base, score)
+        own = tokens(text)
+        base = sum(math.log10((runs[w,] + 0.5) / (n + 0.5 * (len(words) + 1))) for w in own)
+        score = sum(math.log10(chance(tuple(own[max(0, at - 2):at + 1]))) for at in range(len(own)))
+        results[i] = (len(own), sum(runs[w,] > 0 for w in own), n, base, score)
     return results
 
 
-@pytest.mark.parametrize("block_bytes", [16 << 20, 200])
-def test_equals_plain_counting(spark, monkeypatch, block_bytes):
+@pytest.mark.parametrize("block_bytes, fan", [(16 << 20, 8192), (20_000, 8192), (20_000, 2)])
+def test_equals_plain_counting(spark, monkeypatch, block_bytes, fan):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(language_model, "FAN", fan)
     rows = [(i, f"The cat {i % 7} sat on the mat {i % 3} and saw CAT {i}") for i in range(60)]
     rows += [(60, None), (61, ""), (62, " \n"), (63, "the " * 9000), (64, "x" * 50_000), (65, "ünseen Ünseen"), (66, rows[0][1])]
     learned = {i for i, _ in rows if i % 4}

@@ -1,29 +1,34 @@
 """Scoring texts with a weighted backoff automaton learned from all documents.
 
-The model is a smoothed word-pair model.  Its automaton has a root and one
-state for every word seen in training.  A seen pair is an arc from the first
-word's state; any other word is reached over the state's failure arc to the
-root, whose arcs are the single words.  With ``c`` the training counts, ``n``
-the training tokens and ``h`` the words seen once:
+The automaton has a root and one state for every run of one or two words seen in
+training.  A seen run of up to three words is an arc: it leaves the state of all
+its words but the last and carries the chance of the last.  A word without an arc
+is looked for over the state's failure arc, which leads to the state without the
+first word, down to the root.  With ``c`` the training counts, ``n`` the training
+tokens and ``h`` the words seen once:
 
 * root arc of a word: ``(1 - h/n) * c(w) / n``; all unseen words share ``h/n``,
   which is kept between one token's share and a half;
-* arc of a pair: ``(c(v w) + PRIOR * root(w)) / (c(v) + PRIOR)``;
-* failure arc of a state: ``PRIOR / (c(v) + PRIOR)``.
+* arc of a longer run: ``(c(run) + PRIOR * arc(run without its first word)) / (c(state) + PRIOR)``;
+* failure arc of a state: ``PRIOR / (c(state) + PRIOR)``.
 
 One pass over a text carries the state from word to word and adds up
-logarithms.  The end of a text is a token like any other; it leads to the root.
+logarithms.  The end of a text is a token like any other.
 
 The counts grow with the corpus, so they are never gathered in one place.
-Documents are dealt into blocks.  Each block sends its distinct words and pairs
+Documents are dealt into blocks.  Each block sends its distinct words and runs
 once, with their counts in its training texts, to buckets chosen by hash;
-buckets add up the blocks and answer each with the corpus counts of what it
-sent, in the same order.  A block then holds just the part of the automaton
-that its own texts can reach.
+buckets add up the blocks and answer each with the counts of the others.  A block
+then builds just the part of the automaton that its own texts can reach.  Beyond
+``FAN`` blocks, counts are added up in levels: a bucket of some of the blocks
+sends its sums on to buckets with narrower ranges of hashes, so the rows a block
+sends stay bounded however many blocks there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,13 +37,19 @@ from pyspark.sql import functions as F
 from tidelog.llm import tables
 from tidelog.llm.words import mix, segment_sums, slices, word_hashes
 
-#: Text bytes per block; more memory for executors allows larger blocks, which repeat fewer pairs.
+#: Text bytes per block; more memory for executors allows larger blocks, which repeat fewer runs.
 BLOCK_BYTES = 8 << 20
-#: How many observations the root's opinion counts for in every state.
+#: Most rows that a block or bucket sends at a time.
+FAN = 8192
+#: How many observations the shorter state's opinion counts for in every state.
 PRIOR = 2.0
+#: A run shares its hash with a stranger at most once in 2 to this power; words always have 64 bits.
+SPARE_BITS = 20
 
 END = np.uint64(0x5851F42D4C957F2D)
-_PAIR = np.uint64(0xDA942042E4DD58B5)
+_RUN = np.uint64(0xDA942042E4DD58B5)
+_SENT = "width int, sender long, span long, part long, grams binary, counts binary"
+_ANSWER = "width int, sender long, span long, part long, others binary"
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -51,99 +62,170 @@ def _unpacked(planes: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
 
 
+def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate(parts) if parts else np.zeros(0, kind)
+
+
+def _parts(grams: np.ndarray, counts: np.ndarray, width: int, sender: int, span: int, spans: int, fan: int) -> pa.Table:
+    """Sorted hashes of ``width`` bits in the given one of ``spans`` equal ranges, cut into up to ``fan`` rows by narrower ranges."""
+    limits = np.array([((span * fan + part) << width) // (spans * fan) for part in range(1, fan)], np.uint64)
+    cuts = np.concatenate([[0], np.searchsorted(grams, limits), [len(grams)]])
+    filled = np.flatnonzero(np.diff(cuts))
+    ranges = [slice(cuts[i], cuts[i + 1]) for i in filled]
+    same = lambda value, kind: pa.array(np.full(len(filled), value), kind)
+    return pa.table({
+        "width": same(width, pa.int32()), "sender": same(sender, pa.int64()), "span": same(span, pa.int64()), "part": pa.array(filled, pa.int64()),
+        "grams": pa.array([_packed(np.diff(grams[r], prepend=np.uint64(0))) for r in ranges], pa.binary()),
+        "counts": pa.array([_packed(counts[r]) for r in ranges], pa.binary())})
+
+
+def _added_up(sent: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The distinct hashes of all rows and their sums; each row's own places among them and its own counts."""
+    grams = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in sent.column("grams").to_pylist()]
+    counts = [_unpacked(x, np.int64) for x in sent.column("counts").to_pylist()]
+    distinct, place = np.unique(_joined(grams, np.uint64), return_inverse=True)
+    sums = np.zeros(len(distinct), np.int64)
+    np.add.at(sums, place, _joined(counts, np.int64))
+    return distinct, sums, np.split(place, np.cumsum([len(g) for g in grams])[:-1]), counts
+
+
+def _answers(sent: pa.Table, sums: np.ndarray, places: list[np.ndarray], counts: list[np.ndarray]) -> pa.Table:
+    others = [_packed(sums[place] - own) for place, own in zip(places, counts)]
+    return sent.select(["width", "sender", "span", "part"]).append_column("others", pa.array(others, pa.binary()))
+
+
+def _answer(sent: pa.Table) -> pa.Table:
+    _, sums, places, counts = _added_up(sent)
+    return _answers(sent, sums, places, counts)
+
+
+def _counts_of_others(answers: pa.Table, width: int) -> np.ndarray:
+    answers = answers.filter(pa.array(answers.column("width").to_numpy() == width)).sort_by("part")
+    return _joined([_unpacked(x, np.int64) for x in answers.column("others").to_pylist()], np.int64)
+
+
+def _answer_after(sent: pa.Table, answers: pa.Table) -> pa.Table:
+    _, sums, places, counts = _added_up(sent)
+    return _answers(sent, sums + _counts_of_others(answers, sent.column("width")[0].as_py()), places, counts)
+
+
+def counts_of_others(sent: DataFrame, senders: int, fan: int, spans: int = 1) -> DataFrame:
+    """For each row of hashes and counts, how often all other senders counted the same hashes.
+
+    Up to ``fan`` senders are added up at once.  More of them are added up in
+    groups of ``fan``, whose sums are sent on as if each group were a sender.
+    """
+    sent = sent.withColumn("group", F.floor(F.col("sender") / fan)).withColumn("place", F.col("span") * fan + F.col("part"))
+    received = sent.groupBy("width", "group", "place")
+    if senders <= fan:
+        return received.applyInArrow(_answer, _ANSWER)
+
+    def forward(rows: pa.Table) -> pa.Table:
+        grams, sums, _, _ = _added_up(rows)
+        width, group, place = (rows.column(c)[0].as_py() for c in ("width", "group", "place"))
+        return _parts(grams, sums, width, group, place, spans * fan, fan)
+
+    answers = counts_of_others(received.applyInArrow(forward, _SENT), -(-senders // fan), fan, spans * fan)
+    return received.cogroup(answers.groupBy("width", "sender", "span")).applyInArrow(_answer_after, _ANSWER)
+
+
 class Block:
-    """The tokens of one block's texts and its distinct words and pairs, ordered by hash."""
+    """The tokens of one block's texts and its distinct words and runs of two and three words, ordered by hash.
+
+    Words and runs are numbered together, words first.
+    """
 
-    def __init__(self, texts: pa.ChunkedArray, buckets: int):
-        parts = [word_hashes(part) for _, part in slices(texts)]
-        words = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.uint64)
-        self.lengths = (np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, np.int64)) + 1
+    def __init__(self, docs: pa.Table, width: int):
+        parts = [word_hashes(part) for _, part in slices(docs.column("text"))]
+        self.lengths = _joined([p[1] for p in parts], np.int64) + 1
         ends = np.cumsum(self.lengths) - 1
-        tokens = np.full(len(words) + len(ends), END, np.uint64)
+        tokens = np.full(self.lengths.sum(), END, np.uint64)
         is_word = np.ones(len(tokens), bool)
         is_word[ends] = False
-        tokens[is_word] = words
-        #: whether a token has a word before it, so that the pass is in that word's state
-        self.follows = np.ones(len(tokens), bool)
-        self.follows[(ends - self.lengths + 1)] = False
-        pairs = mix(tokens[1:] + mix(tokens[:-1] ^ _PAIR))[self.follows[1:]]
-        self.grams, place = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
-        self.word_at, self.pair_at = place[:len(tokens)], place[len(tokens):]
-        # equal shares of the hash range, in order: a bucket's part is one slice
-        limits = (np.arange(1, buckets, dtype=object) * (1 << 64) // buckets).astype(np.uint64)
-        self.cuts = np.concatenate([[0], np.searchsorted(self.grams, limits), [len(self.grams)]])
-
-    def counts(self, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each word or pair occurs in the texts to learn from, and which ones are words."""
-        learning = np.repeat(learn, self.lengths)
-        counts = np.bincount(self.word_at[learning], minlength=len(self.grams))
-        counts += np.bincount(self.pair_at[learning[self.follows]], minlength=len(self.grams))
-        is_word = np.zeros(len(self.grams), bool)
-        is_word[self.word_at] = True
-        return counts, is_word
-
-    def scores(self, counts: np.ndarray, tokens: int, distinct: int, once: int) -> dict[str, np.ndarray]:
-        """Per text: the automaton's log10 probability, the plain word model's, and known tokens."""
-        seen = counts[self.word_at].astype(np.float64)
-        plain = np.log10((seen + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        unseen = max(once, 1) / max(tokens + (once == 0), 1)
-        root = np.where(seen > 0, (1 - min(unseen, 0.5)) * seen / max(tokens, 1), min(unseen, 0.5) if tokens else 1.0)
-        # the state a token is read in: that of the word before it, if training had it
-        state = seen[:-1][self.follows[1:]]
-        arc = counts[self.pair_at]
-        chance = root.copy()
-        chance[self.follows] = (arc + PRIOR * root[self.follows]) / (state + PRIOR)
-        return {"n_known": segment_sums((seen > 0).astype(np.int64), self.lengths),
-                "base_score": segment_sums(plain, self.lengths), "score": segment_sums(np.log10(chance), self.lengths)}
-
-
-def _send(buckets: int):
-    def run(docs: pa.Table) -> pa.Table:
-        block = Block(docs.column("text"), buckets)
-        counts, is_word = block.counts(docs.column("learn").to_numpy(zero_copy_only=False))
-        # the lowest bit tells words from pairs
-        counts = counts.astype(np.uint64) << np.uint64(1) | is_word
-        spans = list(zip(block.cuts[:-1], block.cuts[1:]))
-        return pa.table({
-            "bucket": pa.array(np.arange(buckets)), "block": pa.array(np.full(buckets, docs.column("block")[0].as_py())),
-            "grams": pa.array([_packed(np.diff(block.grams[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
-            "counts": pa.array([_packed(counts[a:b]) for a, b in spans], pa.binary())})
-    return run
+        tokens[is_word] = _joined([p[0] for p in parts], np.uint64)
+        #: how many tokens of its text stand before each token
+        before = np.arange(len(tokens)) - np.repeat(ends - self.lengths + 1, self.lengths)
+        self.second, self.third = np.flatnonzero(before >= 1), np.flatnonzero(before >= 2)
+        pairs = np.zeros(len(tokens), np.uint64)
+        pairs[1:] = mix(tokens[1:] + mix(tokens[:-1] ^ _RUN))
+        triples = mix(tokens[self.third] + mix(pairs[self.third - 1] ^ _RUN))
+        self.width = width
+        self.words, self.word_at = np.unique(tokens, return_inverse=True)
+        self.runs, place = np.unique(np.concatenate([pairs[self.second], triples]) >> np.uint64(64 - width), return_inverse=True)
+        place += len(self.words)
+        self.pair_at = np.zeros(len(tokens), np.int64)
+        self.pair_at[self.second] = place[:len(self.second)]
+        self.triple_at = place[len(self.second):]
+        learning = np.repeat(docs.column("learn").to_numpy(zero_copy_only=False), self.lengths)
+        self.counts = np.zeros(len(self.words) + len(self.runs), np.int64)
+        for at, tokens_at in ((self.word_at, slice(None)), (self.pair_at[self.second], self.second), (self.triple_at, self.third)):
+            self.counts += np.bincount(at[learning[tokens_at]], minlength=len(self.counts))
 
+    def parts(self, number: int, fan: int) -> pa.Table:
+        cut = len(self.words)
+        return pa.concat_tables([_parts(self.words, self.counts[:cut], 64, number, 0, 1, fan),
+                                 _parts(self.runs, self.counts[cut:], self.width, number, 0, 1, fan)])
 
-def _answer(sent: pa.Table) -> pa.Table:
-    """Corpus counts of what each block sent to this bucket, and the bucket's share of the corpus figures."""
-    grams = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in sent.column("grams").to_pylist()]
-    counts = np.concatenate([_unpacked(x, np.uint64) for x in sent.column("counts").to_pylist()])
-    distinct, place = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, place, (counts >> np.uint64(1)).astype(np.int64))
-    is_word = np.zeros(len(distinct), bool)
-    is_word[place[(counts & np.uint64(1)).astype(bool)]] = True
-    words = totals[is_word]
-    ends = np.cumsum([len(g) for g in grams])
-    each = [totals[place[end - len(g):end]] for g, end in zip(grams, ends)]
-    return pa.table({
-        "block": sent.column("block"), "bucket": sent.column("bucket"), "totals": pa.array([_packed(x) for x in each], pa.binary()),
-        **{name: pa.array(np.full(len(each), value)) for name, value in
-           (("tokens", words.sum()), ("distinct", (words > 0).sum()), ("once", (words == 1).sum()))}})
 
+class Automaton:
+    """The part of the corpus automaton that a block's texts can reach: a state and an arc for each of its words and runs."""
+
+    def __init__(self, block: Block, counts: np.ndarray, tokens: int, once: int):
+        second, third, words = block.second, block.third, len(block.words)
+        self.counts = counts
+        #: the state that a run's arc leaves, and the run that its failure arc leads to
+        self.state, self.shorter = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
+        self.state[block.pair_at[second]], self.shorter[block.pair_at[second]] = block.word_at[second - 1], block.word_at[second]
+        self.state[block.triple_at], self.shorter[block.triple_at] = block.pair_at[third - 1], block.pair_at[third]
+        self.failure = np.log10(PRIOR / (counts + PRIOR))
+        unseen = min(max(once, 1) / max(tokens + (once == 0), 1), 0.5)
+        chance = np.zeros(len(counts))
+        chance[:words] = np.where(counts[:words] > 0, (1 - unseen) * counts[:words] / max(tokens, 1), unseen if tokens else 1.0)
+        for runs in (block.pair_at[second], block.triple_at):
+            runs = runs[counts[runs] > 0]
+            chance[runs] = (counts[runs] + PRIOR * chance[self.shorter[runs]]) / (counts[self.state[runs]] + PRIOR)
+        self.arc = np.log10(chance, out=np.zeros(len(chance)), where=chance > 0)
+        self.words = words
+
+    def walk(self, runs: np.ndarray) -> np.ndarray:
+        """What each token adds to its text's score, given the longest run that ends in it.
+
+        Tokens without an arc go over failure arcs until they have one; the root has one for every word.
+        """
+        runs, score = runs.copy(), np.zeros(len(runs))
+        lost = np.flatnonzero((self.counts[runs] == 0) & (runs >= self.words))
+        while len(lost):
+            score[lost] += self.failure[self.state[runs[lost]]]
+            runs[lost] = self.shorter[runs[lost]]
+            lost = lost[(self.counts[runs[lost]] == 0) & (runs[lost] >= self.words)]
+        return score + self.arc[runs]
 
-def _score(buckets: int):
+
+def _score(width: int, tokens: int, distinct: int, once: int):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(docs.column("text"), buckets)
-        answers = answers.sort_by("bucket")
-        counts = np.concatenate([_unpacked(x, np.int64) for x in answers.column("totals").to_pylist()])
-        tokens, distinct, once = (int(answers.column(c).to_numpy().sum()) for c in ("tokens", "distinct", "once"))
-        results = block.scores(counts, tokens, distinct, once)
-        return pa.table({"doc_id": docs.column("doc_id"), "learn": docs.column("learn"), "n_tokens": pa.array(block.lengths),
-                         "n_known": pa.array(results["n_known"]), "train_tokens": pa.array(np.full(len(docs), tokens)),
-                         "base_score": pa.array(results["base_score"]), "score": pa.array(results["score"])})
+        block = Block(docs, width)
+        counts = block.counts + np.concatenate([_counts_of_others(answers, 64), _counts_of_others(answers, width)])
+        longest = block.word_at.copy()
+        longest[block.second] = block.pair_at[block.second]
+        longest[block.third] = block.triple_at
+        seen = counts[block.word_at]
+        plain = np.log10((seen + 0.5) / (tokens + 0.5 * (distinct + 1)))
+        return pa.table({
+            "doc_id": docs.column("doc_id"), "learn": docs.column("learn"), "n_tokens": pa.array(block.lengths),
+            "n_known": pa.array(segment_sums((seen > 0).astype(np.int64), block.lengths)),
+            "train_tokens": pa.array(np.full(len(docs), tokens, np.int64)), "base_score": pa.array(segment_sums(plain, block.lengths)),
+            "score": pa.array(segment_sums(Automaton(block, counts, tokens, once).walk(longest), block.lengths))})
     return run
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, counts = np.unique(_joined([word_hashes(part)[0] for _, part in slices(batch.column("text"))], np.uint64), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(words, END).view(np.int64)), pa.array(np.append(counts, len(batch)))], names=["word", "n"])
+
+
 def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
-    """Log probabilities of whole texts under a word-pair model of those marked by ``learn``.
+    """Log probabilities of whole texts under a model of runs of up to three words of those marked by ``learn``.
 
     Takes ``doc_id`` and ``text`` and gives a row for each input row: ``doc_id,
     learn, n_tokens`` (words and one end), ``n_known`` (tokens seen in
@@ -157,12 +239,15 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), "text")
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
+    words = docs.where("learn").select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
+    tokens, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    blocks, width = size // BLOCK_BYTES + 1, min(63, SPARE_BITS + size.bit_length())
+    fan = min(blocks, FAN)
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    answers = (docs.groupBy("block").applyInArrow(_send(blocks), "bucket long, block long, grams binary, counts binary")
-               .groupBy("bucket").applyInArrow(_answer, "block long, bucket long, totals binary, tokens long, distinct long, once long"))
-    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score(blocks), "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    sent = docs.groupBy("block").applyInArrow(lambda rows: Block(rows, width).parts(rows.column("block")[0].as_py(), fan), _SENT)
+    return docs.groupBy("block").cogroup(counts_of_others(sent, blocks, fan).groupBy("sender")).applyInArrow(
+        _score(width, tokens, distinct, once),
+        "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
