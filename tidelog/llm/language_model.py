@@ -38,7 +38,7 @@ from tidelog.llm import tables
 from tidelog.llm.words import mix, segment_sums, slices, word_hashes
 
 #: Text bytes per block; more memory for executors allows larger blocks, which repeat fewer runs.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 #: Most rows that a block or bucket sends at a time.
 FAN = 8192
 #: How many observations the shorter state's opinion counts for in every state.
@@ -53,19 +53,31 @@ _ANSWER = "width int, sender long, span long, part long, others binary"
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Integers as planes of equal bytes, so that the shuffle's compression finds the empty ones."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """The number of 64-bit integers and their compressed bytes, all lowest ones first, so that empty ones cost nothing."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _unpacked(planes: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(memoryview(packed)[8:], 8 * int.from_bytes(packed[:8], "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).reshape(-1)
 
 
 def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, kind)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted values without repeats, and each value's place among them in half the memory of a usual index."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    place = np.empty(len(values), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return values[new], place
+
+
 def _parts(grams: np.ndarray, counts: np.ndarray, width: int, sender: int, span: int, spans: int, fan: int) -> pa.Table:
     """Sorted hashes of ``width`` bits in the given one of ``spans`` equal ranges, cut into up to ``fan`` rows by narrower ranges."""
     limits = np.array([((span * fan + part) << width) // (spans * fan) for part in range(1, fan)], np.uint64)
@@ -83,7 +95,7 @@ def _added_up(sent: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray],
     """The distinct hashes of all rows and their sums; each row's own places among them and its own counts."""
     grams = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in sent.column("grams").to_pylist()]
     counts = [_unpacked(x, np.int64) for x in sent.column("counts").to_pylist()]
-    distinct, place = np.unique(_joined(grams, np.uint64), return_inverse=True)
+    distinct, place = _distinct(_joined(grams, np.uint64))
     sums = np.zeros(len(distinct), np.int64)
     np.add.at(sums, place, _joined(counts, np.int64))
     return distinct, sums, np.split(place, np.cumsum([len(g) for g in grams])[:-1]), counts
@@ -143,17 +155,20 @@ class Block:
         is_word = np.ones(len(tokens), bool)
         is_word[ends] = False
         tokens[is_word] = _joined([p[0] for p in parts], np.uint64)
-        #: how many tokens of its text stand before each token
-        before = np.arange(len(tokens)) - np.repeat(ends - self.lengths + 1, self.lengths)
-        self.second, self.third = np.flatnonzero(before >= 1), np.flatnonzero(before >= 2)
+        # how many tokens of its text stand before each token, two at most
+        before = np.full(len(tokens), 2, np.int8)
+        starts = ends - self.lengths + 1
+        before[starts[self.lengths > 1] + 1] = 1
+        before[starts] = 0
+        self.second, self.third = (np.flatnonzero(before >= n).astype(np.int32) for n in (1, 2))
         pairs = np.zeros(len(tokens), np.uint64)
         pairs[1:] = mix(tokens[1:] + mix(tokens[:-1] ^ _RUN))
         triples = mix(tokens[self.third] + mix(pairs[self.third - 1] ^ _RUN))
         self.width = width
-        self.words, self.word_at = np.unique(tokens, return_inverse=True)
-        self.runs, place = np.unique(np.concatenate([pairs[self.second], triples]) >> np.uint64(64 - width), return_inverse=True)
+        self.words, self.word_at = _distinct(tokens)
+        self.runs, place = _distinct(np.concatenate([pairs[self.second], triples]) >> np.uint64(64 - width))
         place += len(self.words)
-        self.pair_at = np.zeros(len(tokens), np.int64)
+        self.pair_at = np.zeros(len(tokens), np.int32)
         self.pair_at[self.second] = place[:len(self.second)]
         self.triple_at = place[len(self.second):]
         learning = np.repeat(docs.column("learn").to_numpy(zero_copy_only=False), self.lengths)
@@ -174,7 +189,7 @@ class Automaton:
         second, third, words = block.second, block.third, len(block.words)
         self.counts = counts
         #: the state that a run's arc leaves, and the run that its failure arc leads to
-        self.state, self.shorter = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
+        self.state, self.shorter = np.zeros(len(counts), np.int32), np.zeros(len(counts), np.int32)
         self.state[block.pair_at[second]], self.shorter[block.pair_at[second]] = block.word_at[second - 1], block.word_at[second]
         self.state[block.triple_at], self.shorter[block.triple_at] = block.pair_at[third - 1], block.pair_at[third]
         self.failure = np.log10(PRIOR / (counts + PRIOR))
