@@ -75,7 +75,7 @@ def test_estimates_are_unbiased_and_bounded():
     units = rng.standard_normal((600, 64))
     units[300:] = units[:300] + 0.3 * units[300:]
     units /= np.linalg.norm(units, axis=1, keepdims=True)
-    guess, bound = similar.estimated_cosines(units)
+    guess, bound = similar.estimated_cosines(*similar.stored_codes(units))
     error = guess - units @ units.T
     np.fill_diagonal(error, 0)
     assert abs(error.mean()) < 0.01

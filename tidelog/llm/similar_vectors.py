@@ -3,17 +3,21 @@
 Unit vectors are turned by a fixed random rotation.  The signs of the turned
 vector are its binary code; the stored correction factor (the inner product of
 code and vector) makes ``code . query / factor`` an unbiased estimate of the
-cosine with a known error bound.
-
-Vectors meet where a few code bits of one of several rotations agree.  Within
-such a group the estimates and their bounds decide which pairs are computed
-exactly, in double precision.  Tasks return one row per vector (its number of
-links and a group label), never the pairs; groups beyond ``TILE`` vectors are
-cut into tiles that are compared two by two.
+cosine with a known error bound.  The query side is the turned vector in one byte
+per number, whose signs are the code, so both are stored once in a quarter of the
+vector's size.
+
+Vectors meet where a few code bits of one of several rotations agree.  Only ids and
+codes are sent there.  The estimates and their bounds decide which pairs stay open;
+only vectors of open pairs are fetched and those pairs computed exactly, in double
+precision.  Tasks return one row per vector (its number of links and a group
+label), never the pairs; groups beyond ``TILE`` vectors are cut into tiles that are
+compared two by two.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -21,11 +25,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidelog.llm import tables
 from tidelog.llm.components import connected_components
 from tidelog.llm.storage import saved
+from tidelog.operators.sizing import broadcast_if_small
 
 #: Vectors that agree on the bits of one table, on average.
 GROUP_ROWS = 512
@@ -33,6 +37,8 @@ GROUP_ROWS = 512
 TILE = 1024
 #: Chance that no table brings together a pair that is just similar enough.
 MISS = 1e-3
+#: Most bytes of codes with open pairs that are sent to all executors; beyond it, vectors are shuffled to them.
+BROADCAST_BYTES = 64 << 20
 #: Width of the confidence bound on an estimate, in standard deviations.
 DEVIATIONS = 4.0
 
@@ -44,6 +50,7 @@ def table_plan(rows: int, similarity: float) -> tuple[int, int]:
     return bits, math.ceil(math.log(MISS) / math.log1p(-agree))
 
 
+@functools.lru_cache(maxsize=64)
 def rotation(size: int, seed: int) -> np.ndarray:
     """A random orthogonal matrix; the same for the same size and seed."""
     turned, corner = np.linalg.qr(np.random.RandomState(seed).standard_normal((size, size)))
@@ -69,38 +76,66 @@ def _units(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _add_keys(bits: int, count: int):
+def stored_codes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Turned unit vectors in steps from -127 to 127, the size of a step, and the correction factor of their signs."""
+    turned = units @ rotation(units.shape[1], 0).T
+    step = np.abs(turned).max(axis=1) / 127
+    steps = np.rint(turned / step[:, None]).astype(np.int8)
+    return steps, step, (_signs(steps) * turned).sum(axis=1)
+
+
+def _signs(steps: np.ndarray) -> np.ndarray:
+    return np.where(steps > 0, 1.0, -1.0) / math.sqrt(steps.shape[1])
+
+
+def _add_codes(bits: int, count: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                keys = table_keys(_units(batch.column("embedding")), bits, count)
+                units = _units(batch.column("embedding"))
+                steps, step, factor = stored_codes(units)
                 offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * count)
+                keys = pa.ListArray.from_arrays(offsets, pa.array(table_keys(units, bits, count).reshape(-1)))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(keys.reshape(-1)))], names=[*batch.schema.names, "keys"])
+                    [batch.column("node"), pa.array([row.tobytes() for row in steps], pa.binary()), pa.array(step), pa.array(factor), keys],
+                    names=["node", "steps", "step", "factor", "keys"])
     return run
 
 
-def estimated_cosines(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cosine estimates of all rows with all codes, and each code's error bound."""
-    size = units.shape[1]
-    turned = units @ rotation(size, 0).T
-    codes = np.where(turned > 0, 1.0, -1.0) / math.sqrt(size)
-    factor = (codes * turned).sum(axis=1)
-    bound = DEVIATIONS * np.sqrt(np.maximum(0, 1 - factor ** 2)) / factor / math.sqrt(max(1, size - 1))
-    return turned @ codes.T / factor, bound
+def estimated_cosines(steps: np.ndarray, step: np.ndarray, factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cosine estimates of all stored vectors with all codes, and each code's error bound."""
+    size = steps.shape[1]
+    rounding = math.sqrt(size) * step.max() / 2
+    bound = (DEVIATIONS * np.sqrt(np.maximum(0, 1 - factor ** 2)) / math.sqrt(max(1, size - 1)) + rounding) / factor
+    return (steps * step[:, None]) @ _signs(steps).T / factor, bound
+
+
+def _open_pairs(table: pa.Table, similarity: float) -> np.ndarray:
+    """Which pairs of a group may be similar enough, by their codes alone."""
+    steps = np.frombuffer(b"".join(table.column("steps").to_pylist()), np.int8).reshape(len(table), -1)
+    guess, bound = estimated_cosines(steps, table.column("step").to_numpy(), table.column("factor").to_numpy())
+    maybe = np.maximum(guess + bound, guess.T + bound[:, None]) >= similarity
+    if table.column("across")[0].as_py():
+        tile = table.column("tile").to_numpy()
+        maybe &= tile[:, None] != tile[None, :]
+    np.fill_diagonal(maybe, False)
+    return maybe
+
+
+def _in_open_pairs(similarity: float):
+    def run(table: pa.Table) -> pa.Table:
+        return table.filter(pa.array(_open_pairs(table, similarity).any(axis=1)))
+    return run
 
 
-def _count_links(similarity: float):
+def _count_links(similarity: float, bits: int, count: int):
     """For each vector of one group: links not seen in an earlier table, and the smallest id linked to it here."""
     def run(table: pa.Table) -> pa.Table:
-        units, keys = _units(table.column("embedding")), _matrix(table.column("keys")).astype(np.int64)
+        units = _units(table.column("embedding"))
+        keys = table_keys(units, bits, count)
         ids, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
-        number, tile = int(table.column("number")[0].as_py()), table.column("tile").to_numpy()
-        guess, bound = estimated_cosines(units)
-        maybe = np.maximum(guess + bound, guess.T + bound[:, None]) >= similarity
-        if table.column("across")[0].as_py():
-            maybe &= tile[:, None] != tile[None, :]
-        a, b = np.nonzero(np.triu(maybe, 1))
+        number = int(table.column("number")[0].as_py())
+        a, b = np.nonzero(np.triu(_open_pairs(table, similarity), 1))
         links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
         pairs_a, pairs_b = [], []
         for at in range(0, len(a), 1 << 17):
@@ -146,17 +181,20 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
     results = []
     for size, rows in sorted((r[0], r[1]) for r in distinct.groupBy(F.size("embedding")).count().collect()):
         bits, count = table_plan(rows, similarity)
-        keyed = distinct.where(F.size("embedding") == size).select("node", "copies", "embedding").mapInArrow(
-            _add_keys(bits, count), distinct.select("node", "copies", "embedding").schema.add("keys", T.ArrayType(T.LongType())))
-        keyed = keyed.select("*", F.posexplode("keys").alias("number", "key"))
+        alike = distinct.where(F.size("embedding") == size).select("node", "copies", "embedding")
+        codes = saved(alike.mapInArrow(_add_codes(bits, count), "node long, steps binary, step double, factor double, keys array<long>"), "vector-codes")
+        keyed = codes.select("node", "steps", "step", "factor", F.posexplode("keys").alias("number", "key"))
         sizes = keyed.groupBy("number", "key").count().where("count > 1")
         tiles = (keyed.join(F.broadcast(sizes) if (1 << bits) * count <= 100_000 else sizes, ["number", "key"])
                  .withColumn("tiles", F.ceil(F.col("count") / TILE)).withColumn("tile", F.pmod(F.hash("node"), "tiles"))
                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
                  .withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other"))
                  .withColumn("across", F.col("tile") != F.col("other")))
-        results.append(tiles.select("number", "key", "low", "high", "tile", "across", "node", "copies", "embedding", "keys")
-                       .groupBy("number", "key", "low", "high").applyInArrow(_count_links(similarity), "node long, links long, label long"))
+        group = ["number", "key", "low", "high"]
+        tiles = tiles.select(*group, "tile", "across", "node", "steps", "step", "factor")
+        still_open = saved(tiles.groupBy(*group).applyInArrow(_in_open_pairs(similarity), tiles.schema), "open-vectors")
+        results.append(broadcast_if_small(still_open, BROADCAST_BYTES // (size + 100)).join(alike, "node").groupBy(*group)
+                       .applyInArrow(_count_links(similarity, bits, count), "node long, links long, label long"))
     if not results:
         results = [vectors.where("false").selectExpr("node", "0L as links", "node as label")]
     found = results[0]
