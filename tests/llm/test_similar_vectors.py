@@ -80,6 +80,9 @@ def test_estimates_are_unbiased_and_bounded():
     np.fill_diagonal(error, 0)
     assert abs(error.mean()) < 0.01
     assert (np.abs(error) <= bound).mean() > 0.999
+    _, narrow = similar.estimated_cosines(*similar.stored_codes(units), 0.95)
+    near = units @ units.T >= 0.95
+    assert near.sum() > 600 and (np.abs(error) <= narrow)[near].all() and narrow.max() < bound.min()
 
 
 def test_repeated_rows_null_ids_and_empty_table(spark):

@@ -102,18 +102,22 @@ def _add_codes(bits: int, count: int):
     return run
 
 
-def estimated_cosines(steps: np.ndarray, step: np.ndarray, factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cosine estimates of all stored vectors with all codes, and each code's error bound."""
+def estimated_cosines(steps: np.ndarray, step: np.ndarray, factor: np.ndarray, similarity: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """Cosine estimates of all stored vectors with all codes, and each code's error bound for pairs of at least ``similarity``.
+
+    Only the part of a vector that is at right angles to the other one can mislead, and similar pairs have little of it.
+    """
     size = steps.shape[1]
     rounding = math.sqrt(size) * step.max() / 2
-    bound = (DEVIATIONS * np.sqrt(np.maximum(0, 1 - factor ** 2)) / math.sqrt(max(1, size - 1)) + rounding) / factor
+    apart = math.sqrt(1 - similarity ** 2) / math.sqrt(max(1, size - 1))
+    bound = (DEVIATIONS * apart * np.sqrt(np.maximum(0, 1 - factor ** 2)) + rounding) / factor
     return (steps * step[:, None]) @ _signs(steps).T / factor, bound
 
 
 def _open_pairs(table: pa.Table, similarity: float) -> np.ndarray:
     """Which pairs of a group may be similar enough, by their codes alone."""
     steps = np.frombuffer(b"".join(table.column("steps").to_pylist()), np.int8).reshape(len(table), -1)
-    guess, bound = estimated_cosines(steps, table.column("step").to_numpy(), table.column("factor").to_numpy())
+    guess, bound = estimated_cosines(steps, table.column("step").to_numpy(), table.column("factor").to_numpy(), similarity)
     maybe = np.maximum(guess + bound, guess.T + bound[:, None]) >= similarity
     if table.column("across")[0].as_py():
         tile = table.column("tile").to_numpy()
