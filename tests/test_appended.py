@@ -42,3 +42,14 @@ def test_only_bytes_from_the_start_on_are_read(spark, tmp_path):
     (tmp_path / "plain a.log").write_bytes(b"\0" * 8 + b"\nfour\nfive\nsix")
     later = appended.read_from(spark.createDataFrame([(paths["plain a.log"], "plain a.log", 18, 9, 3)], schema))
     assert sorted(map(tuple, later.collect())) == [("plain a.log", 4, "four", 14), ("plain a.log", 5, "five", None)]
+
+
+def test_many_small_files_share_a_task(spark, tmp_path):
+    for n in range(60):
+        (tmp_path / f"{n}.log").write_text(f"{n}\n")
+    files = list_logs(spark, str(tmp_path)).selectExpr("path", "file_name", "length as size", "0L as first", "0L as lines_before")
+    lines = appended.read_from(files)
+    assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(int(r.line) for r in lines.collect()) == list(range(60))
+    # a large log is still spread: its ranges fill tasks of their own
+    assert appended.tasks_for(100, 100 * appended.RANGE_BYTES, 4) == 100

@@ -20,13 +20,15 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.operators.sequence import materialize
 
 RANGE_BYTES = 32 << 20
-#: Most tasks that ranges are spread over; a task can read several.
+#: What opening a file costs, as bytes read in that time.
+OPEN_BYTES = 64 << 10
+#: Most tasks that ranges are spread over.
 MOST_TASKS = 20_000
 #: Bytes at the start and at the end of what was read that a file is recognised by.
 MARK_BYTES = 4096
@@ -102,8 +104,15 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch_of(r["file_name"], before, lines, stops)
 
 
-def _spread(ranges: DataFrame, task: Callable, schema: str) -> DataFrame:
-    tasks = max(1, min(MOST_TASKS, ranges.count()))
+def tasks_for(ranges: int, length: int, cores: int) -> int:
+    """How many tasks read so many ranges of ``length`` bytes in all: a task reads one large range or many small files."""
+    work = -(-(length + ranges * OPEN_BYTES) // RANGE_BYTES)
+    return max(1, min(MOST_TASKS, ranges, max(work, cores)))
+
+
+def _spread(ranges: DataFrame, length: Column, task: Callable, schema: str) -> DataFrame:
+    count, total = ranges.agg(F.count("*"), F.coalesce(F.sum(length), F.lit(0))).first()
+    tasks = tasks_for(count, total, ranges.sparkSession.sparkContext.defaultParallelism)
     return ranges.repartition(tasks, "path", "at").mapInArrow(task, schema)
 
 
@@ -118,11 +127,12 @@ def read_from(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     ranges = files.where("size > first").select(
         "path", "file_name", "size", "first", "lines_before", F.explode(F.sequence("first", F.col("size") - 1, F.lit(range_bytes))).alias("at"))
     ranges = ranges.withColumn("stop", F.least(F.col("at") + range_bytes, "size"))
-    counted = _spread(ranges, _count, "path string, file_name string, size long, first long, lines_before long, at long, stop long, lines long")
+    length = F.col("stop") - F.col("at")
+    counted = _spread(ranges, length, _count, "path string, file_name string, size long, first long, lines_before long, at long, stop long, lines long")
     earlier = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("lines_before") + F.coalesce(F.sum("lines").over(earlier), F.lit(0))
     numbered = materialize(counted.withColumn("before", before))
-    lines = _spread(numbered, _read, "file_name string, line_pos long, line binary, stop long")
+    lines = _spread(numbered, length, _read, "file_name string, line_pos long, line binary, stop long")
     return lines.withColumn("line", F.col("line").cast("string"))
 
 
@@ -139,4 +149,4 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def marks(places: DataFrame) -> DataFrame:
     """``path, at, mark``: a hash of the bytes around the start of each file and before its byte ``at``."""
-    return _spread(places.select("path", "at").distinct(), _mark, "path string, at long, mark string")
+    return _spread(places.select("path", "at").distinct(), F.least("at", F.lit(2 * MARK_BYTES)), _mark, "path string, at long, mark string")
