@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tidelog.operators.sequence import materialize
 
-RANGE_BYTES = 32 << 20
+#: What one task reads: little, as parsing a line costs far more than reading it.
+RANGE_BYTES = 4 << 20
 #: What opening a file costs, as bytes read in that time.
 OPEN_BYTES = 64 << 10
 #: Most tasks that ranges are spread over.
