@@ -1,6 +1,7 @@
 """Jobs over file listings, progress and positions; all files, lines and messages are made up for the test."""
 
 import datetime as dt
+import os
 import time
 
 import pytest
@@ -10,7 +11,7 @@ from tidelog.operators.errors import corrupted_sources
 from tidelog.operators.rules import load_rules, rules_frame
 from tidelog.plans.batch import resume_reading_job, update_positions_job
 from tidelog.sources.text import scan_logs
-from tidelog.streaming.folder import FolderStreamJob, folder_stream, start_folder_stream
+from tidelog.streaming.folder import FolderStreamJob, folder_stream, run_folder_stream, start_folder_stream
 
 RULE = {"alias": "door", "path_filter": r"door.*\.log", "regexp": r"card (\d+)", "groups": [1]}
 OFFSETS = "session_alias string, file_name string, fingerprint string, file_size long, modified_at timestamp, lines_read long"
@@ -106,3 +107,21 @@ def test_stream_looks_for_files_at_an_interval(spark, tmp_path):
     finally:
         query.stop()
     assert rows(job.messages_table(spark).select("sequence", "body")) == [(1, "1"), (2, "2")]
+
+
+def arrive(logs, *numbers):
+    """Made-up logs that appear one after the other."""
+    for n in numbers:
+        (logs / f"door{n}.log").write_text(f"card {n}\n")
+        os.utime(logs / f"door{n}.log", (1_700_000_000 + n, 1_700_000_000 + n))
+
+
+def test_catching_up_parses_many_triggers_at_once(spark, tmp_path):
+    logs, job = tmp_path / "logs", FolderStreamJob(str(tmp_path / "out"), rules_frame(spark, [RULE]))
+    logs.mkdir()
+    for numbers in ((1, 2, 3, 4), (5, 6), ()):
+        arrive(logs, *numbers)
+        run_folder_stream(job, folder_stream(spark, str(logs), 1), str(tmp_path / "checkpoint"))
+    assert rows(job.messages_table(spark).select("sequence", "body")) == [(n, str(n)) for n in range(1, 7)]
+    assert spark.read.parquet(job.path("taken")).select("epoch").distinct().count() == 6
+    assert sorted(f.name for f in (tmp_path / "out" / "messages").iterdir()) == ["epoch=0", "epoch=4"]
