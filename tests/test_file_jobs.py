@@ -125,3 +125,17 @@ def test_catching_up_parses_many_triggers_at_once(spark, tmp_path):
     assert rows(job.messages_table(spark).select("sequence", "body")) == [(n, str(n)) for n in range(1, 7)]
     assert spark.read.parquet(job.path("taken")).select("epoch").distinct().count() == 6
     assert sorted(f.name for f in (tmp_path / "out" / "messages").iterdir()) == ["epoch=0", "epoch=4"]
+
+
+def test_text_taken_before_a_stop_is_parsed_once(spark, tmp_path):
+    def batch(n):
+        return spark.createDataFrame([(f"card {n}", f"/door{n}.log", f"door{n}.log", 0)], "line string, _path string, _name string, _block long")
+
+    rules = rules_frame(spark, [RULE])
+    FolderStreamJob(str(tmp_path / "out"), rules).take(batch(1), 0)
+    job = FolderStreamJob(str(tmp_path / "out"), rules)  # as after a restart
+    for _ in range(2):
+        job.process(batch(2), 1)  # the second time as after a failure
+    job.process(batch(3), 2)
+    assert rows(job.messages_table(spark).select("file_name", "line_pos", "sequence", "body")) == [
+        ("door1.log", 1, 1, "1"), ("door2.log", 1, 2, "2"), ("door3.log", 1, 3, "3")]
