@@ -116,6 +116,27 @@ def arrive(logs, *numbers):
         os.utime(logs / f"door{n}.log", (1_700_000_000 + n, 1_700_000_000 + n))
 
 
+def test_a_trigger_looks_up_its_files_without_a_job(spark, tmp_path):
+    class CountingJob(FolderStreamJob):
+        def take(self, batch, epoch):
+            super().take(batch, epoch)
+            tracker = spark.sparkContext.statusTracker()
+            jobs = [tracker.getJobInfo(job) for query in spark.streams.active for job in tracker.getJobIdsForGroup(query.runId)]
+            stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+            tasks.append(max(stage.numTasks for stage in stages))
+
+    tasks, logs, threshold = [], tmp_path / "logs", "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    logs.mkdir()
+    for n in range(80):
+        (logs / f"{n}.log").write_text("a line\n")
+    usual = spark.conf.get(threshold)
+    job = CountingJob(str(tmp_path / "out"))
+    run_folder_stream(job, folder_stream(spark, str(logs), 40), str(tmp_path / "checkpoint"))
+    assert len(tasks) == 2 and max(tasks) < 40  # a job that looks up files has a task for each
+    assert spark.conf.get(threshold) == usual
+    assert job.lines_table(spark).count() == 80
+
+
 def test_catching_up_parses_many_triggers_at_once(spark, tmp_path):
     logs, job = tmp_path / "logs", FolderStreamJob(str(tmp_path / "out"), rules_frame(spark, [RULE]))
     logs.mkdir()
