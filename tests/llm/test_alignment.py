@@ -3,9 +3,10 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from tidelog.llm.alignment import aligned_tokens
+from tidelog.llm.alignment import Tokenizers, Windows, aligned_tokens
 
 TEXTS = ["Whitespace-token anchors split documents.", "Whitespace-token anchors split documents.", "", None, " ", "  two blanks, début\n\tetc. ",
          "▁marked", "漢字 und Straßenbahn \U0001F600!", "<|endoftext|> <s> </s>", "ab" * 3000, "a\x00b", "don't STOP at 12345.678 tokens", "x"]
@@ -65,3 +66,11 @@ def test_odd_tables(spark, paths):
     rows = spark.createDataFrame([(None, "same words", 1), (None, "same words", 1)], "doc_id long, text string, row int")
     first, second = aligned_tokens(rows, *paths).collect()
     assert first == second and first.count_sum == 2 * first.n_links
+
+
+def test_equal_windows_are_worked_out_once(paths):
+    tokenizers = Tokenizers(*paths)
+    a, b = (pa.array(ids, pa.binary()) for ids in zip(*tokenizers.encode(["one two", "", "two one one"])))
+    windows = Windows(tokenizers.a, tokenizers.b, a, b)
+    one, two = windows.order[:2].tolist()
+    assert (len(windows.groups), windows.counts.tolist(), windows.order.tolist()) == (2, [2, 0, 3], [one, two, two, one, one])

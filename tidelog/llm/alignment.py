@@ -7,7 +7,7 @@ between two cuts form a group, and every A and B token of a group are linked.
 1. Every text is tokenised whole by both, once, and the ids are stored.
 2. Cuts before a token that begins with a blank in both tokenizers divide a text
    into windows, mostly words.  A window's groups depend on its ids alone, so
-   they are worked out once and remembered under them.
+   they are worked out once for all equal windows of a portion of texts.
 3. For each linked pair of ids the documents that hold it are counted over the
    whole corpus.  Pairs in many documents are broadcast, as many as fit a fixed
    table; links of rarer pairs get their counts by a join.
@@ -18,6 +18,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,8 +35,6 @@ from tidelog.llm.words import mix, segment_sums, slices
 
 #: How a byte-level tokenizer divides a text before it joins bytes.
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Windows a task remembers.
-REMEMBERED = 100_000
 #: Pairs of ids whose counts are broadcast.
 COMMON_PAIRS = 1_000_000
 #: An id pair as one number: the A id times this, plus the B id.
@@ -81,11 +80,11 @@ class Tokenizers:
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """Each text's A and B ids as 32-bit integers; none where the tokens don't give back a blank and the text."""
         for text, b in zip(texts, self._pieces.encode(texts, num_threads=1), strict=True):
-            a = np.array(self._bytes.encode_ordinary(" " + text), np.uint32)
+            a = array("I", self._bytes.encode_ordinary(" " + text))  # far quicker than numpy to fill from a list
             whole = (" " + text).encode()
             # a byte-level vocabulary holds every byte, so its tokens can only give back the whole text
-            if text and self.a.sizes[a].sum() == len(whole) and b"".join(map(self.b.as_bytes.__getitem__, b)) == whole:
-                yield a.tobytes(), np.array(b, np.uint32).tobytes()
+            if text and self.a.sizes[np.frombuffer(a, np.uint32)].sum() == len(whole) and b"".join(map(self.b.as_bytes.__getitem__, b)) == whole:
+                yield a.tobytes(), array("I", b).tobytes()
             else:
                 yield b"", b""
 
@@ -109,82 +108,79 @@ def _tokenise(paths: tuple[str, str]):
     return run
 
 
+def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of every run, one run after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The values sorted and without repeats; for mostly distinct ones this beats ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 class Windows:
-    """The windows seen so far, with their groups and links."""
-
-    def __init__(self, a: Tokens, b: Tokens):
-        self.a, self.b = a, b
-        # every id as text, with what can follow it: another id of its group, the group's B ids, another group, the end
-        self.printed = [{end: np.array([f"{i}{end}" for i in range(len(t.as_bytes))], object) for end in ends}
-                        for t, ends in ((a, ",|"), (b, ",;\n"))]
-        self.clear()
-
-    def clear(self) -> None:
-        self.places: dict[tuple[bytes, bytes], int] = {}
-        self.texts: list[str] = []
-        self.groups, self.starts, self.links = np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64)
-
-    def _learn(self, keys: list[tuple[bytes, bytes]]) -> None:
-        """Work out windows side by side: a group ends wherever tokens of both end."""
-        a, b = (np.frombuffer(b"".join(ids), np.uint32).astype(np.int64) for ids in zip(*keys))
-        ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
-        ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        group_a, group_b = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b)
-        many_a, many_b = np.bincount(group_a, minlength=len(ends)), np.bincount(group_b, minlength=len(ends))
-        first_b = np.cumsum(many_b) - many_b
-        partners = many_b[group_a]
-        to = np.arange(partners.sum()) - np.repeat(np.cumsum(partners) - partners - first_b[group_a], partners)
-        links = np.repeat(a, partners) * PAIR + b[to]
-        # the groups and links that each window ends with
-        window_ends = np.searchsorted(ends, ends_a[np.cumsum([len(ids) // 4 for ids, _ in keys]) - 1]) + 1
-        link_ends = np.cumsum(many_a * many_b)[window_ends - 1]
-        pieces = np.empty(len(a) + len(b), object)
-        last_a, last_b = np.append(group_a[1:] != group_a[:-1], True), np.append(group_b[1:] != group_b[:-1], True)
-        closing = np.isin(group_b, window_ends - 1) & last_b
-        (with_comma_a, with_bar), (with_comma_b, with_semicolon, with_end) = (list(t.values()) for t in self.printed)
-        pieces[np.arange(len(a)) + first_b[group_a]] = np.where(last_a, with_bar[a], with_comma_a[a])
-        pieces[np.arange(len(b)) + np.cumsum(many_a)[group_b]] = np.where(
-            closing, with_end[b], np.where(last_b, with_semicolon[b], with_comma_b[b]))
-        self.places.update(zip(keys, range(len(self.groups), len(self.groups) + len(keys))))
-        self.texts += "".join(pieces.tolist()).splitlines()
-        self.groups = np.append(self.groups, np.diff(window_ends, prepend=0))
-        self.starts = np.append(self.starts, self.starts[-1] + link_ends)
-        self.links = np.append(self.links, links)
-
-    def of(self, a: pa.Array, b: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' windows in order, and how many each text has."""
-        if len(self.groups) > REMEMBERED:
-            self.clear()
-        counts = pc.binary_length(a).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+    """The windows of some texts, the distinct ones worked out side by side.
+
+    ``order`` has all texts' windows as places among the distinct ones, and
+    ``counts`` how many each text has.  ``groups`` and ``n_links`` tell how many
+    groups and links each distinct window has.
+    """
+
+    def __init__(self, a: Tokens, b: Tokens, ids_a: pa.Array, ids_b: pa.Array):
+        counts = pc.binary_length(ids_a).to_numpy(zero_copy_only=False).astype(np.int64) // 4
         filled = np.flatnonzero(counts)
         firsts = (np.cumsum(counts) - counts)[filled]
-        raw = [b"".join(column.to_pylist()) for column in (a, b)]
-        ids = [np.frombuffer(r, np.uint32).astype(np.int64) for r in raw]
-        begins = [np.cumsum(t.sizes[i]) - t.sizes[i] for t, i in zip((self.a, self.b), ids)]
-        spaced = [np.flatnonzero(t.spaced[i]) for t, i in zip((self.a, self.b), ids)]
+        ids = [np.frombuffer(b"".join(column.to_pylist()), np.uint32).astype(np.int64) for column in (ids_a, ids_b)]
+        sizes = [t.sizes[i] for t, i in zip((a, b), ids)]
+        begins = [np.cumsum(size) - size for size in sizes]
+        spaced = [np.flatnonzero(t.spaced[i]) for t, i in zip((a, b), ids)]
         _, *both = np.intersect1d(begins[0][spaced[0]], begins[1][spaced[1]], assume_unique=True, return_indices=True)
         cuts = [np.append(places[where], len(i)) for places, where, i in zip(spaced, both, ids)]
-        windows = np.zeros(len(a), np.int64)
-        windows[filled] = np.diff(np.searchsorted(cuts[0], np.append(firsts, len(ids[0]))))
-        # equal windows of these texts are found by a hash, so that each is looked up once
+        self.counts = np.zeros(len(ids_a), np.int64)
+        self.counts[filled] = np.diff(np.searchsorted(cuts[0], np.append(firsts, len(ids[0]))))
         hashes = np.zeros(len(cuts[0]) - 1, np.uint64)
         for side, (i, begin, cut) in enumerate(zip(ids, begins, cuts)):
             many = np.diff(cut)
             within = begin - np.repeat(begin[cut[:-1]], many)
             hashes = mix(hashes + segment_sums(mix((within << 20 | i).view(np.uint64)), many) + np.uint64(side))
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        spans = [(4 * cut[side]).tolist() for cut in cuts for side in (first, first + 1)]
-        keys = [(raw[0][a0:a1], raw[1][b0:b1]) for a0, a1, b0, b1 in zip(*spans)]
-        new = [key for key in keys if key not in self.places]
-        if new:
-            self._learn(new)
-        return np.array([self.places[key] for key in keys], np.int64)[which], windows
-
-    def links_of(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All links of the given windows in order, and how many each has."""
-        counts = self.starts[windows + 1] - self.starts[windows]
-        ends = np.cumsum(counts)
-        return self.links[np.repeat(self.starts[windows] - (ends - counts), counts) + np.arange(counts.sum())], counts
+        _, first, self.order = np.unique(hashes, return_index=True, return_inverse=True)
+        many = [cut[first + 1] - cut[first] for cut in cuts]
+        places = [_runs(cut[first], n) for cut, n in zip(cuts, many)]
+        self.a, self.b = (i[place] for i, place in zip(ids, places))
+        self._align(*(np.cumsum(size[place]) for size, place in zip(sizes, places)), np.cumsum(many[0]) - 1)
+
+    def _align(self, ends_a: np.ndarray, ends_b: np.ndarray, last: np.ndarray) -> None:
+        """A group ends wherever tokens of both end; ``last`` are the windows' last A tokens."""
+        partner = np.searchsorted(ends_b, ends_a)
+        self.closes_a, self.closes_b = ends_b[partner] == ends_a, np.zeros(len(ends_b), bool)
+        self.closes_b[partner[self.closes_a]] = True
+        stops_b = np.flatnonzero(self.closes_b) + 1
+        self.group_a = np.cumsum(self.closes_a) - self.closes_a
+        self.firsts_b = np.append(0, stops_b)[:-1]
+        self.partners = (stops_b - self.firsts_b)[self.group_a]
+        self.last_b = partner[last]
+        self.groups = np.diff(self.group_a[last] + 1, prepend=0)
+        self.n_links = np.diff(np.cumsum(self.partners)[last], prepend=0)
+
+    def links(self) -> np.ndarray:
+        """The links of all distinct windows in order, as pairs of ids."""
+        return np.repeat(self.a, self.partners) * PAIR + self.b[_runs(self.firsts_b[self.group_a], self.partners)]
+
+    def texts(self, printed_a: np.ndarray, printed_b: np.ndarray) -> list[str]:
+        """The groups of every distinct window, printed with :func:`_printed` ids."""
+        pieces = np.empty(len(self.a) + len(self.b), object)
+        pieces[np.arange(len(self.a)) + self.firsts_b[self.group_a]] = printed_a[self.closes_a.astype(np.int8), self.a]
+        ending = self.closes_b.astype(np.int8)
+        ending[self.last_b] = 2
+        stops_a = np.flatnonzero(self.closes_a) + 1
+        pieces[np.arange(len(self.b)) + stops_a[np.cumsum(self.closes_b) - self.closes_b]] = printed_b[ending, self.b]
+        return "".join(pieces.tolist()).splitlines()
+
+
+def _printed(tokens: Tokens, ends: str) -> np.ndarray:
+    """Every id as text, followed by each of ``ends``."""
+    return np.array([[f"{i}{end}" for i in range(len(tokens.as_bytes))] for end in ends], object)
 
 
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -195,20 +191,21 @@ def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _document_counts(paths: tuple[str, str]):
     """Linked pairs with the number of documents of a portion that hold them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = Windows(_tokenizers(*paths).a, _tokenizers(*paths).b)
+        a, b = _tokenizers(*paths).a, _tokenizers(*paths).b
         for batch in batches:
             held = []
             for part in _portions(batch):
-                found, counts = windows.of(part.column("a"), part.column("b"))
-                both = np.unique(np.repeat(np.arange(len(part)), counts) << 32 | found)
-                links, each = windows.links_of(both & 0xFFFFFFFF)
-                owner = np.repeat(both >> 32, each)
-                order = np.lexsort((links, owner))
-                links, owner = links[order], owner[order]
-                new = np.ones(len(links), bool)
-                new[1:] = (links[1:] != links[:-1]) | (owner[1:] != owner[:-1])
-                held.append(links[new])
-            pairs, documents = np.unique(np.concatenate(held) if held else np.zeros(0, np.int64), return_counts=True)
+                windows = Windows(a, b, part.column("a"), part.column("b"))
+                pairs, place = np.unique(windows.links(), return_inverse=True)
+                both = _distinct(np.repeat(np.arange(len(part)), windows.counts) << 32 | windows.order)
+                distinct = both & 0xFFFFFFFF
+                each = windows.n_links[distinct]
+                links = place[_runs((np.cumsum(windows.n_links) - windows.n_links)[distinct], each)]
+                links = _distinct(np.repeat(both >> 32, each) << 32 | links)
+                held.append((pairs, np.bincount(links & 0xFFFFFFFF, minlength=len(pairs))))
+            pairs, place = np.unique(np.concatenate([np.zeros(0, np.int64), *(p for p, _ in held)]), return_inverse=True)
+            documents = np.zeros(len(pairs), np.int64)
+            np.add.at(documents, place, np.concatenate([np.zeros(0, np.int64), *(n for _, n in held)]))
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(documents)], names=["pair", "documents"])
     return run
 
@@ -216,42 +213,46 @@ def _document_counts(paths: tuple[str, str]):
 def _rare_links(paths: tuple[str, str], common):
     """Each text's links whose pair is not among the common ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = Windows(_tokenizers(*paths).a, _tokenizers(*paths).b)
+        a, b = _tokenizers(*paths).a, _tokenizers(*paths).b
         known = common.value[0]
         for batch in batches:
             for part in _portions(batch):
-                found, counts = windows.of(part.column("a"), part.column("b"))
-                links, each = windows.links_of(found)
-                rows = np.repeat(np.repeat(part.column("row").to_numpy(), counts), each)
+                windows = Windows(a, b, part.column("a"), part.column("b"))
+                links = windows.links()
                 place = np.minimum(np.searchsorted(known, links), max(len(known) - 1, 0))
                 rare = known[place] != links if len(known) else np.ones(len(links), bool)
-                yield pa.RecordBatch.from_arrays([pa.array(rows[rare]), pa.array(links[rare])], names=["row", "pair"])
+                owner = np.repeat(np.arange(len(windows.n_links)), windows.n_links)
+                many = np.bincount(owner[rare], minlength=len(windows.n_links))
+                each = many[windows.order]
+                rows = np.repeat(np.repeat(part.column("row").to_numpy(), windows.counts), each)
+                found = links[rare][_runs((np.cumsum(many) - many)[windows.order], each)]
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(found)], names=["row", "pair"])
     return run
 
 
 def _describe(paths: tuple[str, str], common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = Windows(_tokenizers(*paths).a, _tokenizers(*paths).b)
+        a, b = _tokenizers(*paths).a, _tokenizers(*paths).b
+        printed = _printed(a, ",|"), _printed(b, ",;\n")
         known, documents, best = common.value
         for batch in batches:
             for part in _portions(batch):
-                found, counts = windows.of(part.column("a"), part.column("b"))
-                distinct, place = np.unique(found, return_inverse=True)
-                links, each = windows.links_of(distinct)
+                windows = Windows(a, b, part.column("a"), part.column("b"))
+                links, place = np.unique(windows.links(), return_inverse=True)
                 at = np.minimum(np.searchsorted(known, links), max(len(known) - 1, 0))
                 hit = known[at] == links if len(known) else np.zeros(len(links), bool)
-                values = {"n_groups": windows.groups[distinct], "n_links": each}
+                values = {"n_groups": windows.groups, "n_links": windows.n_links}
                 for name, column in (("n_best", best), ("count_sum", documents)):
                     of_link = np.zeros(len(links), np.int64)
                     of_link[hit] = column[at[hit]]
-                    values[name] = segment_sums(of_link, each)
-                text, ends = windows.texts, np.cumsum(counts).tolist()
-                order = found.tolist()
-                groups = [";".join([text[w] for w in order[end - n:end]]) for end, n in zip(ends, counts.tolist())]
+                    values[name] = segment_sums(of_link[place], windows.n_links)
+                text, ends = windows.texts(*printed), np.cumsum(windows.counts).tolist()
+                in_order = list(map(text.__getitem__, windows.order.tolist()))
+                groups = [";".join(in_order[end - n:end]) for end, n in zip(ends, windows.counts.tolist())]
                 sizes = [pa.array(pc.binary_length(part.column(c)).to_numpy(zero_copy_only=False).astype(np.int64) // 4) for c in ("a", "b")]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("doc_id"), *sizes, *(pa.array(segment_sums(v[place], counts)) for v in values.values()),
-                     pa.array(groups, pa.string())],
+                    [part.column("row"), part.column("doc_id"), *sizes,
+                     *(pa.array(segment_sums(v[windows.order], windows.counts)) for v in values.values()), pa.array(groups, pa.string())],
                     names=["row", "doc_id", "n_a", "n_b", *values, "groups"])
     return run
 
