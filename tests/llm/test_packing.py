@@ -68,3 +68,14 @@ def test_repeated_rows_and_empty_table(spark, path):
     df = spark.createDataFrame([("a b", 1, 1, "p"), ("a b", 1, 1, "p"), ("c", None, 1, "p")], SCHEMA).coalesce(1)
     assert sorted((r.doc_id or -1, r.length, r.offset) for r in packing.packed_sequences(df, path).collect()) == [(-1, 2, 6), (1, 3, 0), (1, 3, 3)]
     assert packing.packed_sequences(df.limit(0), path).collect() == []
+
+
+def test_latin_words_get_the_tokenizers_ids_without_it(path, monkeypatch):
+    rng = random.Random(5)
+    letters = [chr(c) for c in range(0x21, 0x180)] + list("'strevmdlaeiou")
+    words = {"".join(rng.choices(letters, k=rng.randrange(1, 12))) for _ in range(5000)} | {"don't", "x1½", "İŸ", "a\u00a0b"}
+    words = [w for w in sorted(words) if "<|" not in w]
+    tokenizer = packing.WordTokenizer(path)
+    expected = [tokenizer._encode(w).tobytes() for w in words]
+    monkeypatch.setattr(tokenizer, "_encode", None)
+    assert tokenizer([w.encode() for w in words]) == expected

@@ -41,7 +41,7 @@ COMMON_PAIRS = 1_000_000
 PAIR = 1 << 31
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in a byte-level vocabulary: printable ones for themselves, then U+0100 and on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
@@ -68,7 +68,7 @@ class Tokenizers:
 
         with open(bytes_path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
-        letters = _byte_letters()
+        letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
         self._bytes = tiktoken.Encoding("bytes", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
         self._pieces = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
