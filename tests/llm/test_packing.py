@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -79,3 +80,29 @@ def test_latin_words_get_the_tokenizers_ids_without_it(path, monkeypatch):
     expected = [tokenizer._encode(w).tobytes() for w in words]
     monkeypatch.setattr(tokenizer, "_encode", None)
     assert tokenizer([w.encode() for w in words]) == expected
+
+
+def test_long_texts_reach_a_task_in_small_batches(spark, path, monkeypatch):
+    def sizes(*_):
+        def run(batches):
+            for batch in batches:
+                n = [batch.column("text").nbytes]
+                yield pa.RecordBatch.from_arrays([pa.array(n), pa.array([0], pa.int32()), *[pa.array(n)] * 5],
+                                                 names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+        return run
+
+    monkeypatch.setattr(packing, "_pack", sizes)
+    setting = packing.BATCH_BYTES[0]
+    usual = spark.conf.get(setting)
+    docs = spark.range(0, 4000, 1, 1).selectExpr("id doc_id", "repeat('word ', 1000) text")
+    found = [r.length for r in packing.packed_sequences(docs, path).collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 5_000_000
+    assert spark.conf.get(setting) == usual
+
+
+def test_latin_words_do_not_load_the_tokenizer(path):
+    tokenizer = packing.WordTokenizer(path)
+    tokenizer([b"plain words", "é".encode()])
+    assert "tokenizer" not in vars(tokenizer)
+    tokenizer(["日本".encode()])
+    assert "tokenizer" in vars(tokenizer)
